@@ -42,6 +42,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (2, "nan")
+        if v == 0.0:
+            v = 0.0
         return (2, f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return (3, str(v.normalize()) if v == v else "nan")
