@@ -20,6 +20,8 @@ from tripflow.operators.quality import load_audit, profile_missing
 from tripflow.operators.relational import normalize_names
 from tripflow.operators.udfs import score_batches
 from tripflow.plans.warehouse import run_fact_trips
+from tripflow.session import configure, run_dir
+from tripflow.sources.files import write_sized
 from tripflow.sources.tables import load
 
 REVENUE_COLUMNS = [
@@ -329,11 +331,21 @@ def fhv_missing_locations(trips: DataFrame) -> DataFrame:
 
 
 def run_monthly_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_location_revenue(load(spark, data_dir, "green_trips"), load(spark, data_dir, "yellow_trips"))
-
-
-def run_hourly_zone_revenue_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_zone_revenue(load(spark, data_dir, "green_trips"), "lpep_pickup_datetime", "2020-01-01 00:00:00")
+    """The submitted report, written as one Parquet file and read back."""
+    configure(spark)
+    out = f"{run_dir(spark, 'revenue_report')}/report"
+    report = monthly_location_revenue(load(spark, data_dir, "green_trips"), load(spark, data_dir, "yellow_trips"))
+    write_sized(report, out, 1, mode="overwrite")
+    return spark.read.parquet(out)
+
+
+def run_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green hourly revenue since 2020, written as Parquet over 20 files and read back."""
+    configure(spark)
+    out = f"{run_dir(spark, 'hourly_revenue')}/green"
+    report = hourly_zone_revenue(load(spark, data_dir, "green_trips"), "lpep_pickup_datetime", "2020-01-01 00:00:00")
+    write_sized(report, out, 20, mode="overwrite")
+    return spark.read.parquet(out)
 
 
 def run_compare_services_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
