@@ -14,6 +14,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on ``cols`` where NULL matches NULL (NULL keys form their own group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = None
+    for c in cols:
+        eq = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in cols])
+
+
 def running_count(df: DataFrame, keys: list[str], order_col: str, chunk_size: int = 1 << 16,
                   name: str = "count") -> DataFrame:
     """Per key, the number of rows up to and including each row in ``order_col`` order.
@@ -34,7 +44,7 @@ def running_count(df: DataFrame, keys: list[str], order_col: str, chunk_size: in
         *keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carried")
     )
     return (
-        local.join(carried, [*keys, "_chunk"], "inner")
+        _join_on(local, carried, [*keys, "_chunk"])
         .withColumn(name, (F.col("_carried") + F.col("_local")).cast("bigint"))
         .drop("_chunk", "_local", "_carried")
     )
@@ -60,8 +70,7 @@ def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_seconds: int,
     prev_last = bounds.select(*keys, "_chunk", F.lag("_last").over(by_chunk).alias("_prev_chunk_last"))
 
     flagged = (
-        base.withColumn("_prev", F.lag("_t").over(in_chunk))
-        .join(prev_last, [*keys, "_chunk"], "inner")
+        _join_on(base.withColumn("_prev", F.lag("_t").over(in_chunk)), prev_last, [*keys, "_chunk"])
         .withColumn("_prev", F.coalesce("_prev", "_prev_chunk_last"))
         .withColumn(
             "_start_t",
@@ -75,8 +84,7 @@ def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_seconds: int,
     )
     upto_row = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        flagged.withColumn("_local_start", F.max("_start_t").over(upto_row))
-        .join(open_session, [*keys, "_chunk"], "inner")
+        _join_on(flagged.withColumn("_local_start", F.max("_start_t").over(upto_row)), open_session, [*keys, "_chunk"])
         .withColumn(name, F.timestamp_micros(F.coalesce("_local_start", "_open")))
         .drop("_t", "_chunk", "_start_t", "_local_start", "_open")
     )

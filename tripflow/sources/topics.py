@@ -43,7 +43,12 @@ def read_topic(spark: SparkSession, store: TopicStore, topic: str, stream: bool
         )
     else:
         reader = spark.readStream if stream else spark.read
-        df = reader.schema(schemas.ENVELOPE).option("pathGlobFilter", store.glob).parquet(store.path)
+        df = (
+            reader.schema(schemas.ENVELOPE)
+            .option("pathGlobFilter", store.glob)
+            .option("recursiveFileLookup", "true")
+            .parquet(store.path)
+        )
         df = df.filter(F.col("topic") == topic)
     return df.select("partition", "offset", "key", "value", "timestamp")
 
