@@ -21,6 +21,7 @@ from tripflow.operators.ordering import dedupe
 from tripflow.operators.quality import (
     Check,
     check_accepted,
+    check_freshness,
     check_not_null,
     check_relationship,
     check_unique,
@@ -291,6 +292,27 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(spark, data_test_checks(green, yellow, zones, mart), fail_on_error=True)
 
 
+FRESHNESS_AS_OF = "2022-01-01 00:00:00"
+FRESHNESS_LIMIT_SECONDS = 6 * 3600
+
+
+def source_freshness(green_raw: DataFrame, yellow_raw: DataFrame, as_of: str,
+                     max_age_seconds: int = FRESHNESS_LIMIT_SECONDS) -> DataFrame:
+    """Per raw feed: the newest load at or before ``as_of`` and whether it is stale.
+
+    The feeds record no load time, so the pickup time stands in for it.
+    """
+    return check_freshness(green_raw, "lpep_pickup_datetime", as_of, max_age_seconds, "green_tripdata").unionByName(
+        check_freshness(yellow_raw, "tpep_pickup_datetime", as_of, max_age_seconds, "yellow_tripdata")
+    )
+
+
+def run_check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_freshness(
+        load(spark, data_dir, "green_trips"), load(spark, data_dir, "yellow_trips"), FRESHNESS_AS_OF
+    )
+
+
 def run_build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse into a fresh database under the shared root; return the mart."""
     database = f"tripflow_wh_{uuid.uuid4().hex[:12]}"

@@ -170,3 +170,20 @@ SELECT model, column_name, test, severity, CAST(failures AS BIGINT) AS failures,
        CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'error' THEN 'fail' ELSE 'warn' END AS status
 FROM counts
 """
+
+_FRESHNESS = """
+SELECT '{source}' AS source, max(t) AS max_loaded_at,
+       CAST(epoch(TIMESTAMP '2022-01-01 00:00:00') - epoch(max(t)) AS BIGINT) AS age_seconds
+FROM (SELECT timezone('UTC', {col}) AS t FROM {table}) WHERE t <= TIMESTAMP '2022-01-01 00:00:00'
+"""
+
+CHECK_FRESHNESS_SQL = f"""
+WITH f AS (
+  {_FRESHNESS.format(source="green_tripdata", col="lpep_pickup_datetime", table="green_trips")}
+  UNION ALL
+  {_FRESHNESS.format(source="yellow_tripdata", col="tpep_pickup_datetime", table="yellow_trips")}
+)
+SELECT source, max_loaded_at, age_seconds,
+       CASE WHEN age_seconds IS NULL OR age_seconds > 21600 THEN 'error' ELSE 'pass' END AS status
+FROM f
+"""
