@@ -188,7 +188,10 @@ def run_csv_rides_windowed_to_topic(spark: SparkSession, data_dir: str) -> DataF
 def payment_sessions(messages: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Ride count per payment type in sessions closing after ``gap_seconds`` of silence."""
     rides_ = parse_ride(messages).filter(F.col("is_ride") & F.col("payment_type").isNotNull())
-    with_start = sessionize(rides_.select("payment_type", "timestamp"), ["payment_type"], "timestamp", gap_seconds)
+    # Sessions read their input several times (rows and per-chunk summaries); the two
+    # needed columns are parsed once and stored in the shared checkpoint folder.
+    events = rides_.select("payment_type", "timestamp").checkpoint()
+    with_start = sessionize(events, ["payment_type"], "timestamp", gap_seconds)
     return with_start.groupBy("payment_type", "session_start").agg(
         (F.max("timestamp") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
         F.count(F.lit(1)).alias("count"),
