@@ -95,21 +95,24 @@ def keep_spaced(df: DataFrame, group_cols: list[str], order_cols: list[str],
     """Per group, keep the first row and then each row more than ``min_gap_seconds``
     after the last kept one (rows in ``order_cols`` order).
 
-    Which row is kept depends on the previous kept row, a chain no window expresses, so
-    rows are hash-partitioned by group, sorted inside each partition and scanned by a
-    pandas function that carries one group's state at a time. Memory stays at one Arrow
-    batch however large a group is.
+    A row more than the gap after the previous row of its group is always kept, so the
+    group splits into independent clusters (sessions with that gap, found by
+    ``sessionize``) and a busy group spreads over many tasks. Inside a cluster, which row
+    is kept depends on the previous kept row, a chain no window expresses: clusters are
+    hash-partitioned, sorted inside each partition and scanned by a pandas function that
+    carries one cluster's state at a time, so memory stays at one Arrow batch.
     """
     gap = pd.Timedelta(seconds=min_gap_seconds)
-    schema = df.schema
+    clustered = sessionize(df, group_cols, time_col, min_gap_seconds, name="_cluster")
+    keys = [*group_cols, "_cluster"]
+    schema = clustered.schema
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         last_kept = None
         for pdf in batches:
             keep = []
-            groups = list(zip(*[pdf[c] for c in group_cols]))
-            for group, ts in zip(groups, pdf[time_col]):
+            for group, ts in zip(zip(*[pdf[c] for c in keys]), pdf[time_col]):
                 if group != current:
                     current, last_kept = group, ts
                     keep.append(True)
@@ -121,7 +124,8 @@ def keep_spaced(df: DataFrame, group_cols: list[str], order_cols: list[str],
             yield pdf[keep]
 
     return (
-        df.repartition(*group_cols)
-        .sortWithinPartitions(*group_cols, *order_cols)
+        clustered.repartition(*keys)
+        .sortWithinPartitions(*keys, *order_cols)
         .mapInPandas(scan, schema)
+        .drop("_cluster")
     )
