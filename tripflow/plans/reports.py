@@ -327,6 +327,44 @@ def fhv_missing_locations(trips: DataFrame) -> DataFrame:
     )
 
 
+def licensee_monthly_share(trips: DataFrame) -> DataFrame:
+    """Per pickup month and high-volume licensee: trips and the licensee's share of the
+    month's trips (a window over one row per month and licensee)."""
+    counts = trips.groupBy(
+        time_bucket("pickup_datetime", "month").alias("pickup_month"), "hvfhs_license_num"
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    month_total = F.sum("trips").over(Window.partitionBy("pickup_month"))
+    return counts.select(
+        "pickup_month", "hvfhs_license_num", "trips", (F.col("trips") / month_total).alias("share")
+    )
+
+
+def timing_faults(trips: DataFrame, pickup_col: str, dropoff_col: str,
+                  max_hours: int = 24) -> DataFrame:
+    """Per monthly file: rows, trips ending at or before their start, trips longer than
+    ``max_hours``, and pickups outside the file's own month; one pass."""
+    seconds = duration(pickup_col, dropoff_col)
+    file_month = file_period("source_file")
+    return trips.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(seconds <= 0).alias("non_positive_duration"),
+        F.count_if(seconds > max_hours * 3600).alias("over_max_duration"),
+        F.count_if(F.date_format(pickup_col, "yyyy-MM") != file_month).alias("pickup_outside_file_month"),
+    )
+
+
+def driver_pay_ratio(trips: DataFrame) -> DataFrame:
+    """Per high-volume licensee and pickup month: summed driver pay over summed base
+    passenger fare, and the mean tip."""
+    return trips.groupBy(
+        "hvfhs_license_num", time_bucket("pickup_datetime", "month").alias("pickup_month")
+    ).agg(
+        F.try_divide(F.sum("driver_pay"), F.sum("base_passenger_fare")).alias("pay_to_fare"),
+        F.avg("tips").alias("avg_tip"),
+        F.count(F.lit(1)).alias("trips"),
+    )
+
+
 # Jobs over a data folder --------------------------------------------------------------
 
 
@@ -446,3 +484,15 @@ def run_approx_distinct_bases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fhv_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return fhv_missing_locations(load(spark, data_dir, "fhv_trips"))
+
+
+def run_licensee_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return licensee_monthly_share(load(spark, data_dir, "fhvhv_trips"))
+
+
+def run_yellow_timing_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing_faults(load(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+def run_driver_pay_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driver_pay_ratio(load(spark, data_dir, "fhvhv_trips"))

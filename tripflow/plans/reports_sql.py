@@ -227,3 +227,34 @@ def _with_fact(template: str) -> str:
 SERVICE_SHARE_SQL = _with_fact(SERVICE_SHARE_SQL_TEMPLATE)
 DAILY_TRIPS_BY_SERVICE_SQL = _with_fact(DAILY_TRIPS_BY_SERVICE_SQL_TEMPLATE)
 MONTHLY_TRIPS_BY_YEAR_SQL = _with_fact(MONTHLY_TRIPS_BY_YEAR_SQL_TEMPLATE)
+
+LICENSEE_MONTHLY_SHARE_SQL = """
+WITH c AS (
+  SELECT date_trunc('month', timezone('UTC', pickup_datetime)) AS pickup_month, hvfhs_license_num,
+         count(*) AS trips
+  FROM fhvhv_trips GROUP BY 1, 2
+)
+SELECT pickup_month, hvfhs_license_num, trips, trips / sum(trips) OVER (PARTITION BY pickup_month) AS share
+FROM c
+"""
+
+YELLOW_TIMING_FAULTS_SQL = """
+WITH t AS (
+  SELECT source_file, timezone('UTC', tpep_pickup_datetime) AS pu,
+         epoch(tpep_dropoff_datetime)::BIGINT - epoch(tpep_pickup_datetime)::BIGINT AS secs
+  FROM yellow_trips
+)
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE secs <= 0) AS non_positive_duration,
+       count(*) FILTER (WHERE secs > 86400) AS over_max_duration,
+       count(*) FILTER (WHERE strftime(pu, '%Y-%m') <> nullif(regexp_extract(source_file, '(\\d{4}-\\d{2})', 1), ''))
+         AS pickup_outside_file_month
+FROM t GROUP BY 1
+"""
+
+DRIVER_PAY_RATIO_SQL = """
+SELECT hvfhs_license_num, date_trunc('month', timezone('UTC', pickup_datetime)) AS pickup_month,
+       sum(driver_pay) / nullif(sum(base_passenger_fare), 0) AS pay_to_fare, avg(tips) AS avg_tip,
+       count(*) AS trips
+FROM fhvhv_trips GROUP BY 1, 2
+"""

@@ -136,11 +136,7 @@ def _windowed(df: DataFrame, key: str, topics: str, topic: str, ckpt: str) -> Da
         F.col(key).alias("_group"), "window_start", "window_end", "count",
     )
     run_until_done(publish_stream(out, topics, topic, ckpt, output_mode="update"))
-    return last_per_key(read_published(spark_of(df), topics, topic), ["_group", "window_start"], ["batch_id"])
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    return last_per_key(read_published(df.sparkSession, topics, topic), ["_group", "window_start"], ["batch_id"])
 
 
 def run_tumbling_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Structured Streaming transforms, sinks and state access for ride topics.
 
-Transforms accept batch DataFrames as well, so a batch run over the same messages is the
-reference for the streaming run.
+Transforms accept batch DataFrames as well, so a batch run over the same messages can
+check the streaming run.
 """
