@@ -114,3 +114,31 @@ def test_near_point_box(spark):
     df = spark.createDataFrame([(40.64, -73.78), (40.70, -73.78)], "lat double, lon double")
     out = near_point(df, "lat", "lon", 40.6413, -73.7781, 2.0).collect()
     assert [(r.lat, r.lon) for r in out] == [(40.64, -73.78)]
+
+
+def test_row_function_matches_the_column_function(spark):
+    from tripflow.operators.udfs import apply_scalar
+
+    def code(base):
+        if base is None:
+            return None
+        n = int(base[1:])
+        prefix = "s/" if n % 7 == 0 else "a/" if n % 3 == 0 else "e/"
+        return prefix + format(n, "03x")
+
+    df = spark.createDataFrame([("B02884",), ("B00009",), ("B04097",), (None,)], "b string")
+    out = apply_scalar(df, code, ["b"], "string", "udf_code").withColumn("col_code", base_code("b"))
+    assert all(r.udf_code == r.col_code for r in out.collect())
+
+
+def test_version_conversion_sets_aside_records_that_do_not_fit(spark):
+    from tripflow.functions.messages import convert_version
+
+    v1 = spark.createDataFrame([("7", 1, 1.5), (" 7", 1, 1.5), ("x", 2, 2.0)], "vendor_id string, passenger_count int, trip_distance double")
+    target = T.StructType([
+        T.StructField("vendorId", T.IntegerType()), T.StructField("passenger_count", T.IntegerType()),
+        T.StructField("trip_distance", T.DoubleType()), T.StructField("pu_location_id", T.LongType()),
+    ])
+    out = convert_version(v1, target, {"vendor_id": "vendorId"},
+                          checks={"vendorId": F.col("vendor_id").rlike(r"^[+-]?[0-9]+$")}).collect()
+    assert [(r.vendorId, r.pu_location_id, r.fits) for r in out] == [(7, None, True), (7, None, False), (None, None, False)]

@@ -126,3 +126,24 @@ def test_fact_broadcasts_zones_and_stays_in_the_jvm(spark):
     plan = _plan(warehouse.run_monthly_zone_revenue(spark, sf_dir("0.001")))
     assert "BroadcastHashJoin" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_watched_landing_loads_new_files_once(spark):
+    from tripflow.sources.lake import watch_landing
+    from tripflow.streaming.sinks import run_until_done
+
+    root = tempfile.mkdtemp(prefix="watch-", dir="/tmp")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    schema = spark.createDataFrame([], "a int, b string").schema
+    with open(f"{landing}/green_tripdata_2021-01.csv", "w") as fh:
+        fh.write("a,b\n1,x\n2,y\n")
+    run_until_done(watch_landing(spark, landing, schema, f"{root}/lake", f"{root}/ckpt"))
+    with open(f"{landing}/green_tripdata_2021-02.csv", "w") as fh:
+        fh.write("a,b\n3,z\n")
+    run_until_done(watch_landing(spark, landing, schema, f"{root}/lake", f"{root}/ckpt"))
+    run_until_done(watch_landing(spark, landing, schema, f"{root}/lake", f"{root}/ckpt"))
+    out = spark.read.parquet(f"{root}/lake")
+    assert sorted((r.a, r.source_file) for r in out.collect()) == [
+        (1, "green_tripdata_2021-01.csv"), (2, "green_tripdata_2021-01.csv"), (3, "green_tripdata_2021-02.csv")
+    ]

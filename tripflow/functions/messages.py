@@ -192,3 +192,31 @@ def encode_json(df: DataFrame, cols: list[str], key: str | Column | None = None,
             k = F.to_json(F.struct(k.alias(name)))
         out.insert(0, k.cast("string").alias("key"))
     return df.select(*out)
+
+
+def convert_version(df: DataFrame, target: T.StructType, renames: dict[str, str] | None = None,
+                    defaults: dict | None = None, checks: dict[str, Column] | None = None,
+                    fit_col: str = "fits") -> DataFrame:
+    """Move records to the ``target`` schema version.
+
+    Fields are renamed by ``renames`` (old to new), cast to the target types, and fields
+    the old version lacks take ``defaults`` (NULL otherwise). A record fits when every
+    ``checks`` condition (keyed by target field, over the old record) holds and no
+    non-NULL value was lost in a cast; ``fit_col`` marks it, so callers can set the rest
+    aside.
+    """
+    renames = renames or {}
+    defaults = defaults or {}
+    by_target = {new: old for old, new in renames.items()}
+    cols, fit = [], F.lit(True)
+    for field_ in target.fields:
+        source = by_target.get(field_.name, field_.name)
+        if source in df.columns:
+            value = F.col(source).try_cast(field_.dataType)
+            fit = fit & (F.col(source).isNull() | value.isNotNull())
+        else:
+            value = F.lit(defaults.get(field_.name)).cast(field_.dataType)
+        cols.append(value.alias(field_.name))
+    for cond in (checks or {}).values():
+        fit = fit & F.coalesce(cond, F.lit(False))
+    return df.select(*cols, fit.alias(fit_col))

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions.messages import (
+    convert_version,
     decode_delimited,
     encode_json,
     parse_pickup,
@@ -367,19 +369,25 @@ def run_avro_ride_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*[F.col(f"value.{c}").alias(c) for c in AVRO_VALUE_FIELDS])
 
 
+RIDE_V2 = T.StructType(
+    [
+        T.StructField("vendorId", T.IntegerType()),
+        T.StructField("passenger_count", T.IntegerType()),
+        T.StructField("trip_distance", T.DoubleType()),
+        T.StructField("pu_location_id", T.LongType()),
+    ]
+)
+
+
 def run_convert_ride_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    v1 = rides(spark, data_dir, stream=False).select(
-        F.col("vendor_id"), "passenger_count", "trip_distance"
-    )
-    vendor = F.col("vendor_id")
-    fits = F.coalesce(vendor.rlike(r"^[+-]?[0-9]+$") & vendor.try_cast("int").isNotNull(), F.lit(False))
-    converted = v1.select(
-        vendor.try_cast("int").alias("vendorId"), "passenger_count", "trip_distance",
-        F.lit(None).cast("bigint").alias("pu_location_id"), "vendor_id", fits.alias("fits"),
+    v1 = rides(spark, data_dir, stream=False).select("vendor_id", "passenger_count", "trip_distance")
+    converted = convert_version(
+        v1, RIDE_V2, renames={"vendor_id": "vendorId"},
+        checks={"vendorId": F.col("vendor_id").rlike(r"^[+-]?[0-9]+$")},
     )
     good, _quarantine = _split_by_fit(converted, "fits", f"{run_dir(spark, 'versions')}/records")
-    return good.select("vendorId", "passenger_count", "trip_distance", "pu_location_id")
+    return good.select(*RIDE_V2.fieldNames())
 
 
 STREAM_TABLE_COLUMNS = [

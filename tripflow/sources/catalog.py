@@ -43,6 +43,28 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def run_sql(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over named frames: ``{name}`` placeholders in ``query`` refer to them.
+
+    CTEs, aliases and ordinals are plain Spark SQL; no temporary view outlives the call.
+    """
+    return spark.sql(query, **frames)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view") -> DataFrame:
+    """Keep a model as a temporary view, a table (replaced on rerun), or inline (the lazy
+    frame itself, planned into whatever reads it)."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        df.write.mode("overwrite").saveAsTable(name)
+        return df.sparkSession.table(name)
+    if kind == "inline":
+        return df
+    raise ValueError(f"unknown materialization {kind!r}")
+
+
 def partition_key(kind: str, col: str, start: int = 0, step: int = 1,
                   buckets: int = 1, load_date: str | None = None) -> Column:
     """An integer-range, load-time or hash-bucket partition value for ``col``."""

@@ -94,6 +94,28 @@ def ingest_new_files(spark: SparkSession, landed: DataFrame, lake: str,
     return spark.read.parquet(data), new
 
 
+def watch_landing(spark: SparkSession, landing: str, schema: T.StructType, lake: str,
+                  checkpoint: str, fmt: str = "csv", trigger: dict | None = None):
+    """Load files as they arrive in ``landing`` into the lake, partitioned by file name.
+
+    A file stream remembers every file it has committed in its checkpoint, so each run
+    (``availableNow`` by default) loads only new files, and a stopped run resumes from
+    the checkpoint without losing or repeating a file. Returns the started query.
+    """
+    reader = spark.readStream.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    rows = reader.format(fmt).load(landing).withColumn("source_file", F.col("_metadata.file_name"))
+    return (
+        rows.writeStream.format("parquet")
+        .option("path", lake)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("source_file")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def reorganize_by_service(spark: SparkSession, sources: list[str], dst: str) -> DataFrame:
     """Regroup mixed monthly files into one folder per service under ``dst``.
 
