@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A lookup side is broadcast only when it has at most this many rows; larger sides
 # fall back to a shuffled join that AQE may still convert at runtime.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def bounded_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

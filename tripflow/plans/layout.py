@@ -82,7 +82,9 @@ def range_and_bucket(trips: DataFrame, path: str, start: int = 1, step: int = 10
         partition_key("range", "PULocationID", start=start, step=step).alias("pu_range"),
         partition_key("hash", "DOLocationID", buckets=buckets).alias("do_bucket"),
     )
-    laid.repartition("pu_range", "do_bucket").write.partitionBy("pu_range", "do_bucket").parquet(path)
+    laid.repartitionByRange("pu_range", "do_bucket", "tpep_pickup_datetime").write.partitionBy(
+        "pu_range", "do_bucket"
+    ).parquet(path)
     back = trips.sparkSession.read.parquet(path)
     return back.select(
         "VendorID", "tpep_pickup_datetime", "PULocationID", "DOLocationID", "total_amount",

@@ -156,7 +156,11 @@ def _sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = delimited_rides(spark, data_dir, stream=True).filter(
         F.col("vendor_id").isNotNull() & F.col("tpep_pickup_datetime").isNotNull()
     )
-    return sliding_count(parsed, "vendor_id", "tpep_pickup_datetime", "10 minutes", "5 minutes")
+    # Messages arrive up to about 90 minutes late; a two-hour watermark keeps every such
+    # message while letting old windows leave the state store.
+    return sliding_count(
+        parsed, "vendor_id", "tpep_pickup_datetime", "10 minutes", "5 minutes", grace="2 hours"
+    )
 
 
 def run_sliding_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,8 +86,9 @@ def ingest_new_files(spark: SparkSession, landed: DataFrame, lake: str,
     # File labels are metadata (one per monthly file), small enough to list.
     new = [r[0] for r in incoming.join(done, label_col, "left_anti").collect()]
     if new:
+        # Each input task writes its own files per label; no task gathers a whole file.
         rows = landed.filter(F.col(label_col).isin(new))
-        _dynamic_overwrite(rows.repartition(label_col), data, [label_col])
+        _dynamic_overwrite(rows, data, [label_col])
         spark.createDataFrame([(n,) for n in new], f"{label_col} string").write.mode(
             "append"
         ).parquet(ledger)
@@ -133,7 +134,7 @@ def reorganize_by_service(spark: SparkSession, sources: list[str], dst: str) ->
         tagged = df.withColumn("service", file_service(F.col("source_file")))
         for (svc,) in tagged.select("service").distinct().collect():
             services.add(svc)
-        tagged.repartition("service", "source_file").write.mode("overwrite").option(
+        tagged.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("service", "source_file").parquet(dst)
     counts = None
