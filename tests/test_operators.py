@@ -142,3 +142,44 @@ def test_version_conversion_sets_aside_records_that_do_not_fit(spark):
     out = convert_version(v1, target, {"vendor_id": "vendorId"},
                           checks={"vendorId": F.col("vendor_id").rlike(r"^[+-]?[0-9]+$")}).collect()
     assert [(r.vendorId, r.pu_location_id, r.fits) for r in out] == [(7, None, True), (7, None, False), (None, None, False)]
+
+
+def test_planted_faults_are_counted_exactly(spark):
+    import pytest
+
+    from tripflow.operators.quality import (
+        DataTestFailure,
+        accepted_check,
+        check_accepted,
+        check_not_null,
+        check_relationship,
+        check_unique,
+        not_null_check,
+        relationship_check,
+        run_checks,
+        unique_check,
+        with_parent_flags,
+    )
+
+    # Made-up staged rows: one repeated id, one NULL id, one unknown zone, payment types 0 and 7.
+    staged = spark.createDataFrame(
+        [("a", 1, 1), ("a", 2, 0), (None, 99, 7), ("b", None, 7), ("c", 2, 2)],
+        "tripid string, zone int, payment_type int",
+    )
+    zones = spark.createDataFrame([(1,), (2,)], "LocationID int")
+    assert check_unique(staged, "tripid").count() == 1
+    assert check_not_null(staged, "tripid").count() == 1
+    assert check_relationship(staged, "zone", zones, "LocationID").count() == 1
+    assert check_accepted(staged, "payment_type", range(1, 7)).count() == 2
+    flagged = with_parent_flags(staged, zones, "LocationID", ["zone"])
+    checks = [
+        unique_check("m", staged, "tripid", "warn"),
+        not_null_check("m", flagged, "tripid", "warn"),
+        relationship_check("m", flagged, "zone", "warn"),
+        accepted_check("m", flagged, "payment_type", range(1, 7), "warn"),
+    ]
+    report = {r.test: (r.failures, r.status) for r in run_checks(spark, checks).collect()}
+    assert report == {"unique": (1, "warn"), "not_null": (1, "warn"), "relationships": (1, "warn"),
+                      "accepted_values": (2, "warn")}
+    with pytest.raises(DataTestFailure):
+        run_checks(spark, [relationship_check("m", flagged, "zone", "error")])

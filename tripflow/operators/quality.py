@@ -7,8 +7,6 @@ of checks into one report row per check with the failure count, severity and sta
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,15 +54,60 @@ def check_freshness(df: DataFrame, loaded_at: str, as_of: str, max_age_seconds:
     )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Check:
-    """A named check over one model; ``failures`` returns its offending rows."""
+    """A named check: ``failures`` is an aggregate over ``frame`` giving its failure count.
+
+    Checks over the same frame object are counted together in one aggregate pass.
+    """
 
     model: str
     column_name: str
     test: str
     severity: str
-    failures: Callable[[], DataFrame]
+    frame: DataFrame
+    failures: Column
+
+
+def unique_check(model: str, df: DataFrame, col: str, severity: str) -> Check:
+    """Distinct non-NULL values of ``col`` occurring more than once."""
+    return Check(model, col, "unique", severity, check_unique(df, col), F.count(F.lit(1)))
+
+
+def not_null_check(model: str, frame: DataFrame, col: str, severity: str) -> Check:
+    """Rows where ``col`` is NULL."""
+    return Check(model, col, "not_null", severity, frame, F.count_if(F.col(col).isNull()))
+
+
+def accepted_check(model: str, frame: DataFrame, col: str, values, severity: str) -> Check:
+    """Distinct non-NULL values of ``col`` outside ``values``."""
+    outside = F.col(col).isNotNull() & ~F.col(col).isin(list(values))
+    return Check(model, col, "accepted_values", severity, frame,
+                 F.count_distinct(F.when(outside, F.col(col))))
+
+
+def with_parent_flags(df: DataFrame, parent: DataFrame, field: str, cols: list[str]) -> DataFrame:
+    """``df`` plus ``_has_parent_<col>`` per column: whether its value matches a parent key.
+
+    The parent's distinct keys are joined after a size check (broadcast when small), so
+    several relationship checks share one pass over ``df``.
+    """
+    from tripflow.operators.joins import bounded_small
+
+    keys = parent.select(F.col(field).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+    keys = bounded_small(keys.withColumn("_hit", F.lit(True)))
+    out = df
+    for c in cols:
+        side = keys.select(F.col("_key").alias(f"_key_{c}"), F.col("_hit").alias(f"_has_parent_{c}"))
+        out = out.join(side, out[c] == side[f"_key_{c}"], "left").drop(f"_key_{c}")
+    return out
+
+
+def relationship_check(model: str, flagged: DataFrame, col: str, severity: str) -> Check:
+    """Rows whose non-NULL ``col`` matches no parent key (``flagged`` from
+    ``with_parent_flags``)."""
+    missing = F.col(col).isNotNull() & F.col(f"_has_parent_{col}").isNull()
+    return Check(model, col, "relationships", severity, flagged, F.count_if(missing))
 
 
 class DataTestFailure(RuntimeError):
@@ -78,6 +121,7 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("test", T.StringType()),
         T.StructField("severity", T.StringType()),
         T.StructField("failures", T.LongType()),
+        T.StructField("status", T.StringType()),
     ]
 )
 
@@ -85,40 +129,31 @@ REPORT_SCHEMA = T.StructType(
 def run_checks(spark: SparkSession, checks: list[Check], fail_on_error: bool = True) -> DataFrame:
     """Count each check's failures; one report row per check.
 
-    ``status`` is ``pass`` for no failures, else ``warn`` or ``fail`` by severity. With
-    ``fail_on_error`` an error-severity failure raises ``DataTestFailure`` after all checks
-    have been counted, so the report is complete either way.
+    Checks sharing a frame are counted in a single aggregate pass over it. ``status`` is
+    ``pass`` for no failures, else ``warn`` or ``fail`` by severity. With
+    ``fail_on_error`` an error-severity failure raises ``DataTestFailure`` after every
+    check has been counted.
     """
-    parts = []
-    for c in checks:
-        parts.append(
-            c.failures().agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(c.model).alias("model"),
-                F.lit(c.column_name).alias("column_name"),
-                F.lit(c.test).alias("test"),
-                F.lit(c.severity).alias("severity"),
-                "failures",
-            )
-        )
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    report = report.withColumn(
-        "status",
-        F.when(F.col("failures") == 0, "pass")
-        .when(F.col("severity") == "error", "fail")
-        .otherwise("warn"),
-    )
-    # The report is a handful of rows (one per check); it is materialised once so the
-    # checks are not recomputed by the caller, and so a failing error check can be raised.
-    rows = report.collect()
-    result = spark.createDataFrame(rows, report.schema)
+    groups: dict[int, tuple[DataFrame, list[int]]] = {}
+    for i, c in enumerate(checks):
+        groups.setdefault(id(c.frame), (c.frame, []))[1].append(i)
+    counts: dict[int, int] = {}
+    for frame, members in groups.values():
+        # One row of counts per frame; only these numbers reach the driver.
+        row = frame.agg(*[checks[i].failures.alias(f"c{i}") for i in members]).first()
+        for i in members:
+            counts[i] = int(row[f"c{i}"] or 0)
+    rows = []
+    for i, c in enumerate(checks):
+        n = counts[i]
+        status = "pass" if n == 0 else ("fail" if c.severity == "error" else "warn")
+        rows.append((c.model, c.column_name, c.test, c.severity, n, status))
     if fail_on_error:
-        failed = [r for r in rows if r["status"] == "fail"]
+        failed = [r for r in rows if r[5] == "fail"]
         if failed:
-            names = ", ".join(f"{r['model']}.{r['column_name']} {r['test']}" for r in failed)
+            names = ", ".join(f"{r[0]}.{r[1]} {r[2]}" for r in failed)
             raise DataTestFailure(f"error-severity data tests failed: {names}")
-    return result
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def profile_missing(df: DataFrame, keys, col: str) -> DataFrame:

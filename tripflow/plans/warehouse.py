@@ -20,12 +20,13 @@ from tripflow.operators.joins import with_zones
 from tripflow.operators.ordering import dedupe
 from tripflow.operators.quality import (
     Check,
-    check_accepted,
+    accepted_check,
     check_freshness,
-    check_not_null,
-    check_relationship,
-    check_unique,
+    not_null_check,
+    relationship_check,
     run_checks,
+    unique_check,
+    with_parent_flags,
 )
 from tripflow.operators.relational import MONEY
 from tripflow.session import configure, shared_root
@@ -183,23 +184,22 @@ def fact_fhv_trips(fhv: DataFrame, zones: DataFrame) -> DataFrame:
 
 def data_test_checks(stg_green: DataFrame, stg_yellow: DataFrame, zones: DataFrame,
                      mart: DataFrame) -> list[Check]:
-    """The warehouse's eleven data tests: five per staged model and one on the mart."""
+    """The warehouse's eleven data tests: five per staged model and one on the mart.
+
+    Per staged model, the NULL, relationship and accepted-value tests share one pass over
+    the model joined to the zone keys; uniqueness needs its own grouping.
+    """
     checks = []
     for model, df in (("stg_green_tripdata", stg_green), ("stg_yellow_tripdata", stg_yellow)):
+        flagged = with_parent_flags(df, zones, "LocationID", ["pickup_locationid", "dropoff_locationid"])
         checks += [
-            Check(model, "tripid", "unique", "warn", lambda df=df: check_unique(df, "tripid")),
-            Check(model, "tripid", "not_null", "warn", lambda df=df: check_not_null(df, "tripid")),
-            Check(model, "pickup_locationid", "relationships", "warn",
-                  lambda df=df: check_relationship(df, "pickup_locationid", zones, "LocationID")),
-            Check(model, "dropoff_locationid", "relationships", "error",
-                  lambda df=df: check_relationship(df, "dropoff_locationid", zones, "LocationID")),
-            Check(model, "payment_type", "accepted_values", "warn",
-                  lambda df=df: check_accepted(df, "payment_type", range(1, 7))),
+            unique_check(model, df, "tripid", "warn"),
+            not_null_check(model, flagged, "tripid", "warn"),
+            relationship_check(model, flagged, "pickup_locationid", "warn"),
+            relationship_check(model, flagged, "dropoff_locationid", "error"),
+            accepted_check(model, flagged, "payment_type", range(1, 7), "warn"),
         ]
-    checks.append(
-        Check("dm_monthly_zone_revenue", "revenue_monthly_total_amount", "not_null", "error",
-              lambda: check_not_null(mart, "revenue_monthly_total_amount"))
-    )
+    checks.append(not_null_check("dm_monthly_zone_revenue", mart, "revenue_monthly_total_amount", "error"))
     return checks
 
 
