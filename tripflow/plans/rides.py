@@ -25,6 +25,7 @@ from tripflow.functions.messages import (
 from tripflow.functions.time import TIME_FORMAT, duration, format_time
 from tripflow.operators.sequences import keep_spaced, sessionize
 from tripflow.session import configure, run_dir
+from tripflow.sources.files import cut_lineage
 from tripflow.sources.tables import load
 from tripflow.sources.topics import (
     TopicStore,
@@ -191,8 +192,8 @@ def payment_sessions(messages: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Ride count per payment type in sessions closing after ``gap_seconds`` of silence."""
     rides_ = parse_ride(messages).filter(F.col("is_ride") & F.col("payment_type").isNotNull())
     # Sessions read their input several times (rows and per-chunk summaries); the two
-    # needed columns are parsed once and stored in the shared checkpoint folder.
-    events = rides_.select("payment_type", "timestamp").checkpoint()
+    # needed columns are parsed once and stored in the shared folder.
+    events = cut_lineage(rides_.select("payment_type", "timestamp"), "session_events")
     with_start = sessionize(events, ["payment_type"], "timestamp", gap_seconds)
     return with_start.groupBy("payment_type", "session_start").agg(
         (F.max("timestamp") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),

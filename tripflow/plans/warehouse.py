@@ -30,6 +30,7 @@ from tripflow.operators.quality import (
 )
 from tripflow.operators.relational import MONEY
 from tripflow.session import configure, shared_root
+from tripflow.sources.files import cut_lineage
 from tripflow.sources.tables import load
 
 AMOUNTS = [
@@ -280,12 +281,12 @@ def run_fact_fhv_trips(spark: SparkSession, data_dir: str, year: int = 2020) ->
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven data tests over freshly staged models; raises if an error test fails.
 
-    Each staged model is checkpointed once to the shared checkpoint folder, so its five
-    checks read the stored rows instead of repeating the dedupe.
+    Each staged model is written once to the shared folder, so its checks read the
+    stored rows instead of repeating the dedupe.
     """
     configure(spark)
-    green = run_stage_green_trips(spark, data_dir).checkpoint()
-    yellow = run_stage_yellow_trips(spark, data_dir).checkpoint()
+    green = cut_lineage(run_stage_green_trips(spark, data_dir), "staged_green")
+    yellow = cut_lineage(run_stage_yellow_trips(spark, data_dir), "staged_yellow")
     zones = load(spark, data_dir, "taxi_zones")
     fact = fact_trips(green, yellow, dim_zones(zones))
     mart = monthly_zone_revenue(fact)
