@@ -136,3 +136,23 @@ def test_delimited_round_trip_keeps_null_places_and_short_lines(spark):
     assert tuple(back) == (1, None, 3)
     short = spark.createDataFrame([("1, 2",)], "value string")
     assert tuple(decode_delimited(short, fields).select("a", "b", "c").first()) == (1, 2, None)
+
+
+def test_stream_sessions_merge_events_one_gap_apart(spark):
+    from tripflow.streaming.transforms import session_count
+
+    folder = tempfile.mkdtemp(prefix="sessions-", dir="/tmp")
+    spark.createDataFrame(
+        [("2", T0), ("2", T0 + dt.timedelta(seconds=60)), ("2", T0 + dt.timedelta(seconds=121))],
+        "payment_type string, t timestamp",
+    ).coalesce(1).write.parquet(f"{folder}/in")
+    stream = spark.readStream.schema("payment_type string, t timestamp").parquet(f"{folder}/in")
+    name = f"sessions_{os.getpid()}"
+    q = session_count(stream, "payment_type", "t", "60 seconds").writeStream.format("memory").queryName(
+        name).outputMode("complete").trigger(availableNow=True).start()
+    run_until_done(q)
+    out = sorted((r.session_start, r.session_end, r["count"]) for r in spark.table(name).collect())
+    assert out == [
+        (T0, T0 + dt.timedelta(seconds=120), 2),
+        (T0 + dt.timedelta(seconds=121), T0 + dt.timedelta(seconds=181), 1),
+    ]

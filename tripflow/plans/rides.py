@@ -41,6 +41,7 @@ from tripflow.streaming.transforms import (
     count_changelog,
     enrich_stream,
     interval_join,
+    join_latest,
     latest_by_key,
     running_count,
     sliding_count,
@@ -446,13 +447,20 @@ def run_latest_pickup_per_location(spark: SparkSession, data_dir: str) -> DataFr
 def run_join_latest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     store = message_store(data_dir)
-    r = compact_topic(read_topic(spark, store, "rides")).select(
-        "key", F.col("offset").alias("ride_offset"), F.col("value").alias("ride_value")
+
+    def keyed(topic):
+        return read_topic(spark, store, topic).withColumn("key", text("key"))
+
+    joined = join_latest(
+        keyed("rides"), keyed("rides_pickuplocation"), "key", ["partition", "offset"],
+        {"offset": "ride_offset", "value": "ride_value"},
+        {"offset": "pickup_offset", "value": "pickup_value"},
+        deleted_when_null="value",
     )
-    p = compact_topic(read_topic(spark, store, "rides_pickuplocation")).select(
-        "key", F.col("offset").alias("pickup_offset"), F.col("value").alias("pickup_value")
+    return joined.select(
+        "key", "ride_offset", text("ride_value").alias("ride_value"), "pickup_offset",
+        text("pickup_value").alias("pickup_value"),
     )
-    return r.join(p, "key", "inner")
 
 
 def run_enrich_rides_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,6 +189,21 @@ def latest_by_key(df: DataFrame, key: str, order_by: list[str], keep: list[str],
     return latest
 
 
+def join_latest(left: DataFrame, right: DataFrame, key: str, order_by: list[str],
+                left_keep: dict[str, str], right_keep: dict[str, str], how: str = "inner",
+                deleted_when_null: str | None = None) -> DataFrame:
+    """Join two changelogs by their current value per key (an unwindowed table join).
+
+    Each side is compacted with ``latest_by_key``; ``*_keep`` map kept columns to output
+    names. In a stream, call it inside ``foreachBatch`` on the compacted tables.
+    """
+    def side(df, keep):
+        latest = latest_by_key(df, key, order_by, list(keep), deleted_when_null=deleted_when_null)
+        return latest.select(key, *[F.col(c).alias(out) for c, out in keep.items()])
+
+    return side(left, left_keep).join(side(right, right_keep), key, how)
+
+
 def dedupe_stream(df: DataFrame, ids: list[str], time_col: str, within: str) -> DataFrame:
     """Process a re-sent record once: drop repeats of ``ids`` within ``within`` of the
     first kept one (state expires with the watermark)."""
