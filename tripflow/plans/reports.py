@@ -365,6 +365,35 @@ def driver_pay_ratio(trips: DataFrame) -> DataFrame:
     )
 
 
+def airport_zone_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per pickup month and service, trips picked up in an airport zone (service zone
+    ``Airports``), their mean total amount and mean distance."""
+    airports = bounded_small(
+        zones.filter(F.col("service_zone") == "Airports").select(F.col("LocationID").alias("_airport"))
+    )
+    trips = union_common(
+        {"green": normalize_names(green), "yellow": normalize_names(yellow)}, "service_type"
+    )
+    return (
+        trips.join(airports, trips["PULocationID"] == airports["_airport"], "left_semi")
+        .groupBy(time_bucket("pickup_datetime", "month").alias("pickup_month"), "service_type")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("total_amount").alias("avg_total_amount"),
+            F.avg("trip_distance").alias("avg_trip_distance"),
+        )
+    )
+
+
+def weekly_demand_profile(fact: DataFrame) -> DataFrame:
+    """Trips per pickup borough, day of week (1 Sunday to 7 Saturday) and hour of day."""
+    return fact.groupBy(
+        "pickup_borough",
+        F.dayofweek("pickup_datetime").alias("day_of_week"),
+        F.hour("pickup_datetime").alias("hour_of_day"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
+
+
 # Jobs over a data folder --------------------------------------------------------------
 
 
@@ -496,3 +525,14 @@ def run_yellow_timing_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_driver_pay_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_pay_ratio(load(spark, data_dir, "fhvhv_trips"))
+
+
+def run_airport_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return airport_zone_trips(
+        load(spark, data_dir, "green_trips"), load(spark, data_dir, "yellow_trips"),
+        load(spark, data_dir, "taxi_zones"),
+    )
+
+
+def run_weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_demand_profile(run_fact_trips(spark, data_dir))

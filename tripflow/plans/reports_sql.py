@@ -258,3 +258,24 @@ SELECT hvfhs_license_num, date_trunc('month', timezone('UTC', pickup_datetime))
        count(*) AS trips
 FROM fhvhv_trips GROUP BY 1, 2
 """
+
+AIRPORT_ZONE_TRIPS_SQL = """
+WITH t AS (
+  SELECT PULocationID, timezone('UTC', lpep_pickup_datetime) AS pickup_datetime, 'green' AS service_type,
+         total_amount, trip_distance FROM green_trips
+  UNION ALL
+  SELECT PULocationID, timezone('UTC', tpep_pickup_datetime), 'yellow', total_amount, trip_distance
+  FROM yellow_trips
+)
+SELECT date_trunc('month', pickup_datetime) AS pickup_month, service_type, count(*) AS trips,
+       avg(total_amount) AS avg_total_amount, avg(trip_distance) AS avg_trip_distance
+FROM t WHERE PULocationID IN (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Airports')
+GROUP BY 1, 2
+"""
+
+WEEKLY_DEMAND_PROFILE_SQL = _with_fact("""
+WITH f AS {fact}
+SELECT pickup_borough, CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS day_of_week,
+       CAST(hour(pickup_datetime) AS INTEGER) AS hour_of_day, count(*) AS trips
+FROM f GROUP BY 1, 2, 3
+""")
