@@ -156,3 +156,34 @@ def test_stream_sessions_merge_events_one_gap_apart(spark):
         (T0, T0 + dt.timedelta(seconds=120), 2),
         (T0 + dt.timedelta(seconds=121), T0 + dt.timedelta(seconds=181), 1),
     ]
+
+
+def test_running_counts_resume_without_double_counting(spark):
+    import pandas as pd
+
+    from tripflow.plans.rides import vendor_counts_stream
+    from tripflow.sources.topics import last_per_key, read_published
+
+    root = tempfile.mkdtemp(prefix="resume-", dir="/tmp")
+    data, topics, ckpt = f"{root}/data", f"{root}/topics", f"{root}/ckpt"
+
+    def segment(name, rows):
+        os.makedirs(f"{data}/{name}")
+        pd.DataFrame(
+            {
+                "topic": ["rides"] * len(rows),
+                "partition": pd.Series([0] * len(rows), dtype="int32"),
+                "offset": pd.Series([o for o, _ in rows], dtype="int64"),
+                "key": [b"75"] * len(rows),
+                "value": [_ride(75, vendor=v).encode() for _, v in rows],
+                "timestamp": pd.Series([T0] * len(rows), dtype="datetime64[us]").dt.tz_localize("UTC"),
+            }
+        ).to_parquet(f"{data}/{name}/ride_messages.parquet")
+
+    segment("seg1", [(0, "1"), (1, "1")])
+    run_until_done(vendor_counts_stream(spark, data, topics, ckpt))
+    segment("seg2", [(2, "1"), (3, "2")])
+    run_until_done(vendor_counts_stream(spark, data, topics, ckpt))
+    run_until_done(vendor_counts_stream(spark, data, topics, ckpt))
+    final = last_per_key(read_published(spark, topics, "vendor_counts"), ["vendor_id"], ["batch_id"])
+    assert sorted((r.vendor_id, r["count"]) for r in final.collect()) == [("1", 3), ("2", 1)]
