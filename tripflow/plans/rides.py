@@ -30,8 +30,8 @@ from tripflow.sources.tables import load
 from tripflow.sources.topics import (
     TopicStore,
     last_per_key,
-    publish,
     publish_stream,
+    publish_table,
     read_published,
     read_topic,
 )
@@ -281,7 +281,7 @@ def run_publish_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     topics = f"{run_dir(spark, 'publish')}/topics"
     month = load(spark, data_dir, "yellow_trips").filter(F.col("source_file") == "yellow_tripdata_2021-01.csv.gz")
-    publish(encode_json(month, YELLOW_FIELDS, key="DOLocationID"), topics, "rides")
+    publish_table(month, topics, "rides", "DOLocationID", YELLOW_FIELDS, fmt="json")
     back = read_published(spark, topics, "rides")
     return back.select(text("key").alias("key"), text("value").alias("value"))
 

@@ -67,6 +67,21 @@ def publish(df: DataFrame, path: str, topic: str, partition_by: list[str] | None
     writer.parquet(f"{path}/topic={topic}")
 
 
+def publish_table(df: DataFrame, path: str, topic: str, key_col: str, value_cols: list[str],
+                  fmt: str = "json") -> None:
+    """Turn table rows into messages keyed by ``key_col`` (JSON or delimited values) and
+    write them to a topic in one batch."""
+    from tripflow.functions.messages import encode_delimited, encode_json
+
+    if fmt == "json":
+        messages = encode_json(df, value_cols, key=key_col)
+    elif fmt == "csv":
+        messages = encode_delimited(df, value_cols, key_col=key_col)
+    else:
+        raise ValueError(f"unknown message format {fmt!r}")
+    publish(messages, path, topic)
+
+
 def publish_stream(df: DataFrame, path: str, topic: str, checkpoint: str,
                    output_mode: str = "append", trigger: dict | None = None,
                    partition_by: list[str] | None = None) -> StreamingQuery:
