@@ -402,7 +402,7 @@ def run_monthly_location_revenue(spark: SparkSession, data_dir: str) -> DataFram
     configure(spark)
     out = f"{run_dir(spark, 'revenue_report')}/report"
     report = monthly_location_revenue(load(spark, data_dir, "green_trips"), load(spark, data_dir, "yellow_trips"))
-    write_sized(report, out, 1, mode="overwrite")
+    write_sized(report, out, 1)
     return spark.read.parquet(out)
 
 
@@ -411,7 +411,7 @@ def run_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     out = f"{run_dir(spark, 'hourly_revenue')}/green"
     report = hourly_zone_revenue(load(spark, data_dir, "green_trips"), "lpep_pickup_datetime", "2020-01-01 00:00:00")
-    write_sized(report, out, 20, mode="overwrite")
+    write_sized(report, out, 20)
     return spark.read.parquet(out)
 
 

@@ -4,7 +4,8 @@
         --input_green 'lake/green/*/*' --input_yellow 'lake/yellow/*/*' --output reports/revenue
 
 Reads the green and yellow Parquet inputs, unions them on their shared columns and
-writes the report as a single Parquet file, replacing earlier output.
+writes the report as a single Parquet file. An existing output is replaced only when
+``--mode overwrite`` is given; by default the job stops instead.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input_green", required=True)
     parser.add_argument("--input_yellow", required=True)
     parser.add_argument("--output", required=True)
+    parser.add_argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists")
     args = parser.parse_args(argv)
     spark = configure(SparkSession.builder.appName("monthly-location-revenue").getOrCreate())
     report = monthly_location_revenue(
         spark.read.parquet(args.input_green), spark.read.parquet(args.input_yellow)
     )
-    write_sized(report, args.output, 1, mode="overwrite")
+    write_sized(report, args.output, 1, mode=args.mode)
 
 
 if __name__ == "__main__":
