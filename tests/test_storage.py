@@ -147,3 +147,16 @@ def test_watched_landing_loads_new_files_once(spark):
     assert sorted((r.a, r.source_file) for r in out.collect()) == [
         (1, "green_tripdata_2021-01.csv"), (2, "green_tripdata_2021-01.csv"), (3, "green_tripdata_2021-02.csv")
     ]
+
+
+def test_command_line_backfill(spark):
+    from tripflow.cli import main
+
+    root = tempfile.mkdtemp(prefix="cli-", dir="/tmp")
+    src = f"{sf_dir('0.001')}/green_trips.parquet"
+    assert main(["backfill", "--service", "green", "--years", "2021", "--months", "1", "2",
+                 "--sources", src, "--lake", f"{root}/lake"]) == 0
+    lake = spark.read.parquet(f"{root}/lake")
+    green = spark.read.parquet(src)
+    want = green.filter(F.col("source_file").isin("green_tripdata_2021-01.csv.gz", "green_tripdata_2021-02.csv.gz")).count()
+    assert lake.count() == want and {r.month for r in lake.select("month").distinct().collect()} <= {1, 2}
