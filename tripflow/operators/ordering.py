@@ -24,8 +24,9 @@ def dedupe(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
 def rank_by_count(counts: DataFrame, value: str, rank_name: str = "rank") -> DataFrame:
     """RANK by ``value`` descending: ties share a rank and leave gaps.
 
-    The input is already aggregated (one row per group), so the single ordered window
-    runs over group count rows, not trip rows.
+    A global rank needs one ordered window, so the input must already be aggregated to a
+    bounded number of groups (such as zone names); the window then runs over those group
+    rows, never over trip rows.
     """
     return counts.withColumn(rank_name, F.rank().over(Window.orderBy(F.desc(value))).cast("int"))
 

@@ -122,9 +122,9 @@ def reorganize_by_service(spark: SparkSession, sources: list[str], dst: str) ->
 
     Each source is read as it is (the sources are left in place) and its rows are written
     under ``dst/service=<service>/source_file=<file>``. Returns, per file, its service
-    and the number of rows written, read back from ``dst``.
+    and the number of rows written, counted from the written folders' partition columns
+    (no data column is read, so services with different schemas can share ``dst``).
     """
-    services = set()
     for path in sources:
         df = spark.read.parquet(path) if path.endswith(".parquet") else (
             spark.read.option("header", True).csv(path)
@@ -132,21 +132,15 @@ def reorganize_by_service(spark: SparkSession, sources: list[str], dst: str) ->
         if "source_file" not in df.columns:
             df = df.withColumn("source_file", F.col("_metadata.file_name"))
         tagged = df.withColumn("service", file_service(F.col("source_file")))
-        for (svc,) in tagged.select("service").distinct().collect():
-            services.add(svc)
-        tagged.write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("service", "source_file").parquet(dst)
-    counts = None
-    for svc in sorted(s for s in services if s is not None):
-        c = (
-            spark.read.parquet(f"{dst}/service={svc}")
-            .groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(svc).alias("service"), "source_file", "row_count")
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+        tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "service", "source_file"
+        ).parquet(dst)
+    return (
+        spark.read.parquet(dst)
+        .groupBy("service", "source_file")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.col("service").cast("string"), F.col("source_file").cast("string"), "row_count")
+    )
 
 
 def append_table(df: DataFrame, name: str) -> None:
