@@ -160,3 +160,21 @@ def test_command_line_backfill(spark):
     green = spark.read.parquet(src)
     want = green.filter(F.col("source_file").isin("green_tripdata_2021-01.csv.gz", "green_tripdata_2021-02.csv.gz")).count()
     assert lake.count() == want and {r.month for r in lake.select("month").distinct().collect()} <= {1, 2}
+
+
+def test_catalog_helpers(spark):
+    from tripflow.sources.catalog import external_table, materialize, run_sql, scan_range
+
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "id int, s string")
+    b = spark.createDataFrame([(2, 10.0)], "id int, v double")
+    out = run_sql(spark, "WITH j AS (SELECT a.id, b.v FROM {a} a JOIN {b} b USING (id)) SELECT * FROM j ORDER BY 1", a=a, b=b)
+    assert [tuple(r) for r in out.collect()] == [(2, 10.0)]
+    assert materialize(a, "helper_view", "view").count() == 2
+    assert materialize(a, "helper_inline", "inline") is a
+    with pytest.raises(ValueError):
+        scan_range(spark, "any_table", "pickup_date", None, "2021-01-01")
+    root = tempfile.mkdtemp(prefix="ext-", dir="/tmp")
+    a.write.parquet(f"{root}/one")
+    a.write.parquet(f"{root}/two")
+    both = external_table(spark, "helper_two_places", "parquet", [f"{root}/one", f"{root}/two"])
+    assert both.count() == 4
