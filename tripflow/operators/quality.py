@@ -1,7 +1,9 @@
 """Data-quality checks.
 
-A check returns its offending rows (no rows means it passes). ``run_checks`` turns a list
-of checks into one report row per check with the failure count, severity and status.
+The ``check_*`` functions return offending rows (no rows means a pass). For a report, a
+``Check`` pairs a frame with an aggregate counting its failures; ``run_checks`` counts the
+checks that share a frame in one pass and returns one row per check with the failure
+count, severity and status.
 """
 
 from __future__ import annotations
