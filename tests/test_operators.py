@@ -183,3 +183,12 @@ def test_planted_faults_are_counted_exactly(spark):
                       "accepted_values": (2, "warn")}
     with pytest.raises(DataTestFailure):
         run_checks(spark, [relationship_check("m", flagged, "zone", "error")])
+
+
+def test_rank_matches_the_window_rank_on_many_groups(spark):
+    from pyspark.sql import Window
+
+    counts = spark.range(3000).select(F.col("id").alias("g"), (F.col("id") % 37).alias("n"))
+    ours = {r.g: r.rank for r in rank_by_count(counts, "n").collect()}
+    direct = {r.g: r.r for r in counts.withColumn("r", F.rank().over(Window.orderBy(F.desc("n")))).collect()}
+    assert ours == direct

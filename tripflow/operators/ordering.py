@@ -22,13 +22,20 @@ def dedupe(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
 
 
 def rank_by_count(counts: DataFrame, value: str, rank_name: str = "rank") -> DataFrame:
-    """RANK by ``value`` descending: ties share a rank and leave gaps.
+    """RANK by ``value`` descending (NULLs last): ties share a rank and leave gaps.
 
-    A global rank needs one ordered window, so the input must already be aggregated to a
-    bounded number of groups (such as zone names); the window then runs over those group
-    rows, never over trip rows.
+    A row's rank is one plus the number of rows with a larger value. Only the distinct
+    values and their multiplicities pass through the single ordered window; for counts of
+    N rows there are at most about sqrt(2N) of them, so the window stays small however
+    many groups are ranked. The ranks are joined back on the value.
     """
-    return counts.withColumn(rank_name, F.rank().over(Window.orderBy(F.desc(value))).cast("int"))
+    levels = counts.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.desc_nulls_last(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select(
+        F.col(value).alias("_level"),
+        (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(rank_name),
+    )
+    return counts.join(ranks, counts[value].eqNullSafe(ranks["_level"]), "inner").drop("_level")
 
 
 def top_k(df: DataFrame, by, k: int) -> DataFrame:
