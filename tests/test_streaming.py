@@ -187,3 +187,40 @@ def test_running_counts_resume_without_double_counting(spark):
     run_until_done(vendor_counts_stream(spark, data, topics, ckpt))
     final = last_per_key(read_published(spark, topics, "vendor_counts"), ["vendor_id"], ["batch_id"])
     assert sorted((r.vendor_id, r["count"]) for r in final.collect()) == [("1", 3), ("2", 1)]
+
+
+def test_changelog_counts_carry_totals_across_batches(spark):
+    import pandas as pd
+
+    from tripflow.sources.topics import read_published
+    from tripflow.streaming.sinks import publish_changelog_counts
+
+    root = tempfile.mkdtemp(prefix="changelog-", dir="/tmp")
+    data = f"{root}/data"
+
+    def segment(name, rows):
+        os.makedirs(f"{data}/{name}")
+        pd.DataFrame(
+            {
+                "topic": ["rides"] * len(rows),
+                "partition": pd.Series([0] * len(rows), dtype="int32"),
+                "offset": pd.Series([o for o, _ in rows], dtype="int64"),
+                "key": [k.encode() for _, k in rows],
+                "value": [_ride(int(k)).encode() for _, k in rows],
+                "timestamp": pd.Series([T0] * len(rows), dtype="datetime64[us]").dt.tz_localize("UTC"),
+            }
+        ).to_parquet(f"{data}/{name}/ride_messages.parquet")
+
+    def run():
+        stream = read_topic(spark, TopicStore(path=data, glob="ride_messages.parquet"), "rides", stream=True)
+        rides = parse_ride(stream).filter(F.col("is_ride")).select("partition", "offset", F.col("key").cast("string").alias("key"))
+        run_until_done(publish_changelog_counts(rides, "key", "offset", f"{root}/topics", "counts",
+                                                f"{root}/ckpt", f"{root}/state", chunk_size=1))
+
+    segment("seg1", [(0, "75"), (1, "75")])
+    run()
+    segment("seg2", [(2, "75"), (3, "80")])
+    run()
+    run()
+    out = read_published(spark, f"{root}/topics", "counts")
+    assert sorted((r.offset, r["count"]) for r in out.collect()) == [(0, 1), (1, 2), (2, 3), (3, 1)]

@@ -35,7 +35,13 @@ from tripflow.sources.topics import (
     read_published,
     read_topic,
 )
-from tripflow.streaming.sinks import query_landed, read_state, run_until_done, stream_to_table
+from tripflow.streaming.sinks import (
+    publish_changelog_counts,
+    query_landed,
+    read_state,
+    run_until_done,
+    stream_to_table,
+)
 from tripflow.streaming.transforms import (
     branch,
     count_changelog,
@@ -124,11 +130,13 @@ def run_ride_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     topics, ckpt = _paths(spark, "ride_count_changelog")
     raw = read_topic(spark, message_store(data_dir), "rides", stream=True)
-    counted = count_changelog(parse_ride(raw).filter(F.col("is_ride")), "key")
-    out = counted.select(
-        F.col("key"), F.col("count").cast("string").alias("value"), "partition", "offset", "count",
+    rides_ = parse_ride(raw).filter(F.col("is_ride")).select(
+        "partition", "offset", text("key").alias("key")
+    )
+    run_until_done(
+        publish_changelog_counts(rides_, "key", "offset", topics, "ride_counts",
+                                 f"{ckpt}/changelog", f"{ckpt}/changelog_state")
     )
-    run_until_done(publish_stream(out, topics, "ride_counts", f"{ckpt}/changelog"))
     back = read_published(spark, topics, "ride_counts")
     return back.select("partition", "offset", text("key").alias("key"), F.col("count").cast("bigint"))
 

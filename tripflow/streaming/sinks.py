@@ -4,8 +4,11 @@ rows, available-now runs and reads of a running job's keyed state."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.operators.sequences import running_count
+
 
 def run_until_done(query: StreamingQuery, timeout_seconds: int | None = None) -> StreamingQuery:
     """Wait for an available-now query to finish, raising its error if it failed."""
@@ -65,3 +68,60 @@ def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> Da
         .option("operatorId", operator_id)
         .load(checkpoint)
     )
+
+
+def _snapshot_before(spark: SparkSession, state: str, batch_id: int, key: str) -> DataFrame:
+    """Per-key totals of the latest snapshot written by a batch before ``batch_id``."""
+    empty = spark.createDataFrame([], f"`{key}` string, _total bigint")
+    try:
+        snapshots = spark.read.parquet(state)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return empty
+        raise
+    # Snapshot ids are folder names (one per batch), so this reads only the listing.
+    earlier = [r[0] for r in snapshots.select("batch_id").distinct().collect() if r[0] < batch_id]
+    if not earlier:
+        return empty
+    return snapshots.filter(F.col("batch_id") == max(earlier)).select(
+        F.col(key).cast("string").alias(key), "_total"
+    )
+
+
+def publish_changelog_counts(df: DataFrame, key: str, order_col: str, path: str, topic: str,
+                             checkpoint: str, state: str, trigger: dict | None = None,
+                             chunk_size: int = 1 << 16) -> StreamingQuery:
+    """Publish, for every message, the count of messages with its key so far.
+
+    Each micro-batch numbers its messages per key with ``running_count`` (offset chunks,
+    so a key holding a large share of a batch is still split over many tasks), adds the
+    key's total from the snapshot written by the previous batch, publishes the rows to
+    ``topic=<topic>/batch_id=<n>`` and writes the new per-key totals as snapshot ``n``.
+    A replayed batch reads the same earlier snapshot and overwrites its own output, so a
+    restart never counts a message twice. ``order_col`` must be unique within a key.
+    """
+    target = f"{path}/topic={topic}"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn(key, F.col(key).cast("string"))
+        prior = _snapshot_before(spark, state, batch_id, key)
+        numbered = running_count(rows, [key], order_col, chunk_size=chunk_size, name="_in_batch")
+        counted = numbered.join(prior, key, "left").withColumn(
+            "count", (F.coalesce("_total", F.lit(0)) + F.col("_in_batch")).cast("bigint")
+        ).drop("_in_batch", "_total")
+        counted.withColumn("value", F.col("count").cast("string")).select(
+            F.col(key).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+            *[c for c in counted.columns if c not in (key, "value")], F.col(key).alias("_key_text"),
+        ).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_added"))
+        prior.join(totals, key, "full").select(
+            key, (F.coalesce("_total", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("_total")
+        ).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+
+    return (
+        df.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
