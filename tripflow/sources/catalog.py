@@ -158,19 +158,21 @@ def list_partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
 
 
 def expire_partitions(spark: SparkSession, table: str, part_col: str, days: int,
-                      as_of: str) -> list[str]:
+                      as_of: str, batch: int = 100) -> list[str]:
     """Drop day partitions older than ``as_of`` minus ``days``; their files are deleted.
 
-    The partition list comes from the catalog (one entry per day, not per row).
-    Returns the dropped partition values.
+    The partition list comes from the catalog (one entry per day, not per row), and
+    partitions are dropped ``batch`` at a time. Returns the dropped partition values.
     """
     cutoff = spark.sql(f"SELECT CAST(date_sub(DATE '{as_of}', {int(days)}) AS STRING)").first()[0]
-    dropped = []
-    for spec in list_partitions(spark, table):
-        value = spec[part_col]
-        if value != "__HIVE_DEFAULT_PARTITION__" and value < cutoff:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({part_col}='{value}')")
-            dropped.append(value)
+    dropped = [
+        spec[part_col]
+        for spec in list_partitions(spark, table)
+        if spec[part_col] != "__HIVE_DEFAULT_PARTITION__" and spec[part_col] < cutoff
+    ]
+    for start in range(0, len(dropped), batch):
+        specs = ", ".join(f"PARTITION ({part_col}='{v}')" for v in dropped[start:start + batch])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     return dropped
 
 
