@@ -18,6 +18,7 @@ from tripflow.sources.lake import backfill, ingest_new_files
 
 
 def _yellow_row(day, amount):
+    # A made-up yellow trip for the test.
     return (1, day, day + dt.timedelta(minutes=5), 1, 1.0, 1, "N", 1, 2, 1, amount, 0.0, 0.5,
             0.0, 0.0, 0.3, amount + 0.8, 2.5)
 

@@ -50,7 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     wh.add_argument("--location", required=True)
 
     args = parser.parse_args(argv)
-    spark = configure(SparkSession.builder.appName(f"tripflow-{args.command}").getOrCreate())
+    # Batch commands need no web UI; it stays off.
+    spark = configure(
+        SparkSession.builder.appName(f"tripflow-{args.command}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     if args.command == "backfill":
         backfill(spark, args.sources, args.lake, args.service, schemas.FEEDS[args.service],
                  args.years, args.months)

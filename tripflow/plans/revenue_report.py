@@ -26,7 +26,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists")
     args = parser.parse_args(argv)
-    spark = configure(SparkSession.builder.appName("monthly-location-revenue").getOrCreate())
+    # A batch command needs no web UI; it stays off.
+    spark = configure(
+        SparkSession.builder.appName("monthly-location-revenue")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     report = monthly_location_revenue(
         spark.read.parquet(args.input_green), spark.read.parquet(args.input_yellow)
     )
