@@ -485,9 +485,12 @@ def run_enrich_rides_with_zones(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_late_ride_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ride counts per key in 10-minute windows of message time; messages more than five
-    minutes behind the latest seen are dropped, and a window's state is removed once the
-    watermark passes its end (at most an hour after its last message)."""
+    """Ride counts per key in 10-minute windows of message time.
+
+    The watermark trails the latest message time by five minutes: later messages for a
+    window it has passed are dropped, and the window's state is removed then, so no
+    window's state outlives its end by more than the lateness bound (well within an hour).
+    """
     configure(spark)
     topics, ckpt = _paths(spark, "late_windows")
     parsed = with_lateness(rides(spark, data_dir, stream=True).withColumn("key", text("key")), "timestamp", "5 minutes")
