@@ -44,7 +44,6 @@ from tripflow.streaming.sinks import (
 )
 from tripflow.streaming.transforms import (
     branch,
-    count_changelog,
     enrich_stream,
     interval_join,
     join_latest,
@@ -85,10 +84,10 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def vendor_counts_stream(spark: SparkSession, data_dir: str, topics: str, checkpoint: str,
-                         where=None, name: str = "vendor_counts"):
-    """Start the running count per vendor (or per payment type) and publish every update."""
+                         where=None, name: str = "vendor_counts", key: str = "vendor_id"):
+    """Start the running count of rides per ``key`` (vendor by default) and publish every
+    update to topic ``name``."""
     parsed = rides(spark, data_dir, stream=True)
-    key = "payment_type" if name == "payment_type_counts" else "vendor_id"
     counts = running_count(parsed.filter(F.col(key).isNotNull()), [key], where=where)
     out = counts.select(F.col(key).alias("key"), F.col("count").cast("string").alias("value"), key, "count")
     return publish_stream(out, topics, name, checkpoint, output_mode="update")
@@ -109,6 +108,7 @@ def run_payment_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         vendor_counts_stream(
             spark, data_dir, topics, f"{ckpt}/payment_type_counts",
             where=F.col("payment_type").isin("1", "2"), name="payment_type_counts",
+            key="payment_type",
         )
     )
     latest = last_per_key(read_published(spark, topics, "payment_type_counts"), ["payment_type"], ["batch_id"])
