@@ -77,12 +77,9 @@ def ingest_new_files(spark: SparkSession, landed: DataFrame, lake: str,
     """
     data, ledger = f"{lake}/data", f"{lake}/_ledger"
     incoming = landed.select(label_col).distinct()
-    try:
-        done = spark.read.parquet(ledger)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        done = spark.createDataFrame([], f"{label_col} string")
+    # An empty ledger is written once ("ignore" leaves an existing one untouched).
+    spark.createDataFrame([], f"{label_col} string").write.mode("ignore").parquet(ledger)
+    done = spark.read.parquet(ledger)
     # File labels are metadata (one per monthly file), small enough to list.
     new = [r[0] for r in incoming.join(done, label_col, "left_anti").collect()]
     if new:

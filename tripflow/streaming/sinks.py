@@ -70,22 +70,13 @@ def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> Da
     )
 
 
-def _snapshot_before(spark: SparkSession, state: str, batch_id: int, key: str) -> DataFrame:
-    """Per-key totals of the latest snapshot written by a batch before ``batch_id``."""
-    empty = spark.createDataFrame([], f"`{key}` string, _total bigint")
-    try:
-        snapshots = spark.read.parquet(state)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return empty
-        raise
+def _snapshot_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    """Per-key totals (``_snap_key``, ``_total``) of the latest snapshot written before
+    batch ``batch_id``."""
+    snapshots = spark.read.parquet(state)
     # Snapshot ids are folder names (one per batch), so this reads only the listing.
-    earlier = [r[0] for r in snapshots.select("batch_id").distinct().collect() if r[0] < batch_id]
-    if not earlier:
-        return empty
-    return snapshots.filter(F.col("batch_id") == max(earlier)).select(
-        F.col(key).cast("string").alias(key), "_total"
-    )
+    earlier = max(r[0] for r in snapshots.select("batch_id").distinct().collect() if r[0] < batch_id)
+    return snapshots.filter(F.col("batch_id") == earlier).select("_snap_key", "_total")
 
 
 def publish_changelog_counts(df: DataFrame, key: str, order_col: str, path: str, topic: str,
@@ -101,22 +92,30 @@ def publish_changelog_counts(df: DataFrame, key: str, order_col: str, path: str,
     restart never counts a message twice. ``order_col`` must be unique within a key.
     """
     target = f"{path}/topic={topic}"
+    # Snapshot -1 stands before the first batch: one row giving the NULL key a total of
+    # 0, so the folder is visible as a partition. "ignore" never replaces it.
+    df.sparkSession.createDataFrame([(None, 0)], "_snap_key string, _total bigint").write.mode(
+        "ignore"
+    ).parquet(f"{state}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn(key, F.col(key).cast("string"))
-        prior = _snapshot_before(spark, state, batch_id, key)
+        prior = _snapshot_before(spark, state, batch_id)
         numbered = running_count(rows, [key], order_col, chunk_size=chunk_size, name="_in_batch")
-        counted = numbered.join(prior, key, "left").withColumn(
-            "count", (F.coalesce("_total", F.lit(0)) + F.col("_in_batch")).cast("bigint")
-        ).drop("_in_batch", "_total")
+        counted = (
+            numbered.join(prior, numbered[key].eqNullSafe(prior["_snap_key"]), "left")
+            .withColumn("count", (F.coalesce("_total", F.lit(0)) + F.col("_in_batch")).cast("bigint"))
+            .drop("_in_batch", "_total", "_snap_key")
+        )
         counted.withColumn("value", F.col("count").cast("string")).select(
             F.col(key).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
             *[c for c in counted.columns if c not in (key, "value")], F.col(key).alias("_key_text"),
         ).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-        totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_added"))
-        prior.join(totals, key, "full").select(
-            key, (F.coalesce("_total", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("_total")
+        totals = rows.groupBy(F.col(key).alias("_batch_key")).agg(F.count(F.lit(1)).alias("_added"))
+        prior.join(totals, prior["_snap_key"].eqNullSafe(totals["_batch_key"]), "full").select(
+            F.coalesce("_snap_key", "_batch_key").alias("_snap_key"),
+            (F.coalesce("_total", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("_total"),
         ).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
     return (
