@@ -72,11 +72,18 @@ def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> Da
 
 def _snapshot_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
     """Per-key totals (``_snap_key``, ``_total``) of the latest snapshot written before
-    batch ``batch_id``."""
+    batch ``batch_id``.
+
+    Batches of the query run with consecutive ids and every snapshot holds at least the
+    NULL-key row, so snapshot ``batch_id - 1`` is read directly (its folder alone is
+    scanned); only if it is missing are the earlier snapshot ids listed.
+    """
     snapshots = spark.read.parquet(state)
-    # Snapshot ids are folder names (one per batch), so this reads only the listing.
-    earlier = max(r[0] for r in snapshots.select("batch_id").distinct().collect() if r[0] < batch_id)
-    return snapshots.filter(F.col("batch_id") == earlier).select("_snap_key", "_total")
+    previous = snapshots.filter(F.col("batch_id") == batch_id - 1)
+    if previous.limit(1).count() == 0:
+        ids = [r[0] for r in snapshots.select("batch_id").distinct().collect() if r[0] < batch_id]
+        previous = snapshots.filter(F.col("batch_id") == max(ids))
+    return previous.select("_snap_key", "_total")
 
 
 def publish_changelog_counts(df: DataFrame, key: str, order_col: str, path: str, topic: str,
