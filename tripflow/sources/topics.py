@@ -54,9 +54,9 @@ def read_topic(spark: SparkSession, store: TopicStore, topic: str, stream: bool
 
 
 def publish(df: DataFrame, path: str, topic: str, partition_by: list[str] | None = None) -> None:
-    """Write a batch of ``key, value`` rows (strings or bytes) to a topic folder."""
+    """Write a batch of ``key, value`` rows (strings or bytes) to the folder
+    ``topic=<topic>``, which names the topic for every row in it."""
     out = df.select(
-        F.lit(topic).alias("topic"),
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         *[c for c in df.columns if c not in ("key", "value", "topic")],
