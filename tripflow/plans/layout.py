@@ -96,29 +96,34 @@ def range_and_bucket(trips: DataFrame, path: str, start: int = 1, step: int = 10
 
 
 def run_partitioned_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-partitioned, vendor-ordered yellow table."""
     configure(spark)
     return spark.table(build_partitioned_yellow(spark, data_dir, _fresh_database(spark, "part")))
 
 
 def run_distinct_vendors_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct yellow vendors in June 2020, from June's partitions only."""
     configure(spark)
     table = build_partitioned_yellow(spark, data_dir, _fresh_database(spark, "part"))
     return distinct_vendors(spark, table, "2020-06-01", "2020-06-30")
 
 
 def run_vendor_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor 1's yellow trips from June 2020 to December 2021."""
     configure(spark)
     table = build_partitioned_yellow(spark, data_dir, _fresh_database(spark, "part"))
     return vendor_trips(spark, table, 1, "2020-06-01", "2021-12-31")
 
 
 def run_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day partition of the yellow table, largest first."""
     configure(spark)
     table = build_partitioned_yellow(spark, data_dir, _fresh_database(spark, "part"))
     return partition_stats(spark, table, "pickup_date", PARTITIONED_NAME)
 
 
 def run_expire_old_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow table after dropping days older than a year before 2021-12-31."""
     configure(spark)
     table = build_partitioned_yellow(spark, data_dir, _fresh_database(spark, "part"))
     expire_partitions(spark, table, "pickup_date", 365, "2021-12-31")
@@ -126,11 +131,13 @@ def run_expire_old_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_bucketed_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips written by pickup-location range and dropoff hash bucket."""
     configure(spark)
     return range_and_bucket(load(spark, data_dir, "yellow_trips"), f"{run_dir(spark, 'bucketed')}/trips")
 
 
 def run_delete_zone_then_find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips whose pickup zone is NOT IN the lookup once zone 142 is deleted."""
     configure(spark)
     database = _fresh_database(spark, "zones")
     table = f"`{database}`.taxi_zones"
@@ -146,6 +153,7 @@ def _file_month_index(col: str = "source_file"):
 
 
 def run_upsert_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged yellow trips to June 2021 merged with staged trips from June 2021 on."""
     configure(spark)
     yellow = load(spark, data_dir, "yellow_trips")
     june = 2021 * 12 + 6
@@ -163,6 +171,7 @@ def run_upsert_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and row counts of the six landed tables."""
     configure(spark)
     database = _fresh_database(spark, "described")
     for name in ALL_TABLES:

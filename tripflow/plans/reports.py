@@ -416,6 +416,7 @@ def run_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_compare_services_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green and yellow hourly revenue since 2020, side by side, with zone attributes."""
     return compare_services(
         load(spark, data_dir, "green_trips"), load(spark, data_dir, "yellow_trips"),
         load(spark, data_dir, "taxi_zones"),
@@ -423,6 +424,7 @@ def run_compare_services_hourly(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_keyed_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green revenue and trip count per pickup hour and location since 2020."""
     green = load(spark, data_dir, "green_trips")
     return keyed_totals(
         green,
@@ -433,34 +435,42 @@ def run_keyed_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trips_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume trips that started on 2021-02-15, and those that also ended on it."""
     return trips_on_day(load(spark, data_dir, "fhvhv_trips"), "2021-02-15")
 
 
 def run_longest_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five pickup days with the longest high-volume trips."""
     return longest_trips(load(spark, data_dir, "fhvhv_trips"), 5)
 
 
 def run_busiest_bases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five dispatching bases with the most high-volume trips."""
     return busiest_bases(load(spark, data_dir, "fhvhv_trips"), 5)
 
 
 def run_popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent high-volume pickup / dropoff zone pairs."""
     return popular_routes(load(spark, data_dir, "fhvhv_trips"), load(spark, data_dir, "taxi_zones"), 5)
 
 
 def run_pickup_zone_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume pickup zone names ranked by trips."""
     return pickup_zone_ranking(load(spark, data_dir, "fhvhv_trips"), load(spark, data_dir, "taxi_zones"))
 
 
 def run_daily_dropoff_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips per pickup day and dropoff location, with largest amount and party."""
     return daily_dropoff_stats(load(spark, data_dir, "yellow_trips"))
 
 
 def run_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The January 2021 pickup day with the largest single yellow tip."""
     return peak_day(load(spark, data_dir, "yellow_trips"), "2021-01", "tip_amount")
 
 
 def run_top_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent dropoff zone of yellow trips from Café Quarter on 2021-01-14."""
     return top_destination(
         load(spark, data_dir, "yellow_trips"), load(spark, data_dir, "taxi_zones"),
         "Café Quarter", "2021-01-14",
@@ -468,66 +478,82 @@ def run_top_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_priciest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five yellow routes with the highest mean total amount."""
     return priciest_routes(load(spark, data_dir, "yellow_trips"), load(spark, data_dir, "taxi_zones"), 5)
 
 
 def run_passenger_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips on 2021-01-01 with two and with three passengers."""
     return passenger_mix(load(spark, data_dir, "green_trips"), "2021-01-01", [2, 3])
 
 
 def run_service_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's share of fact trips picked up in 2020 and 2021."""
     return service_share(run_fact_trips(spark, data_dir), "2020-01-01", "2022-01-01")
 
 
 def run_daily_trips_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact trips per pickup day and service in 2020 and 2021."""
     return daily_trips(run_fact_trips(spark, data_dir), "2020-01-01", "2021-12-31")
 
 
 def run_monthly_trips_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact trips per calendar month, one column for 2020 and one for 2021."""
     return monthly_trips_by_year(run_fact_trips(spark, data_dir), [2020, 2021])
 
 
 def run_base_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded base ids with pickup and dropoff dates and zones of high-volume trips."""
     return base_codes(load(spark, data_dir, "fhvhv_trips"))
 
 
 def run_predicted_duration_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips scored in batches by the five-times-distance duration model."""
     return predicted_duration(load(spark, data_dir, "green_trips"))
 
 
 def run_missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and zero passenger counts per monthly yellow file."""
     return missing_value_profile(load(spark, data_dir, "yellow_trips"))
 
 
 def run_monthly_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire rows per monthly file and the total."""
     return monthly_load_audit(load(spark, data_dir, "fhv_trips"))
 
 
 def run_distinct_bases_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct dispatching bases among for-hire pickups of 2020."""
     return distinct_bases(load(spark, data_dir, "fhv_trips"), 2020)
 
 
 def run_approx_distinct_bases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct dispatching bases per for-hire pickup month."""
     return approx_bases_per_month(load(spark, data_dir, "fhv_trips"))
 
 
 def run_fhv_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips missing pickup, dropoff or both locations."""
     return fhv_missing_locations(load(spark, data_dir, "fhv_trips"))
 
 
 def run_licensee_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume trips and market share per licensee and pickup month."""
     return licensee_monthly_share(load(spark, data_dir, "fhvhv_trips"))
 
 
 def run_yellow_timing_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timing faults per monthly yellow file."""
     return timing_faults(load(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime", "tpep_dropoff_datetime")
 
 
 def run_driver_pay_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver pay over base fare and mean tip per high-volume licensee and month."""
     return driver_pay_ratio(load(spark, data_dir, "fhvhv_trips"))
 
 
 def run_airport_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green and yellow trips from airport zones per pickup month and service."""
     return airport_zone_trips(
         load(spark, data_dir, "green_trips"), load(spark, data_dir, "yellow_trips"),
         load(spark, data_dir, "taxi_zones"),
@@ -535,4 +561,5 @@ def run_airport_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact trips per pickup borough, weekday and hour."""
     return weekly_demand_profile(run_fact_trips(spark, data_dir))

@@ -94,6 +94,7 @@ def vendor_counts_stream(spark: SparkSession, data_dir: str, topics: str, checkp
 
 
 def run_vendor_ride_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running ride counts per vendor over the JSON ride stream."""
     configure(spark)
     topics, ckpt = _paths(spark, "vendor_counts")
     run_until_done(vendor_counts_stream(spark, data_dir, topics, f"{ckpt}/vendor_counts"))
@@ -102,6 +103,7 @@ def run_vendor_ride_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_payment_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running ride counts for payment types 1 and 2."""
     configure(spark)
     topics, ckpt = _paths(spark, "payment_counts")
     run_until_done(
@@ -116,6 +118,7 @@ def run_payment_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_read_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor-count job's keyed state, read from its checkpoint."""
     configure(spark)
     topics, ckpt = _paths(spark, "vendor_counts")
     run_until_done(vendor_counts_stream(spark, data_dir, topics, f"{ckpt}/vendor_counts"))
@@ -127,6 +130,7 @@ def run_read_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ride_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A count per ride message: its key's messages so far, published per message."""
     configure(spark)
     topics, ckpt = _paths(spark, "ride_count_changelog")
     raw = read_topic(spark, message_store(data_dir), "rides", stream=True)
@@ -152,6 +156,7 @@ def _windowed(df: DataFrame, key: str, topics: str, topic: str, ckpt: str) -> Da
 
 
 def run_tumbling_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride counts per key in 10-second windows of message time."""
     configure(spark)
     topics, ckpt = _paths(spark, "tumbling")
     parsed = rides(spark, data_dir, stream=True).withColumn("key", text("key"))
@@ -174,6 +179,7 @@ def _sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sliding_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delimited ride counts per vendor in 10-minute windows every 5 minutes."""
     configure(spark)
     topics, ckpt = _paths(spark, "sliding")
     latest = _windowed(_sliding_counts(spark, data_dir), "vendor_id", topics, "vendor_windows", f"{ckpt}/sliding")
@@ -211,11 +217,13 @@ def payment_sessions(messages: DataFrame, gap_seconds: int = 60) -> DataFrame:
 
 
 def run_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride counts per payment type in 60-second activity sessions."""
     configure(spark)
     return payment_sessions(read_topic(spark, message_store(data_dir), "rides"))
 
 
 def run_branch_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride messages routed to the high or low amount topic."""
     configure(spark)
     topics, ckpt = _paths(spark, "branch")
     parsed = rides(spark, data_dir, stream=True).filter(F.col("total_is_number"))
@@ -250,6 +258,7 @@ def match_dropoffs(ride_msgs: DataFrame, pickup_msgs: DataFrame, within_seconds:
 
 
 def run_match_dropoffs_to_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups at a ride's dropoff location within 20 minutes, published as vendor info."""
     configure(spark)
     topics, ckpt = _paths(spark, "vendor_info")
     store = message_store(data_dir)
@@ -270,6 +279,7 @@ def run_match_dropoffs_to_pickups(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_rides_pickups_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ride with each pickup at its dropoff location within 20 minutes, or none."""
     configure(spark)
     store = message_store(data_dir)
     r = read_topic(spark, store, "rides").filter(F.col("value").isNotNull()).select(
@@ -286,6 +296,7 @@ def run_rides_pickups_outer_join(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_publish_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2021 yellow trips published as JSON ride messages, read back."""
     configure(spark)
     topics = f"{run_dir(spark, 'publish')}/topics"
     month = load(spark, data_dir, "yellow_trips").filter(F.col("source_file") == "yellow_tripdata_2021-01.csv.gz")
@@ -303,6 +314,7 @@ def _split_by_fit(df: DataFrame, fit_col: str, path: str) -> tuple[DataFrame, Da
 
 
 def run_decode_json_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snake-case JSON ride messages that fit, as typed rows."""
     configure(spark)
     msgs = read_topic(spark, message_store(data_dir), "rides_json")
     parsed = parse_snake_ride(msgs)
@@ -360,6 +372,7 @@ def read_avro(spark: SparkSession, path: str, schema: str = AVRO_READER_SCHEMA)
 
 
 def run_avro_ride_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delimited rides written as Avro records and read back under a newer schema."""
     configure(spark)
     parsed = delimited_rides(spark, data_dir, stream=False).select(
         F.col("vendor_id").cast("int"), F.col("passenger_count").cast("int"),
@@ -394,6 +407,7 @@ RIDE_V2 = T.StructType(
 
 
 def run_convert_ride_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version-1 ride records that fit the next version, converted."""
     configure(spark)
     v1 = rides(spark, data_dir, stream=False).select("vendor_id", "passenger_count", "trip_distance")
     converted = convert_version(
@@ -411,6 +425,7 @@ STREAM_TABLE_COLUMNS = [
 
 
 def run_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON ride stream landed in a file table, resumed once."""
     configure(spark)
     base = run_dir(spark, "landed_rides")
     for _ in range(2):
@@ -421,6 +436,7 @@ def run_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_live_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct vendors and rides among the delimited rides landed so far."""
     configure(spark)
     base = run_dir(spark, "live_rides")
     parsed = delimited_rides(spark, data_dir, stream=True).filter(F.col("value").isNotNull())
@@ -432,6 +448,7 @@ def run_live_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dedupe_resent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride messages with repeats of the same key and value within 10 minutes dropped."""
     configure(spark)
     msgs = read_topic(spark, message_store(data_dir), "rides").filter(F.col("value").isNotNull())
     return keep_spaced(msgs, ["key", "value"], ["timestamp", "partition", "offset"], "timestamp", 600).select(
@@ -448,11 +465,13 @@ def compact_topic(messages: DataFrame) -> DataFrame:
 
 
 def run_latest_pickup_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup topic compacted to its current message per key."""
     configure(spark)
     return compact_topic(read_topic(spark, message_store(data_dir), "rides_pickuplocation"))
 
 
 def run_join_latest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ride and current pickup per location, joined."""
     configure(spark)
     store = message_store(data_dir)
 
@@ -472,6 +491,7 @@ def run_join_latest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_enrich_rides_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON ride stream with pickup borough and zone from the lookup."""
     configure(spark)
     base = run_dir(spark, "enriched")
     zones = load(spark, data_dir, "taxi_zones").select(

@@ -247,18 +247,22 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
 
 
 def run_stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged green trips: vendor present, one row per vendor and pickup time, typed."""
     return stage_green(load(spark, data_dir, "green_trips"))
 
 
 def run_stage_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged yellow trips, in the same 22 columns as green ones."""
     return stage_yellow(load(spark, data_dir, "yellow_trips"))
 
 
 def run_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone dimension built from the zone lookup."""
     return dim_zones(load(spark, data_dir, "taxi_zones"))
 
 
 def run_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip fact over freshly staged green and yellow trips."""
     return fact_trips(
         run_stage_green_trips(spark, data_dir),
         run_stage_yellow_trips(spark, data_dir),
@@ -267,14 +271,17 @@ def run_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly revenue mart per pickup zone name, month and service."""
     return monthly_zone_revenue(run_fact_trips(spark, data_dir))
 
 
 def run_stage_fhv_trips(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Staged for-hire trips picked up in ``year``."""
     return stage_fhv(load(spark, data_dir, "fhv_trips"), year)
 
 
 def run_fact_fhv_trips(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """For-hire trips of ``year`` with both zones known."""
     return fact_fhv_trips(run_stage_fhv_trips(spark, data_dir, year), run_dim_zones(spark, data_dir))
 
 
@@ -309,6 +316,7 @@ def source_freshness(green_raw: DataFrame, yellow_raw: DataFrame, as_of: str,
 
 
 def run_check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freshness of the green and yellow feeds at the fixed check time."""
     return source_freshness(
         load(spark, data_dir, "green_trips"), load(spark, data_dir, "yellow_trips"), FRESHNESS_AS_OF
     )
