@@ -179,3 +179,19 @@ def test_catalog_helpers(spark):
     a.write.parquet(f"{root}/two")
     both = external_table(spark, "helper_two_places", "parquet", [f"{root}/one", f"{root}/two"])
     assert both.count() == 4
+
+
+def test_csv_conversion_and_sized_writes(spark):
+    from tripflow.sources.files import csv_to_parquet, write_sized
+
+    root = tempfile.mkdtemp(prefix="files-", dir="/tmp")
+    with open(f"{root}/zones.csv", "w") as fh:
+        # A made-up lookup file for the test.
+        fh.write("LocationID,Borough,Zone,service_zone\n1,Queens,Airport,Airports\n2,Bronx,,Boro Zone\n")
+    out = csv_to_parquet(spark, f"{root}/zones.csv", f"{root}/zones", schemas.ZONES)
+    assert out.schema["LocationID"].dataType.simpleString() == "int"
+    assert sorted((r.LocationID, r.Zone) for r in out.collect()) == [(1, "Airport"), (2, None)]
+    with pytest.raises(ValueError):
+        csv_to_parquet(spark, f"{root}/zones.json", f"{root}/other", schemas.ZONES)
+    write_sized(spark.range(1000), f"{root}/sized", 20)
+    assert len([f for f in os.listdir(f"{root}/sized") if f.endswith(".parquet")]) == 20
