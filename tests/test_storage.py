@@ -195,3 +195,22 @@ def test_csv_conversion_and_sized_writes(spark):
         csv_to_parquet(spark, f"{root}/zones.json", f"{root}/other", schemas.ZONES)
     write_sized(spark.range(1000), f"{root}/sized", 20)
     assert len([f for f in os.listdir(f"{root}/sized") if f.endswith(".parquet")]) == 20
+
+
+def test_time_grain_partitions_and_partition_keys(spark):
+    from tripflow.sources.catalog import list_partitions, partition_key, partitioned_table
+
+    root = tempfile.mkdtemp(prefix="grain-", dir="/tmp")
+    db = f"grain_db_{os.getpid()}"
+    ensure_database(spark, db, f"{root}/{db}.db")
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2021, 1, 5, 10)), (2, dt.datetime(2021, 1, 20, 3)), (3, dt.datetime(2021, 2, 1, 0))],
+        "v int, t timestamp",
+    )
+    partitioned_table(df, f"{db}.monthly", "t", grain="month", part_col="pickup_month")
+    assert len(list_partitions(spark, f"{db}.monthly")) == 2
+    keys = spark.createDataFrame([(1,), (10,), (11,), (265,)], "loc int").select(
+        partition_key("range", "loc", start=1, step=10).alias("r"),
+        partition_key("hash", "loc", buckets=16).alias("h"),
+    ).collect()
+    assert [r.r for r in keys] == [0, 0, 1, 26] and all(0 <= r.h < 16 for r in keys)
