@@ -224,3 +224,19 @@ def test_changelog_counts_carry_totals_across_batches(spark):
     run()
     out = read_published(spark, f"{root}/topics", "counts")
     assert sorted((r.offset, r["count"]) for r in out.collect()) == [(0, 1), (1, 2), (2, 3), (3, 1)]
+
+
+def test_stream_dedupe_processes_a_resent_record_once(spark):
+    from tripflow.streaming.transforms import dedupe_stream
+
+    folder = tempfile.mkdtemp(prefix="dedupe-", dir="/tmp")
+    spark.createDataFrame(
+        [("a", T0), ("a", T0 + dt.timedelta(minutes=3)), ("b", T0 + dt.timedelta(minutes=1))],
+        "id string, t timestamp",
+    ).coalesce(1).write.parquet(f"{folder}/in")
+    stream = spark.readStream.schema("id string, t timestamp").parquet(f"{folder}/in")
+    name = f"dedupe_{os.getpid()}"
+    q = dedupe_stream(stream, ["id"], "t", "10 minutes").writeStream.format("memory").queryName(
+        name).outputMode("append").trigger(availableNow=True).start()
+    run_until_done(q)
+    assert sorted(r.id for r in spark.table(name).collect()) == ["a", "b"]
