@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.sharing import Shared
+from tripflow.sources.files import cut_lineage
 from tripflow.sources.tables import load
 
 LENGTH = 200
@@ -362,7 +363,9 @@ def _merge_range(kind: pa.DataType):
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, key, spans) of the documents that hold repeated strings.
 
-    ``docs`` has doc_id, key (a hash of the text, to tell rows of one id apart) and text.
+    ``docs`` has doc_id, key (a hash of the text, to tell rows of one id apart), text and row.
+    ``row`` is carried along unused: whoever joins the spans to ``docs`` then finds the texts
+    already dealt out by id.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -371,21 +374,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ranges = int(size // RANGE_BYTES) + 1
     # About 50 anchors for each border; 2 / (LENGTH - CONTEXT + 2) of the places are anchors.
     rate = max(1, int(size / ((LENGTH - CONTEXT) / 2) / (50 * ranges)))
-    sample = docs.mapInArrow(_anchor_rows(rate), "context binary").distinct().toPandas()["context"]
+    texts = docs.select("doc_id", "key", "text")
+    sample = texts.mapInArrow(_anchor_rows(rate), "context binary").distinct().toPandas()["context"]
     sample = sorted(bytes(c) for c in sample)
     step = len(sample) / ranges
     borders = [sample[int(i * step)] for i in range(1, ranges)] if sample else []
     borders = [*(b"\0" + b for b in borders), b"\1", *(b"\1" + b for b in borders)]
 
-    anchors = docs.mapInArrow(_anchor_rows(), f"context bigint, doc_id {kind}, key int, anchor bigint")
-    often = anchors.groupBy("context").count().where("count > 1")
+    anchors = texts.mapInArrow(_anchor_rows(), f"context bigint, doc_id {kind}, key int, anchor bigint")
+    # Stored, so that the join can split the rows of a very common context.
+    often = cut_lineage(anchors.groupBy("context").count().where("count > 1"), "repeats")
     places = anchors.join(often, "context").groupBy("doc_id", "key").agg(
         F.collect_set(F.when(F.col("count") <= CROWD, F.col("anchor"))).alias("plain"),
         F.collect_set(F.when(F.col("count") > CROWD, F.col("anchor"))).alias("crowded"),
     )  # at most the anchors of one text
     held = places.withColumnsRenamed({"doc_id": "held_id", "key": "held_key"})
     rows = docs.join(held, docs["doc_id"].eqNullSafe(held["held_id"]) & (docs["key"] == held["held_key"]))
-    runs = rows.select("doc_id", "key", "text", "plain", "crowded").mapInArrow(
+    runs = rows.select(*docs.columns, "plain", "crowded").mapInArrow(
         _make_runs(Shared(spark, borders), arrow), _RUN.format(id=kind)
     )
     spans = runs.groupBy("part").applyInArrow(
@@ -400,7 +405,7 @@ def _with_spans(docs: DataFrame) -> DataFrame:
         F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"), "text",
         docs["doc_id"].alias("doc_id"), F.hash("text").alias("key"),
     )
-    spans = repeated_spans(rows.select("doc_id", "key", "text")).withColumnsRenamed(
+    spans = repeated_spans(rows).withColumnsRenamed(
         {"doc_id": "found_id", "key": "found_key"}
     )
     match = rows["doc_id"].eqNullSafe(spans["found_id"]) & (rows["key"] == spans["found_key"])
@@ -443,7 +448,7 @@ def repeat_report(docs: DataFrame) -> DataFrame:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return _with_spans(docs).select(F.col("row.doc_id").alias("doc_id"), "text", "spans").mapInArrow(
+    return _with_spans(docs.select("doc_id", "text")).withColumn("doc_id", F.col("row.doc_id")).mapInArrow(
         report, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     )
 
