@@ -14,22 +14,27 @@ import numpy as np
 _ROW = 64
 
 
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Matrix products along the first two axes, scaled to a largest entry of 1."""
+    labels = range(len(a))
+    out = np.stack([np.stack([sum(a[i, j] * b[j, k] for j in labels) for k in labels]) for i in labels])
+    return out / out.max(axis=(0, 1))
+
+
 def running_products(steps: np.ndarray) -> np.ndarray:
-    """Products of the first 1, 2, ... matrices, each scaled to a largest entry of 1."""
-    n, size, _ = steps.shape
+    """Products of the first 1, 2, ... matrices; ``steps`` is labels x labels x steps."""
+    size, _, n = steps.shape
     rows = -(-n // _ROW)
-    grid = np.empty((rows * _ROW, size, size))
-    grid[:n] = steps
-    grid[n:] = np.eye(size)
-    grid = grid.reshape(rows, _ROW, size, size)
+    grid = np.empty((size, size, rows * _ROW))
+    grid[..., :n] = steps
+    grid[..., n:] = np.eye(size)[..., None]
+    grid = grid.reshape(size, size, rows, _ROW).transpose(0, 1, 3, 2).copy()
     for j in range(1, _ROW if rows > 1 else n):
-        product = grid[:, j - 1] @ grid[:, j]
-        grid[:, j] = product / product.max(axis=(1, 2), keepdims=True)
+        grid[:, :, j] = _times(grid[:, :, j - 1], grid[:, :, j])
     if rows > 1:
-        before = running_products(grid[:, -1])
-        grid[1:] = before[:-1, None] @ grid[1:]
-        grid[1:] /= grid[1:].max(axis=(2, 3), keepdims=True)
-    return grid.reshape(-1, size, size)[:n]
+        before = running_products(grid[:, :, -1])
+        grid[..., 1:] = _times(before[:, :, None, :-1], grid[..., 1:])
+    return grid.transpose(0, 1, 3, 2).reshape(size, size, -1)[..., :n]
 
 
 @dataclass
@@ -42,25 +47,24 @@ class LinearChain:
     def scores(self, features: np.ndarray) -> np.ndarray:
         return sum(self.weights[features[:, slot]] for slot in range(features.shape[1]))
 
-    def _chain(self, features: np.ndarray, first: np.ndarray):
-        """Forward and backward sums and the step matrices between them."""
-        scores = self.scores(features).astype(np.float64)
-        own = np.exp(scores - scores.max(axis=1, keepdims=True))
-        steps = np.exp(self.moves)[None] * own[:, None, :]
-        steps[first] = own[first][:, None, :]
-        forward = running_products(steps)[:, 0]
+    def chain(self, scores: np.ndarray, first: np.ndarray):
+        """Forward and backward sums (labels x steps) and the step matrices between them."""
+        own = np.exp(scores - scores.max(axis=1, keepdims=True)).T.astype(np.float64)
+        steps = np.exp(self.moves)[:, :, None] * own[None]
+        steps[:, :, first] = own[None, :, first]
+        forward = running_products(steps)[0]
         after = np.ones_like(steps)
-        after[:-1][~first[1:]] = steps[1:][~first[1:]]
-        backward = running_products(after[::-1].transpose(0, 2, 1))[::-1].sum(axis=1)
+        after[..., :-1] = np.where(first[1:], 1.0, steps[..., 1:])
+        backward = running_products(after[..., ::-1].swapaxes(0, 1))[..., ::-1].sum(axis=0)
         return forward, backward, steps
 
-    def marginals(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Probability of each label at each step, given the whole sequence."""
-        if not len(features):
-            return np.zeros((0, self.moves.shape[0]))
-        forward, backward, _ = self._chain(features, first)
+    def marginals(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Probability of each label at each step (labels x steps), given the whole sequence."""
+        if not len(scores):
+            return np.zeros((len(self.moves), 0))
+        forward, backward, _ = self.chain(scores, first)
         both = forward * backward
-        return both / both.sum(axis=1, keepdims=True)
+        return both / both.sum(axis=0)
 
     def best_labels(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The likeliest label sequence (Viterbi); the lower label wins a tie."""
@@ -101,15 +105,15 @@ def fit(features: np.ndarray, first: np.ndarray, labels: np.ndarray, n_features:
     total_w = np.full((len(used), n_labels), 1e-8)
     total_m = np.full_like(pairs, 1e-8)
     for _ in range(rounds):
-        forward, backward, steps = model._chain(features, first)
+        forward, backward, steps = model.chain(model.scores(features), first)
         seen = forward * backward
-        gap = truth - seen / seen.sum(axis=1, keepdims=True)
+        gap = truth - (seen / seen.sum(axis=0)).T
         slope = np.stack([
             sum(np.bincount(columns[:, s], gap[:, k], len(used)) for s in range(features.shape[1]))
             for k in range(n_labels)
         ], axis=1) - ridge * model.weights[used]
-        joint = forward[:-1][inner][:, :, None] * steps[1:][inner] * backward[1:][inner][:, None, :]
-        move = pairs - (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0) - ridge * model.moves
+        joint = (forward[:, None, :-1] * steps[..., 1:] * backward[None, :, 1:])[..., inner]
+        move = pairs - (joint / joint.sum(axis=(0, 1))).sum(axis=-1) - ridge * model.moves
         total_w += slope**2
         total_m += move**2
         model.weights[used] += rate * slope / np.sqrt(total_w)

@@ -28,7 +28,7 @@ from tripflow.sources.tables import load
 # Labelled documents the model is fitted on, at most; all others are scored alone.
 SAMPLE = 4000
 # Toxic and clean documents of the sample whose words train the chain, at most each.
-CHAIN_DOCUMENTS = 400
+CHAIN_DOCUMENTS = 250
 # Share of the toxic documents a telling word must occur in; copies of one document share
 # rare words that say nothing about others.
 MIN_SHARE = 0.02
@@ -36,7 +36,7 @@ MIN_SHARE = 0.02
 STEMS = (4, 5, 7)
 _SLOTS = 1 << 17
 # Words handled together.
-_GROUP_WORDS = 500_000
+_GROUP_WORDS = 300_000
 
 
 @dataclass
@@ -46,26 +46,32 @@ class ToxicityModel:
     calibration: np.ndarray
 
 
-def word_features(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed word, its beginnings and its neighbours for all texts' words, and where texts start."""
-    sizes = np.array([len(t) for t in texts], np.int64)
-    n = int(sizes.sum())
+def word_features(words: list[bytes]) -> np.ndarray:
+    """Hashed features that each word brings to itself, one for it and each of its beginnings."""
 
     def hashed(units) -> np.ndarray:
-        return np.fromiter(map(zlib.crc32, units), np.int64, n) % (_SLOTS - 1) + 1
-
-    flat = [w for t in texts for w in t]
-    words = hashed(flat)
-    first = np.zeros(n + 1, bool)
-    first[np.cumsum(sizes) - sizes] = True
-    features = np.zeros((n, 3 + len(STEMS)), np.int64)
-    for slot, size in enumerate(STEMS, 3):
-        features[:, slot] = hashed([w[:size] for w in flat]) + slot * _SLOTS
-    features[:, 0] = words
-    features[1:, 1] = np.where(first[1:n], 0, words[:-1]) + _SLOTS
-    features[:-1, 2] = np.where(first[1:n], 0, words[1:]) + 2 * _SLOTS
-    features[:1, 1], features[-1:, 2] = _SLOTS, 2 * _SLOTS
-    return features, first[:n]
+        return np.fromiter(map(zlib.crc32, units), np.int64, len(words)) % (_SLOTS - 1) + 1
+
+    return np.stack(
+        [hashed(words), *(hashed([w[:size] for w in words]) + k * _SLOTS for k, size in enumerate(STEMS, 3))], axis=1
+    )
+
+
+def sequences(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The texts' distinct words, the number of each word in turn, and where texts start."""
+    number: dict[bytes, int] = {}
+    ids = np.array([number.setdefault(w, len(number)) for t in texts for w in t], np.int64)
+    first = np.zeros(len(ids) + 1, bool)
+    first[np.cumsum([0, *map(len, texts)])[:-1]] = True
+    return list(number), ids, first[:-1]
+
+
+def neighbours(ids: np.ndarray, first: np.ndarray, none: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number before and after each word in its text; ``none`` at its ends."""
+    before, after = np.full_like(ids, none), np.full_like(ids, none)
+    before[1:] = np.where(first[1:], none, ids[:-1])
+    after[:-1] = np.where(first[1:], none, ids[1:])
+    return before, after
 
 
 def units_of(word: bytes) -> list[tuple[int, bytes]]:
@@ -73,24 +79,26 @@ def units_of(word: bytes) -> list[tuple[int, bytes]]:
     return [(0, word), *((size, word[:size]) for size in STEMS if len(word) >= size)]
 
 
+def _all_units(text: list[bytes]) -> set[tuple[int, bytes]]:
+    return {u for w in set(text) for u in units_of(w)}
+
+
 def telling_units(texts: list[list[bytes]], toxic: np.ndarray) -> set[tuple[int, bytes]]:
     """Words and beginnings tied to toxic documents too closely for chance among so many."""
     share = toxic.mean() if len(toxic) else 0.0
     if not 0 < share < 1:
         return set()
-    everywhere, inside = Counter(), Counter()
-    for text, bad in zip(texts, toxic):
-        units = {u for w in set(text) for u in units_of(w)}
-        everywhere.update(units)
-        if bad:
-            inside.update(units)
-    common = MIN_SHARE * toxic.sum()
-    needed = math.log(sum(n > 1 for n in everywhere.values()) + 1) + 2
+    inside = Counter(u for text, bad in zip(texts, toxic) if bad for u in _all_units(text))
+    tried = sum(n > 1 for n in inside.values())
+    common = max(2, MIN_SHARE * toxic.sum())
+    inside = {unit: n for unit, n in inside.items() if n >= common}
+    everywhere = Counter(u for text in texts for u in _all_units(text) if u in inside)
+    needed = math.log(tried + 1) + 2
     found = set()
     for word, a in inside.items():
         n = everywhere[word]
         rate = a / n
-        if rate > share and a >= common:
+        if rate > share:
             rest = (n - a) * math.log((1 - rate) / (1 - share)) if a < n else 0.0
             if a * math.log(rate / share) + rest > needed:
                 found.add(word)
@@ -99,8 +107,13 @@ def telling_units(texts: list[list[bytes]], toxic: np.ndarray) -> set[tuple[int,
 
 def summaries(chain: crf.LinearChain, texts: list[list[bytes]]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Per text the inputs of its score, and the probability of each word being toxic."""
-    features, first = word_features(texts)
-    toxic = chain.marginals(features, first)[:, 1]
+    words, ids, first = sequences(texts)
+    own = word_features(words)
+    # Weights are summed once per distinct word; the last row stands for no word.
+    alone = np.append(chain.scores(own), np.zeros((1, 2)), axis=0)
+    before, after = (np.append(chain.weights[own[:, 0] + k * _SLOTS], chain.weights[[k * _SLOTS]], axis=0) for k in (1, 2))
+    behind, ahead = neighbours(ids, first, len(words))
+    toxic = chain.marginals(alone[ids] + before[behind] + after[ahead], first)[1]
     by_text = np.split(toxic, np.cumsum([len(t) for t in texts])[:-1])
     rows = [
         (1.0, math.log1p(p.sum()), p.max(), math.log1p(1000 * p.mean())) if len(p) else (1.0, 0.0, 0.0, 0.0)
@@ -126,12 +139,16 @@ def fit(texts: list[bytes | None], toxic: list[int]) -> ToxicityModel:
     labels = np.array(toxic, np.int64)
     telling = telling_units(words, labels)
     chosen = [i for k in (1, 0) for i in np.flatnonzero(labels == k)[:CHAIN_DOCUMENTS]]
-    features, first = word_features([words[i] for i in chosen])
+    distinct, ids, first = sequences([words[i] for i in chosen])
+    own = np.append(word_features(distinct), np.zeros((1, 1 + len(STEMS)), np.int64), axis=0)
+    behind, ahead = neighbours(ids, first, len(distinct))
+    features = np.column_stack([own[ids], own[behind, 0] + _SLOTS, own[ahead, 0] + 2 * _SLOTS])
     marked = np.array([labels[i] == 1 and not telling.isdisjoint(units_of(w)) for i in chosen for w in words[i]], np.int64)
     chain = crf.fit(features, first, marked, (3 + len(STEMS)) * _SLOTS)
     if not len(labels):
         return ToxicityModel(chain, np.array([-5.0, 0.0, 0.0, 0.0]))
-    return ToxicityModel(chain, _logistic(summaries(chain, words)[0], labels))
+    inputs = [summaries(chain, words[at : at + 200])[0] for at in range(0, len(words), 200)]
+    return ToxicityModel(chain, _logistic(np.concatenate(inputs), labels))
 
 
 def fit_tables(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
