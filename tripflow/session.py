@@ -16,6 +16,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows can hold long texts, so batches for Python are bounded by size, not by count.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
