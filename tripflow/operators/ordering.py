@@ -43,11 +43,6 @@ def top_k(df: DataFrame, by, k: int) -> DataFrame:
     return df.orderBy(*by).limit(k)
 
 
-def preview(df: DataFrame, n: int | None = None) -> DataFrame:
-    """The first ``n`` rows for a quick test run; with no ``n`` every row is kept."""
-    return df.limit(n) if n is not None else df
-
-
 def union_all(*frames: DataFrame) -> DataFrame:
     """Bag union by column name."""
     out = frames[0]

@@ -171,11 +171,8 @@ def _sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = delimited_rides(spark, data_dir, stream=True).filter(
         F.col("vendor_id").isNotNull() & F.col("tpep_pickup_datetime").isNotNull()
     )
-    # Messages arrive up to about 90 minutes late; a two-hour watermark keeps every such
-    # message while letting old windows leave the state store.
-    return sliding_count(
-        parsed, "vendor_id", "tpep_pickup_datetime", "10 minutes", "5 minutes", grace="2 hours"
-    )
+    # Every message counts, however late; with few vendors and windows the state stays small.
+    return sliding_count(parsed, "vendor_id", "tpep_pickup_datetime", "10 minutes", "5 minutes")
 
 
 def run_sliding_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,12 +225,12 @@ def run_branch_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     topics, ckpt = _paths(spark, "branch")
     parsed = rides(spark, data_dir, stream=True).filter(F.col("total_is_number"))
     routed = branch(parsed, F.col("total_amount") >= 40, "high_amount", "low_amount")
-    out = routed.select("key", "value", "partition", "offset", "target_topic")
-    run_until_done(
-        publish_stream(out, topics, "branched", f"{ckpt}/branch", partition_by=["target_topic"])
-    )
-    back = read_published(spark, topics, "branched")
-    return back.select("partition", "offset", F.col("target_topic").cast("string"), "key", "value")
+    back = []
+    for target in ("high_amount", "low_amount"):
+        own = routed.filter(F.col("target_topic") == target).select("key", "value", "partition", "offset")
+        run_until_done(publish_stream(own, topics, target, f"{ckpt}/{target}"))
+        back.append(read_published(spark, topics, target).withColumn("target_topic", F.lit(target)))
+    return back[0].unionByName(back[1]).select("partition", "offset", "target_topic", "key", "value")
 
 
 def match_dropoffs(ride_msgs: DataFrame, pickup_msgs: DataFrame, within_seconds: int = 1200,
@@ -265,7 +262,8 @@ def run_match_dropoffs_to_pickups(spark: SparkSession, data_dir: str) -> DataFra
     matches = match_dropoffs(
         read_topic(spark, store, "rides", stream=True),
         read_topic(spark, store, "rides_pickuplocation", stream=True),
-        grace="5 minutes",
+        # A message may still match 20 minutes after its time, and 5 more are granted.
+        grace="25 minutes",
     )
     out = encode_json(matches, ["VendorID", "PULocationID", "pickupTime", "lastDropoffTime"], key="PULocationID")
     run_until_done(publish_stream(out, topics, "vendor_info", f"{ckpt}/join"))
@@ -309,7 +307,7 @@ def _split_by_fit(df: DataFrame, fit_col: str, path: str) -> tuple[DataFrame, Da
     """Write rows once, partitioned by whether they fit; returns (fitting, quarantined)."""
     df.write.partitionBy(fit_col).parquet(path)
     spark = df.sparkSession
-    back = spark.read.parquet(path).withColumn(fit_col, F.col(fit_col).cast("boolean"))
+    back = spark.read.schema(df.schema).parquet(path).withColumn(fit_col, F.col(fit_col).cast("boolean"))
     return back.filter(F.col(fit_col)), back.filter(~F.col(fit_col))
 
 
@@ -385,7 +383,8 @@ def run_avro_ride_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         complete = cond if complete is None else complete & cond
     base = run_dir(spark, "avro")
     records = parsed.withColumn("_complete", complete)
-    writable, _set_aside = _split_by_fit(records, "_complete", f"{base}/parsed")
+    writable, set_aside = _split_by_fit(records, "_complete", f"{base}/parsed")
+    set_aside.agg(F.count(F.lit(1)).alias("rows_set_aside")).write.parquet(f"{base}/report")
     write_avro(
         writable.select(
             F.struct("vendor_id").alias("key"), F.struct(*AVRO_VALUE_FIELDS).alias("value")

@@ -9,6 +9,8 @@ month, or a retry after a failure, leaves exactly one copy of each file's rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,7 +64,7 @@ def backfill(spark: SparkSession, sources: list[str], dst: str, service: str,
     # few files; the pickup time splits one very large month over several tasks.
     out = out.repartitionByRange("service", "year", "month", schema.fields[1].name)
     _dynamic_overwrite(out, dst, ["service", "year", "month"])
-    return spark.read.parquet(dst)
+    return spark.read.schema(out.schema).parquet(dst)
 
 
 def ingest_new_files(spark: SparkSession, landed: DataFrame, lake: str,
@@ -89,7 +91,9 @@ def ingest_new_files(spark: SparkSession, landed: DataFrame, lake: str,
         spark.createDataFrame([(n,) for n in new], f"{label_col} string").write.mode(
             "append"
         ).parquet(ledger)
-    return spark.read.parquet(data), new
+    else:
+        landed.limit(0).write.mode("ignore").partitionBy(label_col).parquet(data)
+    return spark.read.schema(landed.schema).parquet(data), new
 
 
 def watch_landing(spark: SparkSession, landing: str, schema: T.StructType, lake: str,
@@ -117,27 +121,32 @@ def watch_landing(spark: SparkSession, landing: str, schema: T.StructType, lake:
 def reorganize_by_service(spark: SparkSession, sources: list[str], dst: str) -> DataFrame:
     """Regroup mixed monthly files into one folder per service under ``dst``.
 
-    Each source is read as it is (the sources are left in place) and its rows are written
-    under ``dst/service=<service>/source_file=<file>``. Returns, per file, its service
-    and the number of rows written, counted from the written folders' partition columns
-    (no data column is read, so services with different schemas can share ``dst``).
+    The sources are left in place. All rows of a service, from whichever sources, are written
+    together under ``dst/service=<service>/source_file=<file>``, so a monthly file spread
+    over several sources keeps every row and a rerun changes nothing. Returns, per file, its
+    service and the number of rows written, counted from the written folders' partition
+    columns.
     """
+    by_service: dict[str, list[DataFrame]] = {}
     for path in sources:
         df = spark.read.parquet(path) if path.endswith(".parquet") else (
             spark.read.option("header", True).csv(path)
         )
         if "source_file" not in df.columns:
             df = df.withColumn("source_file", F.col("_metadata.file_name"))
-        tagged = df.withColumn("service", file_service(F.col("source_file")))
-        tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "service", "source_file"
-        ).parquet(dst)
-    return (
-        spark.read.parquet(dst)
-        .groupBy("service", "source_file")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.col("service").cast("string"), F.col("source_file").cast("string"), "row_count")
-    )
+        service = file_service(F.col("source_file"))
+        for (name,) in df.select(service).where(service.isNotNull()).distinct().collect():
+            by_service.setdefault(name, []).append(df.where(service == name))
+    written = spark.createDataFrame([], "service string, source_file string, row_count bigint")
+    for name, frames in by_service.items():
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+        folder = f"{dst}/service={name}"
+        _dynamic_overwrite(rows, folder, ["source_file"])
+        counts = spark.read.parquet(folder).groupBy(F.col("source_file").cast("string")).agg(
+            F.count(F.lit(1)).alias("row_count")
+        )
+        written = written.unionByName(counts.select(F.lit(name).alias("service"), "source_file", "row_count"))
+    return written
 
 
 def append_table(df: DataFrame, name: str) -> None:

@@ -83,24 +83,26 @@ def publish_table(df: DataFrame, path: str, topic: str, key_col: str, value_cols
 
 
 def publish_stream(df: DataFrame, path: str, topic: str, checkpoint: str,
-                   output_mode: str = "append", trigger: dict | None = None,
-                   partition_by: list[str] | None = None) -> StreamingQuery:
+                   output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
     """Publish a streaming result to a topic folder, restart-safe.
 
     Every micro-batch goes to ``topic=<t>/batch_id=<n>`` with overwrite, so the message
-    log is exactly once per batch even if a batch is replayed.
+    log is exactly once per batch even if a batch is replayed. An empty batch -1 gives the
+    topic its columns before any message arrives.
     """
     target = f"{path}/topic={topic}"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
+    def messages(rows: DataFrame) -> DataFrame:
+        return rows.select(
             F.col("key").cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
-            *[c for c in batch.columns if c not in ("key", "value")],
-        ).write.mode("overwrite")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.parquet(f"{target}/batch_id={batch_id}")
+            *[c for c in rows.columns if c not in ("key", "value")],
+        )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        messages(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    write_batch(df.sparkSession.createDataFrame([], df.schema), -1)
 
     writer = (
         df.writeStream.outputMode(output_mode)
