@@ -47,14 +47,16 @@ class ToxicityModel:
 
 
 def word_features(words: list[bytes]) -> np.ndarray:
-    """Hashed features that each word brings to itself, one for it and each of its beginnings."""
+    """Hashed features that each word brings to itself: it, its beginnings, and 0 for any word.
+
+    What all words share tells the model that unknown words are most likely harmless.
+    """
 
     def hashed(units) -> np.ndarray:
         return np.fromiter(map(zlib.crc32, units), np.int64, len(words)) % (_SLOTS - 1) + 1
 
-    return np.stack(
-        [hashed(words), *(hashed([w[:size] for w in words]) + k * _SLOTS for k, size in enumerate(STEMS, 3))], axis=1
-    )
+    stems = (hashed([w[:size] for w in words]) + k * _SLOTS for k, size in enumerate(STEMS, 3))
+    return np.stack([hashed(words), *stems, np.zeros(len(words), np.int64)], axis=1)
 
 
 def sequences(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -115,9 +117,11 @@ def summaries(chain: crf.LinearChain, texts: list[list[bytes]]) -> tuple[np.ndar
     behind, ahead = neighbours(ids, first, len(words))
     toxic = chain.marginals(alone[ids] + before[behind] + after[ahead], first)[1]
     by_text = np.split(toxic, np.cumsum([len(t) for t in texts])[:-1])
+    # Only words likelier toxic than not count, so many doubtful ones never add up.
+    sure = [np.maximum(2 * p - 1, 0) for p in by_text]
     rows = [
         (1.0, math.log1p(p.sum()), p.max(), math.log1p(1000 * p.mean())) if len(p) else (1.0, 0.0, 0.0, 0.0)
-        for p in by_text
+        for p in sure
     ]
     return np.array(rows).reshape(-1, 4), by_text
 
@@ -140,7 +144,7 @@ def fit(texts: list[bytes | None], toxic: list[int]) -> ToxicityModel:
     telling = telling_units(words, labels)
     chosen = [i for k in (1, 0) for i in np.flatnonzero(labels == k)[:CHAIN_DOCUMENTS]]
     distinct, ids, first = sequences([words[i] for i in chosen])
-    own = np.append(word_features(distinct), np.zeros((1, 1 + len(STEMS)), np.int64), axis=0)
+    own = np.append(word_features(distinct), np.zeros((1, 2 + len(STEMS)), np.int64), axis=0)
     behind, ahead = neighbours(ids, first, len(distinct))
     features = np.column_stack([own[ids], own[behind, 0] + _SLOTS, own[ahead, 0] + 2 * _SLOTS])
     marked = np.array([labels[i] == 1 and not telling.isdisjoint(units_of(w)) for i in chosen for w in words[i]], np.int64)
