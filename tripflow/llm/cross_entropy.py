@@ -24,6 +24,7 @@ from tripflow.sources.tables import load
 VOCABULARY = (1 << 16) - 1
 # Word pairs are counted in this many slots, chosen by a hash.
 SLOT_BITS = 22
+_BLOCK_BITS = 16
 # Weight of single-word frequencies in a pair's probability, in words.
 PRIOR = 100.0
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -126,11 +127,24 @@ def fit(docs: DataFrame, vocabulary_size: int = VOCABULARY) -> PairModels:
             )
 
     counted = docs.select("text", "target").mapInArrow(count, "slot int, target bigint, other bigint")
-    table = counted.groupBy("slot").agg(
-        F.sum("target").cast("float").alias("target"), F.sum("other").cast("float").alias("other")
-    ).toPandas()  # at most one row for each slot and word
-    counts = np.zeros((2, (1 << SLOT_BITS) + n_words), np.float32)
-    counts[:, table["slot"]] = table[["target", "other"]].to_numpy().T
+    sums = counted.groupBy("slot").agg(F.sum("target").alias("target"), F.sum("other").alias("other"))
+
+    def dense(table: pa.Table) -> pa.Table:
+        slots = table.column("slot").to_numpy()
+        block = np.zeros((2, 1 << _BLOCK_BITS), np.float32)
+        for k, name in enumerate(("target", "other")):
+            block[k, slots % (1 << _BLOCK_BITS)] = table.column(name).to_numpy()
+        return pa.table({"block": pa.array([slots[0] >> _BLOCK_BITS], pa.int32()), "counts": [block.tobytes()]})
+
+    blocks = -(-((1 << SLOT_BITS) + n_words) >> _BLOCK_BITS)
+    counts = np.zeros((2, blocks << _BLOCK_BITS), np.float32)
+    by_block = sums.groupBy(F.shiftright("slot", _BLOCK_BITS).alias("block")).applyInArrow(
+        dense, "block int, counts binary"
+    )
+    for row in by_block.collect():  # 8 bytes for each slot and word, whatever the input
+        at = row.block << _BLOCK_BITS
+        counts[:, at : at + (1 << _BLOCK_BITS)] = np.frombuffer(row.counts, np.float32).reshape(2, -1)
+    counts = counts[:, : (1 << SLOT_BITS) + n_words]
     return PairModels(vocabulary, counts[:, 1 << SLOT_BITS :], counts[:, : 1 << SLOT_BITS])
 
 
