@@ -28,8 +28,8 @@ _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # A piece never crosses from a visible character to a blank, so words are split on their own.
 # A marker that stands in the text is a word of its own.
 _WORD = re.compile(rb"\xe2\x96\x81| *(?:(?!\xe2\x96\x81)[^ ])+| +")
-# Distinct words whose pieces one worker remembers, about 60 MB.
-REMEMBERED = 300_000
+# Distinct words whose pieces one worker remembers, about 30 MB.
+REMEMBERED = 150_000
 # A byte costs more than any piece, so bytes are used only where no piece fits.
 BYTE_COST = 100.0
 

@@ -30,8 +30,8 @@ from tripflow.sources.tables import load
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
 END_ID = 0
-# Distinct words whose ids one worker remembers, about 60 MB.
-REMEMBERED = 300_000
+# Distinct words whose ids one worker remembers, about 30 MB.
+REMEMBERED = 150_000
 # Documents encoded together.
 _GROUP = 1000
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
