@@ -77,6 +77,34 @@ def test_ride_joins_a_pickup_at_its_dropoff_location(spark):
     assert [(r.VendorID, r.PULocationID, r.pickupTime) for r in out] == [("1", 75, dt.datetime(2021, 3, 1, 10, 10, 59))]
 
 
+def test_full_timed_join_gives_each_unmatched_row_once_in_streams_and_batches(spark):
+    from tripflow.streaming.transforms import interval_join
+
+    folder = tempfile.mkdtemp(prefix="timed-", dir="/tmp")
+    # Minutes of made-up messages per batch; the last batch only moves time on.
+    batches = [([0, 45], [10, 100]), ([60], [20]), ([130], [125]), ([400], [500]), ([401], [501])]
+    for side in (0, 1):
+        for i, minutes in enumerate(batches):
+            rows = [(m, "75", T0 + dt.timedelta(minutes=m)) for m in minutes[side]]
+            schema = f"id{side} int, key{side} string, t{side} timestamp"
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{side}/b{i}")
+    expected = {(0, 10), (0, 20), (130, 125), (45, None), (60, None), (None, 100)}
+
+    def joined(read, grace):
+        a, b = (read.schema(f"id{s} int, key{s} string, t{s} timestamp").option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", 1).parquet(f"{folder}/{s}") for s in (0, 1))
+        return interval_join(a, b, "key0", "key1", "t0", "t1", 1200, "full", grace, grace).select("id0", "id1")
+
+    def early(rows):
+        out = [tuple(r) for r in rows if (r.id0 or 0) < 400 and (r.id1 or 0) < 400]
+        assert len(out) == len(set(out))
+        return set(out)
+
+    assert early(joined(spark.read, None).collect()) == expected
+    run_until_done(stream_to_table(joined(spark.readStream, "150 minutes"), f"{folder}/out", f"{folder}/ckpt"))
+    assert early(spark.read.parquet(f"{folder}/out").collect()) == expected
+
+
 def test_branch_threshold(spark):
     df = spark.createDataFrame([(39.99,), (40.00,)], "total_amount double")
     out = [r.target_topic for r in branch(df, F.col("total_amount") >= 40, "high", "low").collect()]

@@ -276,21 +276,94 @@ def run_match_dropoffs_to_pickups(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def _messages_of(spark: SparkSession, data_dir: str, topic: str, name: str, stream: bool) -> DataFrame:
+    """Position, key and time of a topic's messages with a value, named after ``name``."""
+    messages = read_topic(spark, message_store(data_dir), topic, stream=stream)
+    return messages.filter(F.col("value").isNotNull()).select(
+        F.col("partition").alias(f"{name}_partition"), F.col("offset").alias(f"{name}_offset"),
+        text("key").alias(f"{name}_key"), F.col("timestamp").alias(f"{name}_time"),
+    )
+
+
+def rides_with_pickups(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+    """Rides and the pickups at their dropoff location within 20 minutes, joined as streams.
+
+    The stream emits a message without a match once its window has closed. Messages whose
+    window is still open when the stream has read everything are added by a batch pass.
+    """
+    def sides(stream: bool) -> tuple[DataFrame, DataFrame]:
+        return (_messages_of(spark, data_dir, "rides", "ride", stream),
+                _messages_of(spark, data_dir, "rides_pickuplocation", "pickup", stream))
+
+    def join(left: DataFrame, right: DataFrame, a: str, b: str, how: str, grace: str | None = None) -> DataFrame:
+        return interval_join(left, right, f"{a}_key", f"{b}_key", f"{a}_time", f"{b}_time", 1200, how=how,
+                             left_grace=grace, right_grace=grace)
+
+    base = run_dir(spark, "timed_join")
+    # A message may still match 20 minutes after its time, and 5 more are granted.
+    stream = join(*sides(stream=True), "ride", "pickup", how, grace="25 minutes")
+    run_until_done(stream_to_table(stream, f"{base}/table", f"{base}/checkpoint"))
+    done = spark.read.schema(stream.schema).parquet(f"{base}/table")
+    rides_, pickups = sides(stream=False)
+    out = done.unionByName(
+        join(rides_.join(done, ["ride_partition", "ride_offset"], "left_anti"), pickups, "ride", "pickup", "left")
+    )
+    if how == "full":
+        open_pickups = pickups.join(done, ["pickup_partition", "pickup_offset"], "left_anti")
+        rest = join(open_pickups, rides_, "pickup", "ride", "left")
+        out = out.unionByName(rest.filter(F.col("ride_time").isNull()))
+    return out
+
+
 def run_rides_pickups_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride with each pickup at its dropoff location within 20 minutes, or none."""
     configure(spark)
-    store = message_store(data_dir)
-    r = read_topic(spark, store, "rides").filter(F.col("value").isNotNull()).select(
-        F.col("partition").alias("ride_partition"), F.col("offset").alias("ride_offset"),
-        text("key").alias("key"), F.col("timestamp").alias("r_time"),
+    return rides_with_pickups(spark, data_dir, "left").select(
+        "ride_partition", "ride_offset", "pickup_partition", "pickup_offset", F.col("ride_key").alias("key")
     )
-    p = read_topic(spark, store, "rides_pickuplocation").filter(F.col("value").isNotNull()).select(
-        F.col("partition").alias("pickup_partition"), F.col("offset").alias("pickup_offset"),
-        text("key").alias("p_key"), F.col("timestamp").alias("p_time"),
+
+
+def run_taxi_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and hour: dropoffs and pickups that met, and those of each that did not."""
+    configure(spark)
+    pairs = rides_with_pickups(spark, data_dir, "full")
+    ride, pickup = F.col("ride_time").isNotNull(), F.col("pickup_time").isNotNull()
+    return pairs.groupBy(
+        F.coalesce("ride_key", "pickup_key").alias("location"),
+        F.date_trunc("hour", F.coalesce("ride_time", "pickup_time")).alias("hour_start"),
+    ).agg(
+        F.count_if(ride & pickup).alias("matched_pairs"),
+        F.count_if(ride & ~pickup).alias("idle_dropoffs"),
+        F.count_if(~ride & pickup).alias("unmet_pickups"),
+    )
+
+
+def clock_time(clock: str, event_time: str, message_time: str = "timestamp"):
+    """The time that a windowed count goes by: of the event, its message, or its processing."""
+    clocks = {"event": F.col(event_time), "message": F.col(message_time), "processing": F.current_timestamp()}
+    return clocks[clock]
+
+
+def run_hourly_rides_by_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per hour by dropoff time and by message time, which differ by late reports."""
+    configure(spark)
+    topics, ckpt = _paths(spark, "hours_by_clock")
+
+    def hours(clock: str) -> DataFrame:
+        timed = rides(spark, data_dir, stream=True).select(
+            F.lit(clock).alias("clock"), clock_time(clock, "tpep_dropoff_datetime").alias("time")
+        )
+        # Every message counts, however late; there is one count per hour to keep.
+        counts = tumbling_count(timed.filter(F.col("time").isNotNull()), "clock", "time", "1 hour")
+        return _windowed(counts, "clock", topics, f"{clock}_hours", f"{ckpt}/{clock}")
+
+    def total(clock: str):
+        return F.coalesce(F.sum(F.when(F.col("_group") == clock, F.col("count"))), F.lit(0)).cast("bigint")
+
+    both = hours("event").unionByName(hours("message"))
+    return both.groupBy(F.col("window_start").alias("hour_start")).agg(
+        total("event").alias("event_rides"), total("message").alias("message_rides")
     )
-    joined = interval_join(r, p, "key", "p_key", "r_time", "p_time", 1200, how="left",
-                           left_id=["ride_partition", "ride_offset"])
-    return joined.select("ride_partition", "ride_offset", "pickup_partition", "pickup_offset", "key")
 
 
 def run_publish_rides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,6 +151,36 @@ WHERE m.value IS NOT NULL
 )
 
 
+TAXI_SUPPLY_GAPS_SQL = (
+    "WITH "
+    + _MESSAGES.format(topic="rides")
+    + ", "
+    + _MESSAGES.format(topic="rides_pickuplocation").replace("m AS (", "pm AS (", 1)
+    + """,
+pairs AS (
+  SELECT coalesce(a.k, b.k) AS location, date_trunc('hour', coalesce(a.ts, b.ts)) AS hour_start,
+         a.ts IS NOT NULL AS ride, b.ts IS NOT NULL AS pickup
+  FROM (SELECT * FROM m WHERE value IS NOT NULL) a
+  FULL JOIN (SELECT * FROM pm WHERE value IS NOT NULL) b
+    ON a.k = b.k AND b.ts >= a.ts - INTERVAL 20 MINUTE AND b.ts <= a.ts + INTERVAL 20 MINUTE
+)
+SELECT location, hour_start, count(*) FILTER (ride AND pickup) AS matched_pairs,
+       count(*) FILTER (ride AND NOT pickup) AS idle_dropoffs,
+       count(*) FILTER (NOT ride AND pickup) AS unmet_pickups
+FROM pairs GROUP BY 1, 2
+"""
+)
+
+HOURLY_RIDES_BY_CLOCK_SQL = _RIDES + """
+, t AS (
+  SELECT date_trunc('hour', dropoff_t) AS h, 1 AS event, 0 AS message FROM r WHERE dropoff_t IS NOT NULL
+  UNION ALL SELECT date_trunc('hour', ts), 0, 1 FROM r
+)
+SELECT h AS hour_start, CAST(sum(event) AS BIGINT) AS event_rides, CAST(sum(message) AS BIGINT) AS message_rides
+FROM t GROUP BY 1
+"""
+
+
 def _one_time(name: str) -> str:
     return (
         f"json_type(j, '$.{name}') = 'ARRAY' AND json_array_length(j, '$.{name}') = 1 "

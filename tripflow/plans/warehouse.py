@@ -53,18 +53,23 @@ STAGED_COLUMNS = [
 ]
 
 
-def _stage(raw: DataFrame, prefix: str, trip_type, ehail_fee) -> DataFrame:
-    pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
-    survivors = dedupe(
+def _survivors(raw: DataFrame, pickup: str) -> DataFrame:
+    """The raw rows that staging keeps: one per vendor and pickup time."""
+    return dedupe(
         raw.filter(F.col("VendorID").isNotNull()),
         keys=["VendorID", pickup],
         order_by=["PULocationID", "DOLocationID", "fare_amount"]
         + [c for c in raw.columns if c not in ("VendorID", pickup, "PULocationID", "DOLocationID", "fare_amount")],
     )
+
+
+def _stage(raw: DataFrame, prefix: str, trip_type, ehail_fee) -> DataFrame:
+    pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
+
     def money(c):
         return F.col(c).cast(MONEY)
 
-    return survivors.select(
+    return _survivors(raw, pickup).select(
         trip_key("VendorID", pickup).alias("tripid"),
         F.col("VendorID").cast("int").alias("vendorid"),
         F.col("RatecodeID").cast("int").alias("ratecodeid"),
@@ -135,6 +140,34 @@ def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFra
     )
 
 
+def reconcile_load(raw: DataFrame, zones: DataFrame, pickup: str) -> DataFrame:
+    """What became of each monthly file's rows on their way into the trip fact.
+
+    Every raw row counts once: without a vendor, a repeat of a staged row, staged but with
+    an end outside the known boroughs, or in the fact.
+    """
+    amount = F.col("total_amount").cast(MONEY)
+    known = zones.filter(F.col("borough") != "Unknown")
+    staged = with_zones(_survivors(raw, pickup), known, "PULocationID", "DOLocationID", "left")
+    in_fact = F.col("pickup_borough").isNotNull() & F.col("dropoff_borough").isNotNull()
+    kept = staged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("staged_rows"), F.count_if(in_fact).alias("loaded_rows"),
+        F.sum(F.when(in_fact, amount)).alias("loaded_amount"),
+    )
+    files = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("VendorID").isNull()).alias("no_vendor_rows"),
+        F.sum(amount).alias("raw_amount"),
+    )
+    staged_rows, fact_rows = (F.coalesce(c, F.lit(0)) for c in ("staged_rows", "loaded_rows"))
+    return files.join(kept, "source_file", "left").select(
+        "source_file", "raw_rows", "no_vendor_rows",
+        (F.col("raw_rows") - F.col("no_vendor_rows") - staged_rows).alias("repeat_rows"),
+        (staged_rows - fact_rows).alias("unknown_zone_rows"), fact_rows.alias("fact_rows"),
+        *(F.coalesce(a, F.lit(0)).cast("decimal(28,4)").alias(name)
+          for a, name in (("raw_amount", "raw_total_amount"), ("loaded_amount", "fact_total_amount"))),
+    )
+
+
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """Per pickup zone name, month and service: nine charge sums, trip count, two means."""
     sums = [
@@ -256,6 +289,16 @@ def run_stage_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_yellow(load(spark, data_dir, "yellow_trips"))
 
 
+def run_reconcile_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service and monthly file, the raw trips loaded into the fact or dropped, and why."""
+    zones = dim_zones(load(spark, data_dir, "taxi_zones"))
+    green = reconcile_load(load(spark, data_dir, "green_trips"), zones, "lpep_pickup_datetime")
+    yellow = reconcile_load(load(spark, data_dir, "yellow_trips"), zones, "tpep_pickup_datetime")
+    return green.select(F.lit("Green").alias("service_type"), "*").unionByName(
+        yellow.select(F.lit("Yellow").alias("service_type"), "*")
+    )
+
+
 def run_dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension built from the zone lookup."""
     return dim_zones(load(spark, data_dir, "taxi_zones"))

@@ -31,8 +31,7 @@ SELECT md5(CAST(VendorID AS VARCHAR) || '-' || strftime(pickup, '%Y-%m-%d %H:%M:
 FROM ranked WHERE rn = 1
 """
 
-STAGED_GREEN_TRIPS_SQL = (
-    """
+_RANKED_GREEN = """
 WITH src AS (
   SELECT * REPLACE (timezone('UTC', lpep_pickup_datetime) AS lpep_pickup_datetime,
                     timezone('UTC', lpep_dropoff_datetime) AS lpep_dropoff_datetime)
@@ -51,11 +50,10 @@ WITH src AS (
                     congestion_surcharge NULLS FIRST, source_file NULLS FIRST) AS rn
   FROM src
 )"""
-    + _STAGED_SELECT.format(trip_type="trip_type", ehail_fee="ehail_fee")
-)
 
-STAGED_YELLOW_TRIPS_SQL = (
-    """
+STAGED_GREEN_TRIPS_SQL = _RANKED_GREEN + _STAGED_SELECT.format(trip_type="trip_type", ehail_fee="ehail_fee")
+
+_RANKED_YELLOW = """
 WITH src AS (
   SELECT * REPLACE (timezone('UTC', tpep_pickup_datetime) AS tpep_pickup_datetime,
                     timezone('UTC', tpep_dropoff_datetime) AS tpep_dropoff_datetime)
@@ -73,7 +71,35 @@ WITH src AS (
                     congestion_surcharge NULLS FIRST, source_file NULLS FIRST) AS rn
   FROM src
 )"""
-    + _STAGED_SELECT.format(trip_type="1", ehail_fee="0")
+
+STAGED_YELLOW_TRIPS_SQL = _RANKED_YELLOW + _STAGED_SELECT.format(trip_type="1", ehail_fee="0")
+
+_KNOWN_ZONES = "(SELECT LocationID FROM taxi_zones WHERE Borough <> 'Unknown')"
+
+_RECONCILED = """
+SELECT '{service}' AS service_type, a.source_file, a.raw_rows, a.no_vendor_rows,
+       a.raw_rows - a.no_vendor_rows - coalesce(k.staged, 0) AS repeat_rows,
+       coalesce(k.staged - k.fact, 0) AS unknown_zone_rows, coalesce(k.fact, 0) AS fact_rows,
+       CAST(coalesce(a.amount, 0) AS DECIMAL(28,4)) AS raw_total_amount,
+       CAST(coalesce(k.amount, 0) AS DECIMAL(28,4)) AS fact_total_amount
+FROM (
+  SELECT source_file, count(*) AS raw_rows, count(*) FILTER (VendorID IS NULL) AS no_vendor_rows,
+         sum(CAST(total_amount AS DECIMAL(18,4))) AS amount
+  FROM {table} GROUP BY 1
+) a LEFT JOIN (
+  SELECT source_file, count(*) AS staged, count(*) FILTER (known) AS fact,
+         sum(CAST(total_amount AS DECIMAL(18,4))) FILTER (known) AS amount
+  FROM (SELECT *, PULocationID IN {zones} AND DOLocationID IN {zones} AS known
+        FROM ({ranked} SELECT * FROM ranked WHERE rn = 1))
+  GROUP BY 1
+) k ON a.source_file = k.source_file
+"""
+
+RECONCILE_WAREHOUSE_LOAD_SQL = " UNION ALL ".join(
+    _RECONCILED.format(service=service, table=table, zones=_KNOWN_ZONES, ranked=ranked)
+    for service, table, ranked in (
+        ("Green", "green_trips", _RANKED_GREEN), ("Yellow", "yellow_trips", _RANKED_YELLOW)
+    )
 )
 
 DIM_ZONES_SQL = """

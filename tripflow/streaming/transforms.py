@@ -116,55 +116,39 @@ def _time_buckets(ts: Column, width_seconds: int) -> Column:
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_time: str, right_time: str, within_seconds: int, how: str = "inner",
-                  left_grace: str | None = None, right_grace: str | None = None,
-                  left_id: list[str] | None = None) -> DataFrame:
+                  left_grace: str | None = None, right_grace: str | None = None) -> DataFrame:
     """Join rows with equal keys whose times differ by at most ``within_seconds``.
 
-    Time is cut into buckets as wide as the bound; each left row is matched against its
-    own and the two neighbouring buckets of the right side, so a busy key is compared
-    only with nearby rows, never with all of its rows. Works on batch and streaming
-    frames (with ``*_grace`` watermarks bounding join state). ``how`` is ``inner`` or
-    ``left``; an unmatched left row appears once, with NULL right columns (on batch
-    frames ``left_id`` names columns identifying a left row).
+    Time is cut into buckets as wide as the bound; each right row stands in its own and the
+    two neighbouring buckets, so a busy key is compared only with nearby rows, never with
+    all of its rows. Works on batch and streaming frames (with ``*_grace`` watermarks
+    bounding join state). ``how`` is ``inner``, ``left`` or ``full``; an unmatched row
+    appears once, with NULL in the other side's columns, in a stream after its window has
+    closed. Column names of the two sides must differ.
     """
+    if how not in ("inner", "left", "full"):
+        raise ValueError("how must be 'inner', 'left' or 'full'")
     if left_grace is not None:
         left = left.withWatermark(left_time, left_grace)
     if right_grace is not None:
         right = right.withWatermark(right_time, right_grace)
-    width = within_seconds
-    lb = left.withColumn(
-        "_bucket", F.explode(F.array(*[_time_buckets(F.col(left_time), width) + d for d in (-1, 0, 1)]))
-    )
-    rb = right.withColumn("_rbucket", _time_buckets(F.col(right_time), width))
+    lb = left.withColumn("_bucket", _time_buckets(F.col(left_time), within_seconds))
+    near = [_time_buckets(F.col(right_time), within_seconds) + d for d in (-1, 0, 1)]
+    rb = right.withColumn("_near_bucket", F.explode(F.array(*near)))
+    bound = F.expr(f"INTERVAL {within_seconds} SECONDS")
     cond = (
         (lb[left_key] == rb[right_key])
-        & (lb["_bucket"] == rb["_rbucket"])
-        & (rb[right_time] >= lb[left_time] - F.expr(f"INTERVAL {within_seconds} SECONDS"))
-        & (rb[right_time] <= lb[left_time] + F.expr(f"INTERVAL {within_seconds} SECONDS"))
+        & (lb["_bucket"] == rb["_near_bucket"])
+        & (rb[right_time] >= lb[left_time] - bound)
+        & (rb[right_time] <= lb[left_time] + bound)
     )
-    joined = lb.join(rb, cond, "inner").drop("_bucket", "_rbucket")
-    if how == "inner":
+    joined = lb.join(rb, cond, "inner" if how == "inner" else "left").drop("_bucket", "_near_bucket")
+    if how != "full":
         return joined
-    if how != "left":
-        raise ValueError("how must be 'inner' or 'left'")
-    if left.isStreaming:
-        # A stream-stream outer join on the exploded buckets would emit one NULL row per
-        # unmatched bucket copy; streams use Spark's own outer join on the key and range.
-        cond2 = (
-            (left[left_key] == right[right_key])
-            & (right[right_time] >= left[left_time] - F.expr(f"INTERVAL {within_seconds} SECONDS"))
-            & (right[right_time] <= left[left_time] + F.expr(f"INTERVAL {within_seconds} SECONDS"))
-        )
-        return left.join(right, cond2, "left")
-    if not left_id:
-        raise ValueError("a batch left join needs left_id columns identifying a left row")
-    unmatched = left.join(joined.select(*left_id), left_id, "left_anti")
-    return joined.unionByName(
-        unmatched.select(
-            *left.columns,
-            *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns],
-        )
-    )
+    # Right rows stand in three buckets each, so those without a match come from the join
+    # with the sides swapped, where they stand in one.
+    swapped = interval_join(right, left, right_key, left_key, right_time, left_time, within_seconds, "left")
+    return joined.unionByName(swapped.filter(F.col(left_time).isNull()))
 
 
 def enrich_stream(stream: DataFrame, table: DataFrame, stream_key: str, table_key: str,
