@@ -30,6 +30,8 @@ _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 _WORD = re.compile(rb"\xe2\x96\x81| *(?:(?!\xe2\x96\x81)[^ ])+| +")
 # Distinct words whose pieces one worker remembers, about 30 MB.
 REMEMBERED = 150_000
+# Texts whose words are held together.
+_GROUP = 250
 # A byte costs more than any piece, so bytes are used only where no piece fits.
 BYTE_COST = 100.0
 
@@ -186,8 +188,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, _GROUP):
+                part = batch.slice(at, _GROUP)
                 texts = part.column("text").cast(pa.binary()).to_pylist()
                 ids = encoder.encode([t or b"" for t in texts])
                 restored = [encoder.decode(i) == (t or b"") for t, i in zip(texts, ids)]

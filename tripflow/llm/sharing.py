@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -20,5 +23,18 @@ class Shared:
     @property
     def value(self) -> Any:
         if not hasattr(self._bytes, "loaded"):
+            return_freed_memory()
             self._bytes.loaded = cloudpickle.loads(self._bytes.value)
         return self._bytes.loaded
+
+
+def return_freed_memory() -> None:
+    """Hand memory that earlier stages freed in this worker back to the system.
+
+    Workers live on from stage to stage, and the allocators keep freed memory for reuse.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
