@@ -234,6 +234,28 @@ def test_cross_entropy_prefers_target_like_texts(spark):
     assert min(rows[i] for i in range(1, 200, 2)) > max(rows[i] for i in range(0, 200, 2))
 
 
+def test_cross_entropy_counts_every_word_and_pair(spark):
+    rng = random.Random(7)
+    rare = [f"n{i}" for i in range(70_000)]
+    texts = [prose(rng, ["a", "b", *rare[:40]], 60) for _ in range(20)] + [" ".join(rare), " ".join(rare[::-1])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    target = frame.where("doc_id % 2 = 1").select("doc_id")
+    models = cross_entropy.fit(frame.select("text", (F.col("doc_id") % 2 == 1).alias("target")))
+    got = {r.doc_id: r for r in cross_entropy.score(frame, models, target).collect()}
+    split = [["", *t.split()] for t in texts]
+    for i, words in enumerate(split):
+        for side, loss in ((1, got[i].target_loss), (0, got[i].other_loss)):
+            rest = [w for k, w in enumerate(split) if k % 2 == side and k != i]
+            single = Counter(itertools.chain.from_iterable(rest))
+            pairs = Counter(p for w in rest for p in itertools.pairwise(w))
+            size = sum(single.values()) - single[""] + len({w for s in split for w in s})
+            want = [
+                -np.log((pairs[a, b] + 100 * (single[b] + 1) / size) / (single[a] + 100))
+                for a, b in itertools.pairwise(words)
+            ]
+            assert loss == pytest.approx(np.mean(want), rel=1e-9)
+
+
 def test_operators_accept_tables_without_rows(spark):
     docs = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id int, text string")

@@ -133,15 +133,15 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType
     return spark.read.parquet(dst)
 
 
-def cut_lineage(df: DataFrame, job: str) -> DataFrame:
+def cut_lineage(df: DataFrame, job: str, **options) -> DataFrame:
     """Write ``df`` once as Parquet to a fresh folder of the shared root and read it back.
 
     Later reads start from the stored rows, so a lost executor recomputes nothing before
     this point, and the rows are computed once (a reliable ``checkpoint()`` computes them
-    a second time to write them unless they were cached).
+    a second time to write them unless they were cached). ``options`` are the writer's.
     """
     from tripflow.session import run_dir
 
     path = f"{run_dir(df.sparkSession, job)}/data"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
