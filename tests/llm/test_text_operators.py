@@ -208,6 +208,21 @@ def test_main_text_leaves_clutter_out(spark):
     assert got[3].n_chars == len(got[3].text) and got[30].text == got[31].text == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content-sidebar-wrap">{}</div>', '<div class="has-sidebar">{}</div>', "<form>{}</form>",
+    '<main><div class="has-sidebar">{}</div></main>',
+])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+def test_wrappers_around_a_page_are_no_clutter(wrapper, article):
+    text = "<p>" + "The harbour was quiet that morning. " * 5 + "</p>"
+    rest = '<div class="site-nav">Home</div><div class="related"><article>Next</article></div><aside>More</aside>'
+    if "article" not in article:
+        rest = rest.replace("article", "p")
+    page = f"<body>{wrapper.format(article.format(text + '<div class=comment-list>Nice</div>') + rest)}</body>"
+    marks = {b.text.split()[0]: b.clutter for b in page_text.blocks_of(page)}
+    assert marks == {"The": False, "Nice": True, "Home": True, "Next": True, "More": True}
+
+
 def test_pieces_give_the_text_back_and_score_best(spark, texts):
     model = pieces.load_model(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     rows = pieces.encode_pieces(table(spark, texts), model).collect()

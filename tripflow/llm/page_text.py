@@ -62,6 +62,18 @@ _WORDS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
+class Element:
+    """An open element, how it is marked as clutter, and how much text it holds.
+
+    A ``loose`` mark comes from a part of a name or a form; either can be around a whole page.
+    """
+
+    __slots__ = ("name", "clutter", "loose", "around", "size")
+
+    def __init__(self, name: str, clutter: bool, loose: bool, around: list[Element]):
+        self.name, self.clutter, self.loose, self.around, self.size = name, clutter, loose, around, 0
+
+
 class Block:
     """Text of one block, the elements around it, and how much of it is linked."""
 
@@ -72,9 +84,15 @@ class Block:
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The non-empty text blocks of a page in order; broken markup is read as browsers do."""
+    """The non-empty text blocks of a page in order; broken markup is read as browsers do.
+
+    An element around a large article is no clutter, whatever its name says. If no text of an
+    article is left, neither is a loosely marked element that holds most of the page.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, bool]] = []
+    parents: list[list[Element]] = []
+    articles: list[Element] = []
+    stack: list[Element] = []
     held: list[str] = []
     linked = 0
 
@@ -82,17 +100,20 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(held))).strip()
         if text:
-            blocks.append(Block(text, [t for t, _ in stack], any(c for _, c in stack), linked))
+            blocks.append(Block(text, [e.name for e in stack], False, linked))
+            parents.append(stack.copy())
+            for element in stack:
+                element.size += len(text)
         held.clear()
         linked = 0
 
     def close(names: set[str], within: set[str]) -> None:
         """Leave the innermost open element of ``names``, unless one of ``within`` is inside."""
         for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in names:
+            if stack[i].name in names:
                 del stack[i:]
                 return
-            if stack[i][0] in within:
+            if stack[i].name in within:
                 return
 
     at = 0
@@ -101,7 +122,7 @@ def blocks_of(html: str) -> list[Block]:
         piece = html[at : match.start() if match else len(html)]
         if piece:
             held.append(piece)
-            if any(t == "a" for t, _ in stack):
+            if any(e.name == "a" for e in stack):
                 linked += len(piece)
         if not match:
             break
@@ -127,12 +148,28 @@ def blocks_of(html: str) -> list[Block]:
             close({"p"}, ENDS_PARAGRAPH - {"p"})
         close(CLOSES.get(name, set()), {"ul", "ol", "dl", "table"})
         if name not in VOID and not attributes.endswith("/"):
-            names = {w for m in _NAMES.findall(attributes) for w in _WORDS.findall("".join(m).lower())}
-            inside = any(t in ARTICLE for t, _ in stack)
-            clutter = name in CLUTTER_TAGS and not (name == "header" and inside)
+            names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
             root = name in ("html", "body") or name in ARTICLE
-            stack.append((name, clutter or not root and not names.isdisjoint(CLUTTER_WORDS)))
+            whole = not root and not CLUTTER_WORDS.isdisjoint(names.split())
+            part = not root and not CLUTTER_WORDS.isdisjoint(_WORDS.findall(names))
+            inside = any(e.name in ARTICLE for e in stack)
+            tag = name in CLUTTER_TAGS and not (name == "header" and inside)
+            loose = not whole and (name == "form" or not tag)
+            stack.append(Element(name, tag or part, loose, stack.copy() if name in ARTICLE else []))
+            if name in ARTICLE:
+                articles.append(stack[-1])
     flush()
+    largest = max((e.size for e in articles), default=0)
+    for article in articles:
+        if 2 * article.size > largest:
+            for element in article.around:
+                element.clutter = False
+    for block, around in zip(blocks, parents):
+        block.clutter = any(e.clutter for e in around)
+    if all(b.clutter or ARTICLE.isdisjoint(b.tags) for b in blocks):
+        most = sum(len(b.text) for b in blocks) / 2
+        for block, around in zip(blocks, parents):
+            block.clutter = any(e.clutter and not (e.loose and e.size > most) for e in around)
     return blocks
 
 
