@@ -208,6 +208,14 @@ def test_main_text_leaves_clutter_out(spark):
     assert got[3].n_chars == len(got[3].text) and got[30].text == got[31].text == ""
 
 
+def test_main_text_learns_from_rare_marked_pages(spark):
+    marked = "<nav>Home</nav><article><p>Some text, long enough.<p>And more of it.</article><footer>End</footer>"
+    rows = [(i, "u", "<p>Nothing marked.") for i in range(60)] + [(60, "u", marked)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract(pages, sample=1).collect()}
+    assert got[60] == "Some text, long enough.\nAnd more of it."
+
+
 @pytest.mark.parametrize("wrapper", [
     '<div class="content-sidebar-wrap">{}</div>', '<div class="has-sidebar">{}</div>', "<form>{}</form>",
     '<main><div class="has-sidebar">{}</div></main>',

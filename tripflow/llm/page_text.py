@@ -238,11 +238,11 @@ def main_text(model: crf.LinearChain, pages: list[str]) -> list[str]:
 def extract(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """(page_id, url, text, n_chars) of each row of ``pages``.
 
-    The model is fitted on up to ``sample`` pages, picked by a hash of their id. Null and
+    The model is fitted on up to ``sample`` pages with an article, picked by a hash of their id. Null and
     empty pages, and those without an article, have an empty text. Rows are independent.
     """
     chosen = (
-        pages.where("html is not null").select("page_id", "html")
+        pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s/>]")).select("page_id", "html")
         .orderBy(F.xxhash64("page_id"), "page_id", F.xxhash64("html")).limit(sample).collect()
     )
     shared = Shared(pages.sparkSession, fit([r.html for r in chosen]))
