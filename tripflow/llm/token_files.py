@@ -8,7 +8,6 @@ Documents follow each other in ascending doc_id order, within and across files.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripflow.llm.sharing import Shared
-from tripflow.llm.word_cache import WordCache
+from tripflow.llm.word_cache import WordCache, blank_words
 from tripflow.session import run_dir
 from tripflow.sources.files import cut_lineage
 from tripflow.sources.tables import load
@@ -34,16 +33,10 @@ END_ID = 0
 REMEMBERED = 150_000
 # Documents encoded together.
 _GROUP = 1000
-_LOOSE_SPACE = re.compile(r" (?:\s|$)")
-_WORD_SPACE = re.compile(r" (?=\S)")
 
 
 class WordEncoder:
-    """Encodes text word by word with a byte-level BPE, so repeated words are encoded once.
-
-    A blank before a visible character always opens a new word of such a tokenizer, so the
-    ids of a text are those of its words in turn.
-    """
+    """Encodes text word by word with a byte-level BPE, so repeated words are encoded once."""
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -57,11 +50,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes of ``dtype``."""
-        split = []
-        for text in texts:
-            parts = _WORD_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-            split.append([parts[0], *(" " + p for p in parts[1:])])
-        return self.cache(split)
+        return self.cache([blank_words(text) for text in texts])
 
 
 def schema_of(dtype: np.dtype, sequence: int) -> pa.Schema:
