@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("yellow_trips", "green_trips", "fhv_trips", "fhvhv_trips", "taxi_zones", "ride_messages")
+TABLES = ("yellow_trips", "green_trips", "fhv_trips", "fhvhv_trips", "taxi_zones", "ride_messages",
+          "zone_points", "airports")
 
 
 def data_root() -> str:

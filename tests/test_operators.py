@@ -116,19 +116,18 @@ def test_near_point_box(spark):
     assert [(r.lat, r.lon) for r in out] == [(40.64, -73.78)]
 
 
-def test_row_function_matches_the_column_function(spark):
-    from tripflow.operators.udfs import apply_scalar
+def test_base_codes(spark):
+    bases = ["B02884", "B00009", "B04097", "B00001", "Bx", None]
+    df = spark.createDataFrame([(b,) for b in bases], "b string").select(base_code("b").alias("code"))
+    assert [r.code for r in df.collect()] == ["s/b44", "a/009", "e/1001", "e/001", None, None]
 
-    def code(base):
-        if base is None:
-            return None
-        n = int(base[1:])
-        prefix = "s/" if n % 7 == 0 else "a/" if n % 3 == 0 else "e/"
-        return prefix + format(n, "03x")
 
-    df = spark.createDataFrame([("B02884",), ("B00009",), ("B04097",), (None,)], "b string")
-    out = apply_scalar(df, code, ["b"], "string", "udf_code").withColumn("col_code", base_code("b"))
-    assert all(r.udf_code == r.col_code for r in out.collect())
+def test_row_function_sees_the_named_columns(spark):
+    from tripflow.operators.udfs import apply_scalar
+
+    df = spark.createDataFrame([("Astoria", 2), (None, 1)], "zone string, n int")
+    out = apply_scalar(df, lambda n, zone: f"{zone or '?'}:{n * n}", ["n", "zone"], "string", "tag")
+    assert [tuple(r) for r in out.collect()] == [("Astoria", 2, "Astoria:4"), (None, 1, "?:1")]
 
 
 def test_version_conversion_sets_aside_records_that_do_not_fit(spark):

@@ -196,14 +196,14 @@ def encode_json(df: DataFrame, cols: list[str], key: str | Column | None = None,
 
 def convert_version(df: DataFrame, target: T.StructType, renames: dict[str, str] | None = None,
                     defaults: dict | None = None, checks: dict[str, Column] | None = None,
-                    fit_col: str = "fits") -> DataFrame:
+                    fit_col: str = "fits", carry: tuple[str, ...] = ()) -> DataFrame:
     """Move records to the ``target`` schema version.
 
     Fields are renamed by ``renames`` (old to new), cast to the target types, and fields
     the old version lacks take ``defaults`` (NULL otherwise). A record fits when every
     ``checks`` condition (keyed by target field, over the old record) holds and no
     non-NULL value was lost in a cast; ``fit_col`` marks it, so callers can set the rest
-    aside.
+    aside. ``carry`` names columns of the original record that stay beside the converted one.
     """
     renames = renames or {}
     defaults = defaults or {}
@@ -219,4 +219,4 @@ def convert_version(df: DataFrame, target: T.StructType, renames: dict[str, str]
         cols.append(value.alias(field_.name))
     for cond in (checks or {}).values():
         fit = fit & F.coalesce(cond, F.lit(False))
-    return df.select(*cols, fit.alias(fit_col))
+    return df.select(*carry, *cols, fit.alias(fit_col))

@@ -150,12 +150,18 @@ def run_checks(spark: SparkSession, checks: list[Check], fail_on_error: bool = T
         n = counts[i]
         status = "pass" if n == 0 else ("fail" if c.severity == "error" else "warn")
         rows.append((c.model, c.column_name, c.test, c.severity, n, status))
+    report = spark.createDataFrame(rows, REPORT_SCHEMA)
     if fail_on_error:
-        failed = [r for r in rows if r[5] == "fail"]
-        if failed:
-            names = ", ".join(f"{r[0]}.{r[1]} {r[2]}" for r in failed)
-            raise DataTestFailure(f"error-severity data tests failed: {names}")
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+        raise_on_error(report)
+    return report
+
+
+def raise_on_error(report: DataFrame) -> None:
+    """Raise ``DataTestFailure`` if the report holds an error-severity failure."""
+    failed = report.filter(F.col("status") == "fail").collect()
+    if failed:
+        names = ", ".join(f"{r.model}.{r.column_name} {r.test}" for r in failed)
+        raise DataTestFailure(f"error-severity data tests failed: {names}")
 
 
 def profile_missing(df: DataFrame, keys, col: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,18 +103,52 @@ def fill_missing(df: DataFrame, values: dict) -> DataFrame:
 EARTH_RADIUS_KM = 6371.0088
 
 
+def _box(lat: Column, lon: Column, radius_km: float) -> tuple[Column, Column]:
+    """Half the height and width, in degrees, of the box of ``radius_km`` round a point.
+
+    The box spans the radius along the meridian and along the point's parallel, on a sphere of
+    the Earth's mean radius.
+    """
+    height = F.lit(math.degrees(radius_km / EARTH_RADIUS_KM))
+    return height, height / F.greatest(F.cos(F.radians(lat)), F.lit(1e-12))
+
+
 def near_point(df: DataFrame, lat_col: str, lon_col: str, lat: float, lon: float,
                radius_km: float) -> DataFrame:
-    """Keep positions inside the latitude/longitude box of ``radius_km`` round a point.
+    """Keep positions inside the latitude/longitude box of ``radius_km`` round a point."""
+    height, width = _box(F.lit(lat), F.lit(lon), radius_km)
+    return df.filter(
+        F.col(lat_col).between(F.lit(lat) - height, F.lit(lat) + height)
+        & F.col(lon_col).between(F.lit(lon) - width, F.lit(lon) + width)
+    )
 
-    The box spans ``radius_km`` along the meridian and along the point's parallel, on a
-    sphere of the Earth's mean radius.
+
+def near_points(df: DataFrame, points: DataFrame, radius_km: float, lat: str = "latitude",
+                lon: str = "longitude") -> DataFrame:
+    """Each position of ``df`` with each of ``points`` whose box of ``radius_km`` it lies in.
+
+    The map is cut into cells as high as a box, up to 180 to a side of the globe. A point
+    stands in every cell its box touches and a position in one, so positions meet only the
+    points nearby. ``points`` has its own names for all columns but ``lat`` and ``lon``, which
+    stay those of ``df``. Boxes end at the 180th meridian.
     """
-    import math
+    size = max(2 * math.degrees(radius_km / EARTH_RADIUS_KM), 1.0)
+    height, width = _box(F.col("_lat"), F.col("_lon"), radius_km)
 
-    dlat = math.degrees(radius_km / EARTH_RADIUS_KM)
-    dlon = math.degrees(radius_km / (EARTH_RADIUS_KM * max(math.cos(math.radians(lat)), 1e-12)))
-    return df.filter(
-        F.col(lat_col).between(lat - dlat, lat + dlat)
-        & F.col(lon_col).between(lon - dlon, lon + dlon)
+    def cell(value: Column) -> Column:
+        return F.floor(value / size).cast("int")
+
+    def cells(middle: Column, reach: Column, end: int) -> Column:
+        return F.explode(F.sequence(
+            cell(F.greatest(middle - reach, F.lit(-end))), cell(F.least(middle + reach, F.lit(end)))
+        ))
+
+    placed = points.withColumnsRenamed({lat: "_lat", lon: "_lon"}).where("_lat is not null and _lon is not null")
+    placed = placed.withColumn("_lat_cell", cells(F.col("_lat"), height, 90)).withColumn(
+        "_lon_cell", cells(F.col("_lon"), width, 180)
+    )
+    inside = F.col(lat).between(F.col("_lat") - height, F.col("_lat") + height) & F.col(lon).between(
+        F.col("_lon") - width, F.col("_lon") + width
     )
+    positions = df.withColumn("_lat_cell", cell(F.col(lat))).withColumn("_lon_cell", cell(F.col(lon)))
+    return positions.join(placed, ["_lat_cell", "_lon_cell"]).where(inside).drop("_lat_cell", "_lon_cell", "_lat", "_lon")

@@ -50,6 +50,26 @@ def running_count(df: DataFrame, keys: list[str], order_col: str, chunk_size: in
     )
 
 
+def running_max(df: DataFrame, keys: list[str], order_col: str, value: str, name: str,
+                chunk_size: int = 1 << 16) -> DataFrame:
+    """Per key, the greatest ``value`` up to and including each row in ``order_col`` order.
+
+    Chunked like ``running_count``; a key without rows before a chunk carries nothing into it.
+    """
+    chunked = df.withColumn("_chunk", F.floor(F.col(order_col) / chunk_size))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunked.groupBy(*keys, "_chunk").agg(F.max(value).alias("_top")).select(
+        *keys, "_chunk", F.max("_top").over(before).alias("_carried")
+    )
+    local = chunked.withColumn("_local", F.max(value).over(inside))
+    return (
+        _join_on(local, carried, [*keys, "_chunk"])
+        .withColumn(name, F.greatest("_carried", "_local"))
+        .drop("_chunk", "_local", "_carried")
+    )
+
+
 def sessionize(df: DataFrame, keys: list[str], time_col: str, gap_seconds: int,
                chunk_seconds: int = 3600, name: str = "session_start") -> DataFrame:
     """Add the start time of each row's activity session.

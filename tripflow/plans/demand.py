@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import bounded_small
+from tripflow.operators.relational import near_points
 from tripflow.plans.warehouse import run_monthly_zone_revenue
+from tripflow.sources.files import cut_lineage
 from tripflow.sources.tables import load
 
 
@@ -72,3 +74,70 @@ def run_largest_tip_destinations(spark: SparkSession, data_dir: str) -> DataFram
 def run_zone_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of the revenue mart's rows."""
     return zone_revenue_growth(run_monthly_zone_revenue(spark, data_dir))
+
+
+def airport_area_trips(trips: DataFrame, places: DataFrame, airports: DataFrame, radius_km: float = 5.0) -> DataFrame:
+    """Trips picked up inside the box of ``radius_km`` round an airport, with its code.
+
+    A trip's position is the middle of its pickup zone, so zones are placed first and trips
+    then meet only the few zones near an airport.
+    """
+    near = near_points(places, airports.select("airport_code", "latitude", "longitude"), radius_km)
+    return trips.select("hvfhs_license_num", "pickup_datetime", "PULocationID", "DOLocationID").join(
+        bounded_small(near), F.col("PULocationID") == F.col("LocationID")
+    ).drop("LocationID")
+
+
+def run_airport_area_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume for-hire trips picked up within 5 km of an airport."""
+    return airport_area_trips(*(load(spark, data_dir, name) for name in ("fhvhv_trips", "zone_points", "airports")))
+
+
+def peak_trips(trips: DataFrame, group: str = "hvfhs_license_num") -> DataFrame:
+    """Per group and day, the most trips under way at one moment and when that is first reached.
+
+    Each trip counts from its pickup up to, but not including, its dropoff. Starts and ends are
+    added up per day before any order matters, which gives the trips under way at midnight.
+    Within a day they are summed per minute, then per instant of the minute, so no task orders
+    a busy group's whole day.
+    """
+    valid = trips.where("dropoff_datetime > pickup_datetime")
+    changes = valid.select(group, F.explode(F.array(
+        F.struct(F.col("pickup_datetime").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("dropoff_datetime").alias("at"), F.lit(-1).alias("change")),
+    )).alias("c")).groupBy(group, F.col("c.at").alias("at")).agg(F.sum("c.change").alias("change"))
+    # A trip also touches the days it runs into, on which nothing may change.
+    midnights = valid.select(group, F.explode(F.sequence(
+        F.to_date("pickup_datetime"), F.to_date(F.col("dropoff_datetime") - F.expr("INTERVAL 1 MICROSECOND"))
+    )).alias("day")).distinct().select(group, F.col("day").cast("timestamp").alias("at"), F.lit(0).alias("change"))
+    instants = changes.union(midnights).groupBy(group, "at").agg(F.sum("change").alias("change")).withColumn(
+        "minute", F.date_trunc("minute", "at")
+    )
+    instants = cut_lineage(instants, "trips_under_way")
+
+    def before(order: str, *keys: str):
+        return Window.partitionBy(group, *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    minutes = instants.groupBy(group, "minute").agg(F.sum("change").alias("change")).withColumn("day", F.to_date("minute"))
+    days = minutes.groupBy(group, "day").agg(F.sum("change").alias("change")).select(
+        group, "day", F.coalesce(F.sum("change").over(before("day")), F.lit(0)).alias("from_days")
+    )
+    carried = minutes.join(days, [group, "day"]).select(
+        group, "minute", "day",
+        (F.col("from_days") + F.coalesce(F.sum("change").over(before("minute", "day")), F.lit(0))).alias("carried"),
+    )
+    upto = Window.partitionBy(group, "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    under_way = instants.join(carried, [group, "minute"]).select(
+        group, "day", "at", (F.col("carried") + F.sum("change").over(upto)).alias("trips")
+    )
+    return under_way.groupBy(group, "day").agg(
+        F.max(F.struct("trips", (-F.unix_micros("at")).alias("earliest"))).alias("peak")
+    ).where("peak.trips > 0").select(
+        group, "day", F.col("peak.trips").cast("bigint").alias("peak_trips"),
+        F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at"),
+    )
+
+
+def run_peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet that each high-volume licensee needed per day."""
+    return peak_trips(load(spark, data_dir, "fhvhv_trips"))

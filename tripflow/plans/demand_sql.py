@@ -41,3 +41,28 @@ SELECT revenue_zone, revenue_month, service_type, amount AS revenue_monthly_tota
        (amount - previous_year_amount)::DOUBLE / nullif(previous_year_amount, 0)::DOUBLE AS year_growth
 FROM p
 """
+
+AIRPORT_AREA_TRIPS_SQL = """
+SELECT hvfhs_license_num, pickup_datetime, PULocationID, DOLocationID, z.latitude, z.longitude, airport_code
+FROM fhvhv_trips JOIN zone_points z ON PULocationID = LocationID CROSS JOIN airports a
+WHERE abs(z.latitude - a.latitude) <= degrees(5 / 6371.0088)
+  AND abs(z.longitude - a.longitude) <= degrees(5 / 6371.0088) / cos(radians(a.latitude))
+"""
+
+PEAK_TRIPS_UNDER_WAY_SQL = """
+WITH trips AS (
+  SELECT hvfhs_license_num AS company, pickup_datetime AS p, dropoff_datetime AS d
+  FROM fhvhv_trips WHERE dropoff_datetime > pickup_datetime
+), days AS (
+  SELECT DISTINCT company, unnest(range(date_trunc('day', p), d, INTERVAL 1 DAY)) AS t FROM trips
+), moments AS (
+  SELECT company, t FROM days UNION SELECT company, p FROM trips
+), changes AS (
+  SELECT company, p AS t, 1 AS change FROM trips UNION ALL SELECT company, d, -1 FROM trips
+  UNION ALL SELECT company, t, 0 FROM moments
+), running AS (
+  SELECT company, t, sum(sum(change)) OVER (PARTITION BY company ORDER BY t) AS under_way FROM changes GROUP BY company, t
+)
+SELECT company AS hvfhs_license_num, t::DATE AS day, max(under_way)::BIGINT AS peak_trips, arg_max(t, (under_way, -epoch_us(t))) AS peak_at
+FROM running GROUP BY company, t::DATE HAVING max(under_way) > 0
+"""

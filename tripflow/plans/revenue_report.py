@@ -1,11 +1,11 @@
 """Command-line job: monthly revenue per pickup location, month and service.
 
-    spark-submit -m tripflow.plans.revenue_report \\
+    spark-submit --py-files tripflow.zip tripflow/plans/revenue_report.py \\
         --input_green 'lake/green/*/*' --input_yellow 'lake/yellow/*/*' --output reports/revenue
 
 Reads the green and yellow Parquet inputs, unions them on their shared columns and
-writes the report as a single Parquet file. An existing output is replaced only when
-``--mode overwrite`` is given; by default the job stops instead.
+writes the report as a single Parquet file, replacing earlier output. With
+``--mode errorifexists`` the job stops instead if there is any.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input_green", required=True)
     parser.add_argument("--input_yellow", required=True)
     parser.add_argument("--output", required=True)
-    parser.add_argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists")
+    parser.add_argument("--mode", choices=["errorifexists", "overwrite"], default="overwrite")
     args = parser.parse_args(argv)
     # A batch command needs no web UI; it stays off.
     spark = configure(

@@ -42,6 +42,7 @@ from tripflow.streaming.sinks import (
     run_until_done,
     stream_to_table,
 )
+from tripflow.streaming.timed_join import TimedJoin
 from tripflow.streaming.transforms import (
     branch,
     enrich_stream,
@@ -51,7 +52,6 @@ from tripflow.streaming.transforms import (
     running_count,
     sliding_count,
     tumbling_count,
-    with_lateness,
 )
 
 YELLOW_FIELDS = [
@@ -276,61 +276,45 @@ def run_match_dropoffs_to_pickups(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def _messages_of(spark: SparkSession, data_dir: str, topic: str, name: str, stream: bool) -> DataFrame:
-    """Position, key and time of a topic's messages with a value, named after ``name``."""
-    messages = read_topic(spark, message_store(data_dir), topic, stream=stream)
-    return messages.filter(F.col("value").isNotNull()).select(
-        F.col("partition").alias(f"{name}_partition"), F.col("offset").alias(f"{name}_offset"),
-        text("key").alias(f"{name}_key"), F.col("timestamp").alias(f"{name}_time"),
-    )
-
-
-def rides_with_pickups(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+def rides_with_pickups(spark: SparkSession, store: TopicStore, how: str) -> DataFrame:
     """Rides and the pickups at their dropoff location within 20 minutes, joined as streams.
 
-    The stream emits a message without a match once its window has closed. Messages whose
-    window is still open when the stream has read everything are added by a batch pass.
+    Columns start with ``left_`` for the ride and ``right_`` for the pickup. However the
+    topics are cut into batches, and however late a message comes, the rows are the same.
     """
-    def sides(stream: bool) -> tuple[DataFrame, DataFrame]:
-        return (_messages_of(spark, data_dir, "rides", "ride", stream),
-                _messages_of(spark, data_dir, "rides_pickuplocation", "pickup", stream))
-
-    def join(left: DataFrame, right: DataFrame, a: str, b: str, how: str, grace: str | None = None) -> DataFrame:
-        return interval_join(left, right, f"{a}_key", f"{b}_key", f"{a}_time", f"{b}_time", 1200, how=how,
-                             left_grace=grace, right_grace=grace)
+    def messages(topic: str) -> DataFrame:
+        return read_topic(spark, store, topic, stream=True).filter(F.col("value").isNotNull()).select(
+            "partition", "offset", text("key").alias("key"), F.col("timestamp").alias("time")
+        )
 
     base = run_dir(spark, "timed_join")
-    # A message may still match 20 minutes after its time, and 5 more are granted.
-    stream = join(*sides(stream=True), "ride", "pickup", how, grace="25 minutes")
-    run_until_done(stream_to_table(stream, f"{base}/table", f"{base}/checkpoint"))
-    done = spark.read.schema(stream.schema).parquet(f"{base}/table")
-    rides_, pickups = sides(stream=False)
-    out = done.unionByName(
-        join(rides_.join(done, ["ride_partition", "ride_offset"], "left_anti"), pickups, "ride", "pickup", "left")
+    join = TimedJoin(f"{base}/join", f"{base}/checkpoint", within_seconds=1200)
+    run_until_done(join.start(messages("rides"), messages("rides_pickuplocation")))
+    return join.result(spark, how, ended=True)
+
+
+def rides_and_pickups(spark: SparkSession, store: TopicStore) -> DataFrame:
+    """Every ride with each pickup at its dropoff location within 20 minutes, or none."""
+    return rides_with_pickups(spark, store, "left").select(
+        F.col("left_partition").alias("ride_partition"), F.col("left_offset").alias("ride_offset"),
+        F.col("right_partition").alias("pickup_partition"), F.col("right_offset").alias("pickup_offset"),
+        F.col("left_key").alias("key"),
     )
-    if how == "full":
-        open_pickups = pickups.join(done, ["pickup_partition", "pickup_offset"], "left_anti")
-        rest = join(open_pickups, rides_, "pickup", "ride", "left")
-        out = out.unionByName(rest.filter(F.col("ride_time").isNull()))
-    return out
 
 
 def run_rides_pickups_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ride with each pickup at its dropoff location within 20 minutes, or none."""
+    """The landed rides with their pickups."""
     configure(spark)
-    return rides_with_pickups(spark, data_dir, "left").select(
-        "ride_partition", "ride_offset", "pickup_partition", "pickup_offset", F.col("ride_key").alias("key")
-    )
+    return rides_and_pickups(spark, message_store(data_dir))
 
 
-def run_taxi_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_supply_gaps(spark: SparkSession, store: TopicStore) -> DataFrame:
     """Per location and hour: dropoffs and pickups that met, and those of each that did not."""
-    configure(spark)
-    pairs = rides_with_pickups(spark, data_dir, "full")
-    ride, pickup = F.col("ride_time").isNotNull(), F.col("pickup_time").isNotNull()
+    pairs = rides_with_pickups(spark, store, "full")
+    ride, pickup = F.col("left_time").isNotNull(), F.col("right_time").isNotNull()
     return pairs.groupBy(
-        F.coalesce("ride_key", "pickup_key").alias("location"),
-        F.date_trunc("hour", F.coalesce("ride_time", "pickup_time")).alias("hour_start"),
+        F.coalesce("left_key", "right_key").alias("location"),
+        F.date_trunc("hour", F.coalesce("left_time", "right_time")).alias("hour_start"),
     ).agg(
         F.count_if(ride & pickup).alias("matched_pairs"),
         F.count_if(ride & ~pickup).alias("idle_dropoffs"),
@@ -338,6 +322,12 @@ def run_taxi_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_taxi_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply gaps of the landed ride topics."""
+    configure(spark)
+    return taxi_supply_gaps(spark, message_store(data_dir))
+
+
 def clock_time(clock: str, event_time: str, message_time: str = "timestamp"):
     """The time that a windowed count goes by: of the event, its message, or its processing."""
     clocks = {"event": F.col(event_time), "message": F.col(message_time), "processing": F.current_timestamp()}
@@ -478,16 +468,25 @@ RIDE_V2 = T.StructType(
 )
 
 
-def run_convert_ride_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Version-1 ride records that fit the next version, converted."""
-    configure(spark)
-    v1 = rides(spark, data_dir, stream=False).select("vendor_id", "passenger_count", "trip_distance")
+def convert_rides(messages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(version-1 ride records converted to the next version, those that do not fit it).
+
+    Records set aside keep their whole message and its partition and offset.
+    """
+    v1 = parse_ride(messages).filter(F.col("is_ride"))
     converted = convert_version(
         v1, RIDE_V2, renames={"vendor_id": "vendorId"},
-        checks={"vendorId": F.col("vendor_id").rlike(r"^[+-]?[0-9]+$")},
+        checks={"vendorId": F.col("vendor_id").rlike(r"^[+-]?[0-9]+$")}, carry=("partition", "offset", "value"),
     )
-    good, _quarantine = _split_by_fit(converted, "fits", f"{run_dir(spark, 'versions')}/records")
-    return good.select(*RIDE_V2.fieldNames())
+    good, quarantine = _split_by_fit(converted, "fits", folder)
+    return good.select(*RIDE_V2.fieldNames()), quarantine.select("partition", "offset", "value")
+
+
+def run_convert_ride_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version-1 ride records that fit the next version, converted."""
+    configure(spark)
+    messages = read_topic(spark, message_store(data_dir), "rides")
+    return convert_rides(messages, f"{run_dir(spark, 'versions')}/records")[0]
 
 
 STREAM_TABLE_COLUMNS = [
@@ -574,18 +573,3 @@ def run_enrich_rides_with_zones(spark: SparkSession, data_dir: str) -> DataFrame
     )
     run_until_done(stream_to_table(enriched, f"{base}/table", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
-
-
-def run_late_ride_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ride counts per key in 10-minute windows of message time.
-
-    The watermark trails the latest message time by five minutes: later messages for a
-    window it has passed are dropped, and the window's state is removed then, so no
-    window's state outlives its end by more than the lateness bound (well within an hour).
-    """
-    configure(spark)
-    topics, ckpt = _paths(spark, "late_windows")
-    parsed = with_lateness(rides(spark, data_dir, stream=True).withColumn("key", text("key")), "timestamp", "5 minutes")
-    counts = tumbling_count(parsed, "key", "timestamp", "10 minutes")
-    latest = _windowed(counts, "key", topics, "late_window_counts", f"{ckpt}/late")
-    return latest.select(F.col("_group").alias("key"), "window_start", "window_end", F.col("count").cast("bigint"))

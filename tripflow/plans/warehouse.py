@@ -19,6 +19,7 @@ from tripflow.functions.time import time_bucket
 from tripflow.operators.joins import with_zones
 from tripflow.operators.ordering import dedupe
 from tripflow.operators.quality import (
+    raise_on_error,
     Check,
     accepted_check,
     check_freshness,
@@ -243,8 +244,9 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
     """Build every model in dependency order, then run the data tests.
 
     The zone seed, ``dim_zones``, ``fact_trips`` and ``dm_monthly_zone_revenue`` are
-    written as tables of ``database`` (stored under ``location``) and replaced on a rerun;
-    the staged models stay views. Returns (mart table, data-test report).
+    written as tables of ``database`` (stored under ``location``) and replaced on a rerun,
+    and so is the report of the data tests, ``data_test_report``. The staged models are views
+    of rows that are staged once. Returns (mart table, data-test report).
     """
     configure(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
@@ -254,8 +256,8 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
     seed.write.mode("overwrite").saveAsTable(f"`{database}`.taxi_zone_lookup")
     seed_table = spark.table(f"`{database}`.taxi_zone_lookup")
 
-    stage_green(green_raw).createOrReplaceTempView("stg_green_tripdata")
-    stage_yellow(yellow_raw).createOrReplaceTempView("stg_yellow_tripdata")
+    cut_lineage(stage_green(green_raw), "staged_green").createOrReplaceTempView("stg_green_tripdata")
+    cut_lineage(stage_yellow(yellow_raw), "staged_yellow").createOrReplaceTempView("stg_yellow_tripdata")
     dim_zones(seed_table).write.mode("overwrite").saveAsTable(f"`{database}`.dim_zones")
     fact_trips(
         spark.table("stg_green_tripdata"),
@@ -271,8 +273,12 @@ def build_warehouse(spark: SparkSession, green_raw: DataFrame, yellow_raw: DataF
         data_test_checks(
             spark.table("stg_green_tripdata"), spark.table("stg_yellow_tripdata"), seed_table, mart
         ),
-        fail_on_error=fail_on_error,
+        fail_on_error=False,
     )
+    report.write.mode("overwrite").saveAsTable(f"`{database}`.data_test_report")
+    report = spark.table(f"`{database}`.data_test_report")
+    if fail_on_error:
+        raise_on_error(report)
     return mart, report
 
 

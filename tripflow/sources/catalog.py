@@ -204,11 +204,13 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
     merged = kept.unionByName(updates.select(*target.columns))
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     merged.write.partitionBy(part_col).parquet(staging)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
     try:
         spark.read.parquet(staging).select(*target.columns).write.insertInto(table, overwrite=True)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        spark.conf.set(setting, earlier)
     return spark.table(table)
 
 

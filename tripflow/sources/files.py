@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,24 +65,39 @@ def read_feed(spark: SparkSession, paths: list[str], schema: T.StructType) -> Da
     return df.select(*df.columns, F.col("_metadata.file_name").alias("source_file"))
 
 
+# What a column of text may hold, narrowest first; the first type that fits all its values wins.
+INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "boolean")
+
+
 def infer_schema(spark: SparkSession, path: str, sampling_ratio: float = 0.1,
                  sep: str = ",") -> tuple[DataFrame, str]:
-    """Infer column types of a delimited file from a sample of its rows.
+    """Infer column types of delimited files from a sample of their rows.
 
-    Returns (one row per column with its position, name and type, the DDL text).
+    Each task finds which types fit its own values, and the findings are merged as an
+    aggregate, so no file, task or driver sees all rows. A column that fits no type, or holds
+    nothing but empty fields, is text. Returns (one row per column with its position, name and
+    type, the DDL text).
     """
-    sample = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
-        .option("timestampFormat", CSV_TIME_FORMAT)
-        .csv(path)
+    text = spark.read.option("header", True).option("sep", sep).csv(path)
+    rows = text.sample(sampling_ratio, seed=0) if sampling_ratio < 1 else text
+
+    def fits(column: str, kind: str) -> Column:
+        value = F.col(f"`{column}`")
+        if kind == "boolean":
+            return F.bool_and(F.lower(value).isin("true", "false"))
+        parsed = F.try_to_timestamp(value, F.lit(CSV_TIME_FORMAT)) if kind == "timestamp" else value.try_cast(kind)
+        return F.bool_and(F.when(value.isNotNull(), parsed.isNotNull()))
+
+    found = rows.agg(*(
+        fits(column, kind).alias(f"{i}_{kind}") for i, column in enumerate(text.columns) for kind in INFERRED_TYPES
+    )).first()
+    types = [next((k for k in INFERRED_TYPES if found[f"{i}_{k}"]), "string") for i in range(len(text.columns))]
+    columns = spark.createDataFrame(
+        [(i, name, kind) for i, (name, kind) in enumerate(zip(text.columns, types), 1)],
+        "ordinal int, column_name string, data_type string",
     )
-    schema = sample.schema
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
-    cols = spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")
-    return cols, schema.toDDL()
+    schema = T.StructType([T.StructField(name, T._parse_datatype_string(kind)) for name, kind in zip(text.columns, types)])
+    return columns, schema.toDDL()
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",

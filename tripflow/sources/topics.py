@@ -22,18 +22,25 @@ from tripflow import schemas
 @dataclass(frozen=True)
 class TopicStore:
     """Where topics live: a folder of envelope files (``glob`` picks the files) or, when
-    ``kafka_options`` is given, a Kafka cluster."""
+    ``kafka_options`` is given, a Kafka cluster. ``files_per_batch`` limits how many new
+    files a stream takes at a time."""
 
     path: str | None = None
     glob: str = "*.parquet"
+    files_per_batch: int | None = None
     kafka_options: dict = field(default_factory=dict)
 
 
 def read_topic(spark: SparkSession, store: TopicStore, topic: str, stream: bool = False,
-               starting: str = "earliest") -> DataFrame:
-    """Messages of one topic as ``partition, offset, key, value, timestamp``."""
+               starting: str = "earliest", positions: str | None = None) -> DataFrame:
+    """Messages of one topic as ``partition, offset, key, value, timestamp``.
+
+    With ``starting="latest"`` a stream passes over the messages that are there when the job
+    first starts. A broker keeps the start positions in the job's checkpoint; for files they
+    are noted in the folder ``positions``, which belongs to the job like its checkpoint.
+    """
+    reader = spark.readStream if stream else spark.read
     if store.kafka_options:
-        reader = spark.readStream if stream else spark.read
         df = (
             reader.format("kafka")
             .options(**store.kafka_options)
@@ -41,16 +48,27 @@ def read_topic(spark: SparkSession, store: TopicStore, topic: str, stream: bool
             .option("startingOffsets", starting)
             .load()
         )
-    else:
-        reader = spark.readStream if stream else spark.read
-        df = (
-            reader.schema(schemas.ENVELOPE)
-            .option("pathGlobFilter", store.glob)
-            .option("recursiveFileLookup", "true")
-            .parquet(store.path)
-        )
-        df = df.filter(F.col("topic") == topic)
-    return df.select("partition", "offset", "key", "value", "timestamp")
+        return df.select("partition", "offset", "key", "value", "timestamp")
+    if stream and store.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", store.files_per_batch)
+    df = (
+        reader.schema(schemas.ENVELOPE)
+        .option("pathGlobFilter", store.glob)
+        .option("recursiveFileLookup", "true")
+        .parquet(store.path)
+    )
+    df = df.filter(F.col("topic") == topic).select("partition", "offset", "key", "value", "timestamp")
+    if starting == "earliest":
+        return df
+    if starting != "latest" or not stream or not positions:
+        raise ValueError("only a stream with a folder for its positions can start at 'latest'")
+    # One row per partition of the topic; a partition that appears later is read from its start.
+    ends = read_topic(spark, store, topic).groupBy("partition").agg(F.max("offset").alias("_passed"))
+    ends.write.mode("ignore").parquet(positions)
+    noted = spark.read.schema("partition int, _passed bigint").parquet(positions)
+    return df.join(F.broadcast(noted), "partition", "left").filter(
+        F.col("_passed").isNull() | (F.col("offset") > F.col("_passed"))
+    ).drop("_passed").select("partition", "offset", "key", "value", "timestamp")
 
 
 def publish(df: DataFrame, path: str, topic: str, partition_by: list[str] | None = None) -> None:

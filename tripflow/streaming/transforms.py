@@ -1,5 +1,5 @@
 """Stream transforms: re-keying, branching, running and windowed counts, sessions,
-timed joins, stream-table enrichment, compaction, lateness bounds and dedupe."""
+timed joins, stream-table enrichment and compaction."""
 
 from __future__ import annotations
 
@@ -104,12 +104,6 @@ def session_count(df: DataFrame, key: str, time_col: str, gap: str,
     )
 
 
-def with_lateness(df: DataFrame, time_col: str, grace: str) -> DataFrame:
-    """Bound lateness: state for a window or join row is dropped once the watermark
-    (latest event time minus ``grace``) passes it, and later rows are ignored."""
-    return df.withWatermark(time_col, grace)
-
-
 def _time_buckets(ts: Column, width_seconds: int) -> Column:
     return F.floor(F.unix_seconds(ts) / width_seconds)
 
