@@ -8,11 +8,14 @@ import itertools
 import os
 import random
 import re
+import struct
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -196,6 +199,54 @@ def test_fingerprints_follow_word_order(spark):
         assert (rows[i].n_chars, rows[i].edited_sha256) == (len(body), hashlib.sha256(edited.encode()).hexdigest())
 
 
+def order_minhash_of(text):
+    """The fingerprint by plain sorting and counting."""
+    signed = lambda n: n - (1 << 64) if n >> 63 else n
+
+    def mix(*values):
+        seed = 42
+        for data in values:
+            data = data.encode() if isinstance(data, str) else data if isinstance(data, bytes) else struct.pack("<q", data)
+            seed = xxhash.xxh64_intdigest(data, seed)
+        return signed(seed)
+
+    words = [c for w in text.split(" ") for c in (w if len(w) >= order_minhash.LONG_WORD else [w])]
+    runs = [words[i : i + 3] for i in range(max(1, len(words) - 2))]
+    top = lambda n: n >> 24
+    seen, packed = Counter(), []
+    for place, run in enumerate(runs):
+        own = top(mix(*run))
+        packed.append((top(mix(own, struct.pack("<i", seen[own]))), place))
+        seen[own] += 1
+    bins = {}
+    for own, place in sorted(packed):
+        bins.setdefault((own & (1 << 40) - 1) >> 34, []).append((own, place))
+    entries = []
+    for number, found in bins.items():
+        chosen = [own for own, _ in sorted(found[:2], key=lambda f: f[1])]
+        entries.append(f"{number:02x}{mix(*chosen) & 0xFFFFF:05x}")
+    return sorted(entries)
+
+
+def test_fingerprints_match_brute_force(spark, texts):
+    rng = random.Random(11)
+    unspaced = "".join(rng.choices("春夏秋冬山川草木花鳥風月", k=900))
+    extra = [unspaced, unspaced[:450] + "雪" + unspaced[450:], "a b a b a b a b c"]
+    rows = {r.doc_id: r for r in order_minhash.edit_sensitivity(table(spark, [*extra, *texts])).collect()}
+    for i, text in enumerate([*extra, *texts]):
+        assert sorted(rows[i].fingerprint.split(" ")) == order_minhash_of(text or "")
+    assert rows[0].near_next > 0.9
+
+
+def test_fingerprints_of_repeated_and_missing_ids(spark):
+    docs = [(None, "n"), (1, "bb"), (1, "aa"), (7, "cccc"), (7, "cccc")]
+    rows = order_minhash.edit_sensitivity(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    assert sorted((r.doc_id or 0, r.edited_sha256) for r in rows) == sorted(
+        [(0, digest("n")), (1, digest("ab")), (1, digest("bc")), (7, digest("cccc")), (7, digest("ccn"))]
+    )
+
+
 def test_main_text_leaves_clutter_out(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><ul><li><a href=/>Home</a></li></ul></nav>"
@@ -231,6 +282,22 @@ def test_wrappers_around_a_page_are_no_clutter(wrapper, article):
     assert marks == {"The": False, "Nice": True, "Home": True, "Next": True, "More": True}
 
 
+def test_broken_and_deep_pages_are_read_in_linear_time():
+    for broken in ('<a href="x>', "<a title='", "<p ", "<!x", '<a ">" ', "<div>x", "<b", "&lt;<"):
+        start = time.monotonic()
+        page_text.blocks_of("<p>First words.</p>" + broken * (1_000_000 // len(broken)))
+        assert time.monotonic() - start < 20, broken
+    start = time.monotonic()
+    page_text.blocks_of('<a href="x' * 100_000)
+    assert time.monotonic() - start < 1
+
+
+def test_formulas_and_icons_stay_inside_their_sentence():
+    page = ('<article><p>As <math><mi>x</mi><mo>+</mo><mn>1</mn><annotation>x+1</annotation></math> grows, <svg/>it '
+            'ends<svg><text>icon</text></svg>.</p><p title="open>Next part</p></article>')
+    assert [b.text for b in page_text.blocks_of(page)] == ["As x+1 grows, it ends.", "Next part"]
+
+
 def test_pieces_give_the_text_back_and_score_best(spark, texts):
     model = pieces.load_model(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     rows = pieces.encode_pieces(table(spark, texts), model).collect()
@@ -279,6 +346,43 @@ def test_cross_entropy_counts_every_word_and_pair(spark):
             assert loss == pytest.approx(np.mean(want), rel=1e-9)
 
 
+def test_short_items_cut_nothing_and_rows_without_id_stay(spark):
+    long = " ".join(f"b{i}" for i in range(12))
+    docs = table(spark, [f"yes we say yes and {long} then no more of that today my friend ok yes fine"])
+    items = spark.createDataFrame([(1, "yes"), (2, "No"), (3, long)], "item_id int, text string")
+    assert decontamination.remove_passages(docs, items).first().text == (
+        "yes we say yes and  then no more of that today my friend ok yes fine"
+    )
+    rows = [(None, "one two three four"), (None, "five six seven eight"), (None, "five six seven eight"),
+            (4, "nine ten eleven"), (4, "twelve thirteen fourteen"), (2, "nine ten eleven"), (9, None), (8, "")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, "five six seven eight"), (0, "one two three four"), (2, "nine ten eleven"), (4, "twelve thirteen fourteen"), (8, ""),
+    ]
+
+
+def test_pipeline_keeps_clean_rows_and_accepts_odd_ones(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    prose_rows = [(i, prose(rng, words, 80), "en", "s", 1) for i in range(60)]
+    passage = " ".join(words[:40])
+    odd = [(100, None), (101, ""), (None, "a lone text"), (None, "another lone text"), (5, "same id, other text"),
+           (102, prose_rows[0][1]), (103, prose(rng, words, 80) + " " + passage)]
+    rows = prose_rows + [(i, t, None, None, None) for i, t in odd]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars int"
+    for name, docs in (("full", rows), ("none", [])):
+        folder = tmp_path / name
+        spark.createDataFrame(docs, schema).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(0, 1, 0)] if docs else [], "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([(1, passage), (2, "w7")], "item_id int, text string").write.parquet(f"{folder}/benchmark.parquet")
+        kept = corpus_pipeline.run(spark, str(folder)).collect()
+        ids = sorted(r.doc_id for r in kept if r.doc_id is not None)
+        assert ids == ([*range(5), 5, *range(5, 60), 100, 103] if docs else [])
+        assert sum(r.doc_id is None for r in kept) == (2 if docs else 0)
+
+
 def test_operators_accept_tables_without_rows(spark):
     docs = table(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id int, text string")

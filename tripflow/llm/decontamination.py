@@ -182,13 +182,14 @@ def _marker(automaton):
     return mark
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, shortest: int = 1) -> DataFrame:
     """The other columns of ``docs`` in a struct ``row``, its ``text``, and what it shares.
 
     ``docs`` needs a column ``text``; ``items`` needs ``item_id`` and ``text``. Added are
     ``n_words``, ``hits`` (word ranges as start, end, start, end, ...) and ``items`` (ids
     as text). Null and empty texts have no words. Items that share an id are one item;
-    items without an id share the empty id. A benchmark of any size is cut into parts of
+    items without an id share the empty id, and those of fewer than ``shortest`` words are
+    passed over. A benchmark of any size is cut into parts of
     about ``AUTOMATON_WORDS`` words, applied one after another to each document in place.
     """
     spark = docs.sparkSession
@@ -206,9 +207,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     )
     for part in range(parts):
         own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        automaton = PassageAutomaton(
-            ((r.item_id, words_of(r.text.encode())) for r in own.toLocalIterator()), window
-        )
+        passages = ((r.item_id, words_of(r.text.encode())) for r in own.toLocalIterator())
+        automaton = PassageAutomaton((p for p in passages if len(p[1]) >= shortest), window)
         out = out.mapInArrow(_marker(Shared(spark, automaton)), out.schema)
     return out
 
@@ -243,10 +243,11 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     """``docs`` without benchmark passages, and without documents that mostly consist of them.
 
     Passages of at least ``window`` words are cut out of ``text``; a document with more than
-    ``max_coverage`` of its words inside passages goes as a whole. Columns, their order and
+    ``max_coverage`` of its words inside passages goes as a whole. Shorter items are everyday
+    words, so nothing is cut for them. Columns, their order and
     rows without a passage stay as they are, null and empty texts included.
     """
-    found = find_passages(docs, items, window)
+    found = find_passages(docs, items, window, shortest=window)
     covered = F.expr("aggregate(hits, 0L, (n, edge) -> edge - n)")
     kept = found.where(covered <= max_coverage * F.col("n_words"))
 

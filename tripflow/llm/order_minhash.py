@@ -15,6 +15,7 @@ from tripflow.sources.tables import load
 
 RUN = 3
 BIN_BITS = 6
+LONG_WORD = 64
 # Places of word runs take the low bits of a long, hashes the rest.
 _PLACE_BITS = 24
 _PLACE = (1 << _PLACE_BITS) - 1
@@ -54,9 +55,15 @@ def _occurrence(runs: Column, at: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """Order MinHash of a text as blank-separated entries, a bin and a hash each.
 
-    A text of fewer words than a run is one run; so null and empty texts have one entry.
+    A text of fewer words than a run is one run; so null and empty texts have one entry. Words
+    of LONG_WORD characters or more, as in scripts without blanks, count character by character.
     """
-    words = F.split(F.coalesce(text, F.lit("")), " ")
+    text = F.coalesce(text, F.lit(""))
+    plain = F.split(text, " ")
+    single = F.flatten(F.transform(
+        plain, lambda w: F.when(F.char_length(w) < LONG_WORD, F.array(w)).otherwise(F.split(w, "", -1))
+    ))
+    words = F.when(text.rlike(f"[^ ]{{{LONG_WORD}}}"), single).otherwise(plain)
     runs = _let(words, lambda w: F.sort_array(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - RUN, F.lit(0))),
         lambda i: _pack(F.xxhash64(*(F.get(w, i + k) for k in range(RUN))), i),
@@ -97,60 +104,68 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(bins(a), bins(b)))
 
 
-def following_ids(ids: DataFrame, job: str) -> DataFrame:
-    """(doc_id, next_id) in ascending order of the distinct ids; the first follows the last."""
-    dealt = cut_lineage(
-        ids.repartitionByRange("doc_id").select("doc_id", F.spark_partition_id().alias("part")), job
-    )
-    firsts = dealt.groupBy("part").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("first"))
-    # One row for each partition of the range exchange.
-    after = firsts.select(
-        F.col("part").alias("last_part"),
-        F.lead("first").over(Window.orderBy("part")).alias("next_first"),
-        F.min("first").over(Window.partitionBy()).alias("very_first"),
-    )
-    own = dealt.select("*", F.lead(F.struct("doc_id")).over(Window.partitionBy("part").orderBy("doc_id")).alias("next"))
-    return own.join(F.broadcast(after), own["part"] == after["last_part"]).select(
-        "doc_id",
-        F.when(F.col("next").isNotNull(), F.col("next.doc_id"))
-        .when(F.col("next_first").isNotNull(), F.col("next_first.doc_id"))
-        .otherwise(F.col("very_first.doc_id")).alias("next_id"),
-    )
+def range_starts(ids: DataFrame, ranges: int) -> list[int]:
+    """First ids of up to ``ranges`` ranges that hold about as many of the ids each."""
+    shares = [i / ranges for i in range(1, ranges)]
+    found = ids.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] if shares else None
+    return sorted(set(found or []))
+
+
+def _range_of(doc_id: Column, starts: list[int]) -> Column:
+    """How many of the sorted ``starts`` are at most ``doc_id``, by halving; null comes first."""
+    if not starts:
+        return F.when(doc_id.isNull(), -1).otherwise(0)
+    known = F.array(*map(F.lit, starts)) if len(starts) < 8 else F.from_json(F.lit(str(starts)), "array<bigint>")
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.floor((span["low"] + span["high"]) / 2).cast("int")
+        above = F.coalesce(F.get(known, middle) > doc_id, F.lit(True))
+        return F.struct(
+            F.when(above, span["low"]).otherwise(F.least(middle + 1, span["high"])).alias("low"),
+            F.when(above, middle).otherwise(span["high"]).alias("high"),
+        )
+
+    start = F.struct(F.lit(0).alias("low"), F.lit(len(starts)).alias("high"))
+    steps = F.sequence(F.lit(0), F.lit(len(starts).bit_length()))
+    return F.when(doc_id.isNull(), -1).otherwise(F.aggregate(steps, start, halve, lambda span: span["low"]))
 
 
 def edit_sensitivity(docs: DataFrame) -> DataFrame:
     """Fingerprint each document and an edited copy, and compare both and the next document.
 
     The edited copy has the last half of its characters replaced by the beginning of the next
-    document in doc_id order. Null texts are empty. Of rows that share an id, each is kept,
-    and the document before them is followed by the one of smallest text.
+    document in doc_id order; the first follows the last. Null texts are empty and null ids
+    come first. Rows that share an id follow each other in the order of their texts.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = cut_lineage(texts.groupBy("doc_id").count(), "fingerprints")
-    repeats = ids.where("count > 1").limit(1).count()
-    heads = texts.groupBy("doc_id").agg(F.min("text").alias("text")) if repeats else texts
-    order = cut_lineage(following_ids(ids.select("doc_id"), "fingerprints"), "fingerprints")
-    order = order.select(F.col("doc_id").alias("own_id"), "next_id")
-    heads = heads.select(F.col("doc_id").alias("head_id"), F.col("text").alias("head"))
-
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    own = texts.join(order, texts["doc_id"].eqNullSafe(order["own_id"])).select(
-        "doc_id", "next_id", "text", F.char_length("text").cast("bigint").alias("n_chars"), half.alias("half")
-    ).select(
-        "doc_id", "next_id", "n_chars", "half", fingerprint(F.col("text")).alias("fingerprint"),
-        F.expr("substring(text, 1, n_chars - half)").alias("kept"),
+    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = _range_of(F.col("doc_id"), range_starts(texts.select("doc_id"), ranges))
+    # One row for each range. Its first document is also sent to the range before it, as a guest
+    # behind that one's own, so texts are exchanged once and each finds the next one beside it.
+    firsts = sorted((r.part, r.doc_id) for r in texts.groupBy(part.alias("part")).agg(F.min("doc_id").alias("doc_id")).collect())
+    hosts = [(doc_id, firsts[i - 1][0]) for i, (_, doc_id) in enumerate(firsts)]
+    hosts = F.broadcast(spark.createDataFrame(hosts, "first_id bigint, part int"))
+    guests = texts.join(hosts, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    dealt = texts.select(part.alias("part"), F.lit(False).alias("guest"), "doc_id", "text").union(
+        guests.select("part", F.lit(True), "doc_id", "text")
     )
-    edited = own.join(heads, own["next_id"].eqNullSafe(heads["head_id"])).select(
-        "doc_id", "next_id", "n_chars", "fingerprint", F.expr("concat(kept, substring(head, 1, half))").alias("edited")
+    following = Window.partitionBy("part").orderBy("guest", "doc_id", "text")
+    rows = dealt.repartition("part").select("*", fingerprint(F.col("text")).alias("fingerprint")).select(
+        "*", F.lead("text").over(following).alias("next_text"), F.lead("fingerprint").over(following).alias("next_fingerprint"),
+    ).where("not guest")
+
+    n_chars = F.char_length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    prints = rows.select(
+        "doc_id", n_chars.cast("bigint").alias("n_chars"), "fingerprint", "next_fingerprint",
+        F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("next_text", F.lit(1), half)).alias("edited"),
+    ).select(
+        "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), "fingerprint",
+        fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint",
     )
-    prints = cut_lineage(edited.select(
-        "doc_id", "next_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), "fingerprint",
-        fingerprint(F.col("edited")).alias("edited_fingerprint"),
-    ), "fingerprints")
-    next_prints = prints.select(F.col("doc_id").alias("head_id"), F.col("fingerprint").alias("next_fingerprint"))
-    if repeats:
-        next_prints = next_prints.groupBy("head_id").agg(F.min("next_fingerprint").alias("next_fingerprint"))
-    return prints.join(next_prints, prints["next_id"].eqNullSafe(next_prints["head_id"])).select(
+    prints = cut_lineage(prints, "fingerprints")
+    return prints.select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),

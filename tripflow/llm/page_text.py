@@ -30,11 +30,15 @@ _STRUCTURE = 3
 
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
-    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "rp rt ruby s samp small span strike strong sub sup svg time tt u var wbr".split()
+) | set(  # formulas
+    "annotation annotation-xml math menclose merror mfrac mi mmultiscripts mn mo mover mpadded "
+    "mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+    "munderover semantics".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Their content is no text of the page.
-HIDDEN = set("head iframe math noscript object script select style svg template textarea".split())
+HIDDEN = set("annotation annotation-xml head iframe noscript object script select style svg template textarea".split())
 # A start tag of these ends an open element of the same group.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -54,14 +58,47 @@ CLUTTER_WORDS = set(
     "recommended related replies reply search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL
-)
+# Elements nested deeper are read as if beside each other, as browsers do at some depth.
+MAX_DEPTH = 200
+_OPENING = re.compile(r"<!--.*?(?:-->|\Z)|<(?:[!?]|(/?)([a-zA-Z][^\s/>]*))", re.DOTALL)
+_STOP = re.compile(r"[>\"']")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
+class TagReader:
+    """Finds the tags of a page in time linear in its length, however broken it is.
+
+    A ``>`` inside quotes ends no tag. Once a tag has no end that way, some quote is open for
+    good, and from there on quotes mean nothing.
+    """
+
+    def __init__(self, html: str):
+        self.html, self.last, self.quotes = html, html.rfind(">"), True
+
+    def _end(self, at: int) -> int:
+        start = at
+        while self.quotes:
+            stop = _STOP.search(self.html, at)
+            if stop and stop[0] == ">":
+                return stop.start()
+            at = self.html.find(stop[0], stop.end()) + 1 if stop else 0
+            self.quotes = at > 0
+        return self.html.find(">", start) if start <= self.last else -1
+
+    def next(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """(start, end, slash, name, attributes) of the next tag; comments have no name."""
+        while match := _OPENING.search(self.html, at):
+            at = match.end()
+            if match[0].startswith("<!--"):
+                return match.start(), at, "", "", ""
+            end = self._end(at)
+            if end >= 0:
+                return match.start(), end + 1, match[1] or "", (match[2] or "").lower(), self.html[at:end]
+        return None
+
+
 class Element:
     """An open element, how it is marked as clutter, and how much text it holds.
 
@@ -117,17 +154,17 @@ def blocks_of(html: str) -> list[Block]:
                 return
 
     at = 0
+    tags = TagReader(html)
     while True:
-        match = _MARKUP.search(html, at)
-        piece = html[at : match.start() if match else len(html)]
+        tag = tags.next(at)
+        piece = html[at : tag[0] if tag else len(html)]
         if piece:
             held.append(piece)
             if any(e.name == "a" for e in stack):
                 linked += len(piece)
-        if not match:
+        if not tag:
             break
-        at = match.end()
-        end, name, attributes = match[1], (match[2] or "").lower(), match[3] or ""
+        _, at, end, name, attributes = tag
         if not name:
             continue
         if name not in INLINE:
@@ -137,7 +174,8 @@ def blocks_of(html: str) -> list[Block]:
         if end:
             close({name}, set() if name not in INLINE else ENDS_PARAGRAPH)
             continue
-        if name in HIDDEN:
+        empty = attributes.endswith("/")
+        if name in HIDDEN and not (empty and name == "svg"):
             if name == "head":
                 closing = re.compile(r"</head\s*>|(?=<body\b)", re.IGNORECASE).search(html, at)
             else:
@@ -147,15 +185,15 @@ def blocks_of(html: str) -> list[Block]:
         if name in ENDS_PARAGRAPH:
             close({"p"}, ENDS_PARAGRAPH - {"p"})
         close(CLOSES.get(name, set()), {"ul", "ol", "dl", "table"})
-        if name not in VOID and not attributes.endswith("/"):
+        if name not in VOID and not empty and len(stack) < MAX_DEPTH:
             names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
             root = name in ("html", "body") or name in ARTICLE
             whole = not root and not CLUTTER_WORDS.isdisjoint(names.split())
             part = not root and not CLUTTER_WORDS.isdisjoint(_WORDS.findall(names))
             inside = any(e.name in ARTICLE for e in stack)
-            tag = name in CLUTTER_TAGS and not (name == "header" and inside)
-            loose = not whole and (name == "form" or not tag)
-            stack.append(Element(name, tag or part, loose, stack.copy() if name in ARTICLE else []))
+            usual = name in CLUTTER_TAGS and not (name == "header" and inside)
+            loose = not whole and (name == "form" or not usual)
+            stack.append(Element(name, usual or part, loose, stack.copy() if name in ARTICLE else []))
             if name in ARTICLE:
                 articles.append(stack[-1])
     flush()
@@ -238,13 +276,15 @@ def main_text(model: crf.LinearChain, pages: list[str]) -> list[str]:
 def extract(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """(page_id, url, text, n_chars) of each row of ``pages``.
 
-    The model is fitted on up to ``sample`` pages with an article, picked by a hash of their id. Null and
-    empty pages, and those without an article, have an empty text. Rows are independent.
+    The model is fitted on up to ``sample`` pages with an article, picked by a hash of their id,
+    and only those reach the driver. Null and empty pages, and those without an article, have
+    an empty text. Rows are independent.
     """
-    chosen = (
-        pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s/>]")).select("page_id", "html")
-        .orderBy(F.xxhash64("page_id"), "page_id", F.xxhash64("html")).limit(sample).collect()
-    )
+    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s/>]"))
+    key = F.xxhash64("page_id", "html").alias("key")
+    keys = marked.select(F.xxhash64("page_id").alias("order"), key).orderBy("order", "key").limit(sample)
+    chosen = marked.select(key, "html").join(F.broadcast(keys.select("key").distinct()), "key", "left_semi")
+    chosen = sorted(chosen.dropDuplicates(["key"]).collect())
     shared = Shared(pages.sparkSession, fit([r.html for r in chosen]))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

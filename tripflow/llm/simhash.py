@@ -200,15 +200,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 def keep_first(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: that of the smallest id.
 
-    Columns stay as they are. Rows that repeat a doc_id are one document, as are all rows
-    without an id; rows are never compared by other columns than ``text``.
+    Columns stay as they are. Texts decide alone: rows that share an id, or have none, stay if
+    their texts differ enough. Of rows with equal id and text one stays.
     """
-    groups = near_duplicates(docs, shingle, radius)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")
-    ).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    # Ids may repeat or be null, so a row goes by its id and text, rows without an id last.
+    key = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.xxhash64("text").alias("hash"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, radius)
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("kept_key")).count()
+    first = cut_lineage(first, "simhash")
+    kept = docs.withColumn("kept_key", key).join(first, "kept_key", "left_semi")
+    if first.where("count > 1").limit(1).count():
+        kept = kept.dropDuplicates(["kept_key"])
+    return kept.select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
