@@ -35,6 +35,7 @@ from tripflow.sources.topics import (
     read_published,
     read_topic,
 )
+from tripflow.streaming.resent import content_digest
 from tripflow.streaming.sinks import (
     publish_changelog_counts,
     query_landed,
@@ -522,7 +523,9 @@ def run_dedupe_resent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride messages with repeats of the same key and value within 10 minutes dropped."""
     configure(spark)
     msgs = read_topic(spark, message_store(data_dir), "rides").filter(F.col("value").isNotNull())
-    return keep_spaced(msgs, ["key", "value"], ["timestamp", "partition", "offset"], "timestamp", 600).select(
+    # Grouping by a digest keeps message bodies out of keys and comparisons.
+    msgs = msgs.withColumn("digest", content_digest("key", "value"))
+    return keep_spaced(msgs, ["digest"], ["timestamp", "partition", "offset"], "timestamp", 600).select(
         "partition", "offset", "key", "value", "timestamp"
     )
 

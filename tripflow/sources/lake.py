@@ -61,8 +61,9 @@ def backfill(spark: SparkSession, sources: list[str], dst: str, service: str,
     )
     out = selected.select(*[f.name for f in schema.fields], "service", "year", "month")
     # Rows are clustered by their target partition before writing, so each task writes
-    # few files; the pickup time splits one very large month over several tasks.
-    out = out.repartitionByRange("service", "year", "month", schema.fields[1].name)
+    # few files; the time of the trip splits one very large month over several tasks.
+    time = next(f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType))
+    out = out.repartitionByRange("service", "year", "month", time)
     _dynamic_overwrite(out, dst, ["service", "year", "month"])
     return spark.read.schema(out.schema).parquet(dst)
 

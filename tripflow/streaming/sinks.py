@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.operators.sequences import running_count
+from tripflow.streaming.snapshots import Snapshots
 
 
 def run_until_done(query: StreamingQuery, timeout_seconds: int | None = None) -> StreamingQuery:
@@ -70,22 +71,6 @@ def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> Da
     )
 
 
-def _snapshot_before(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
-    """Per-key totals (``_snap_key``, ``_total``) of the latest snapshot written before
-    batch ``batch_id``.
-
-    Batches of the query run with consecutive ids and every snapshot holds at least the
-    NULL-key row, so snapshot ``batch_id - 1`` is read directly (its folder alone is
-    scanned); only if it is missing are the earlier snapshot ids listed.
-    """
-    snapshots = spark.read.parquet(state)
-    previous = snapshots.filter(F.col("batch_id") == batch_id - 1)
-    if previous.limit(1).count() == 0:
-        ids = [r[0] for r in snapshots.select("batch_id").distinct().collect() if r[0] < batch_id]
-        previous = snapshots.filter(F.col("batch_id") == max(ids))
-    return previous.select("_snap_key", "_total")
-
-
 def publish_changelog_counts(df: DataFrame, key: str, order_col: str, path: str, topic: str,
                              checkpoint: str, state: str, trigger: dict | None = None,
                              chunk_size: int = 1 << 16) -> StreamingQuery:
@@ -93,22 +78,21 @@ def publish_changelog_counts(df: DataFrame, key: str, order_col: str, path: str,
 
     Each micro-batch numbers its messages per key with ``running_count`` (offset chunks,
     so a key holding a large share of a batch is still split over many tasks), adds the
-    key's total from the snapshot written by the previous batch, publishes the rows to
-    ``topic=<topic>/batch_id=<n>`` and writes the new per-key totals as snapshot ``n``.
-    A replayed batch reads the same earlier snapshot and overwrites its own output, so a
-    restart never counts a message twice. ``order_col`` must be unique within a key.
+    key's total from the batches before, publishes the rows to
+    ``topic=<topic>/batch_id=<n>`` and hands the new totals on. A replayed batch finds the
+    same totals and overwrites its own output, so a restart never counts a message twice.
+    ``order_col`` must be unique within a key.
     """
     target = f"{path}/topic={topic}"
-    # Snapshot -1 stands before the first batch: one row giving the NULL key a total of
-    # 0, so the folder is visible as a partition. "ignore" never replaces it.
-    df.sparkSession.createDataFrame([(None, 0)], "_snap_key string, _total bigint").write.mode(
-        "ignore"
-    ).parquet(f"{state}/batch_id=-1")
+    totals = Snapshots(state, "_snap_key string, _total bigint")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn(key, F.col(key).cast("string"))
-        prior = _snapshot_before(spark, state, batch_id)
+        # Read once: numbering and totals both need the rows.
+        stored = f"{state}/rows/{batch_id % 2}"
+        batch.withColumn(key, F.col(key).cast("string")).write.mode("overwrite").parquet(stored)
+        rows = spark.read.parquet(stored)
+        prior = totals.before(spark, batch_id)
         numbered = running_count(rows, [key], order_col, chunk_size=chunk_size, name="_in_batch")
         counted = (
             numbered.join(prior, numbered[key].eqNullSafe(prior["_snap_key"]), "left")
@@ -119,11 +103,8 @@ def publish_changelog_counts(df: DataFrame, key: str, order_col: str, path: str,
             F.col(key).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
             *[c for c in counted.columns if c not in (key, "value")], F.col(key).alias("_key_text"),
         ).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-        totals = rows.groupBy(F.col(key).alias("_batch_key")).agg(F.count(F.lit(1)).alias("_added"))
-        prior.join(totals, prior["_snap_key"].eqNullSafe(totals["_batch_key"]), "full").select(
-            F.coalesce("_snap_key", "_batch_key").alias("_snap_key"),
-            (F.coalesce("_total", F.lit(0)) + F.coalesce("_added", F.lit(0))).alias("_total"),
-        ).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        added = rows.groupBy(F.col(key).alias("_snap_key")).agg(F.count(F.lit(1)).alias("_total"))
+        totals.save(prior.union(added).groupBy("_snap_key").agg(F.sum("_total").alias("_total")), batch_id)
 
     return (
         df.writeStream.foreachBatch(write_batch)
