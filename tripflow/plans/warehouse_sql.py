@@ -145,6 +145,17 @@ FROM f
 GROUP BY 1, 2, 3
 """
 
+REFRESHED_MART_SQL = f"""
+SELECT m.*, m.revenue_month IN (
+         SELECT date_trunc('month', timezone('UTC', lpep_pickup_datetime)) FROM green_trips
+         WHERE source_file LIKE '%_tripdata_2021-12%'
+         UNION ALL
+         SELECT date_trunc('month', timezone('UTC', tpep_pickup_datetime)) FROM yellow_trips
+         WHERE source_file LIKE '%_tripdata_2021-12%'
+       ) AS refreshed
+FROM ({MONTHLY_ZONE_REVENUE_SQL}) m
+"""
+
 STAGED_FHV_TRIPS_SQL = """
 SELECT dispatching_base_num, timezone('UTC', pickup_datetime) AS pickup_datetime,
        timezone('UTC', dropoff_datetime) AS dropoff_datetime,

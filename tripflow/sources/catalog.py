@@ -157,6 +157,28 @@ def list_partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     return out
 
 
+def drop_partitions(spark: SparkSession, table: str, part_col: str, values: list[str], batch: int = 100) -> None:
+    """Drop the partitions of these values, ``batch`` at a time; absent ones are passed over."""
+    for start in range(0, len(values), batch):
+        specs = ", ".join(f"PARTITION ({part_col}='{v}')" for v in values[start:start + batch])
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions that ``df`` has rows for; all others keep their files.
+
+    ``df`` must not read the table itself.
+    """
+    spark = df.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def expire_partitions(spark: SparkSession, table: str, part_col: str, days: int,
                       as_of: str, batch: int = 100) -> list[str]:
     """Drop day partitions older than ``as_of`` minus ``days``; their files are deleted.
@@ -170,9 +192,7 @@ def expire_partitions(spark: SparkSession, table: str, part_col: str, days: int,
         for spec in list_partitions(spark, table)
         if spec[part_col] != "__HIVE_DEFAULT_PARTITION__" and spec[part_col] < cutoff
     ]
-    for start in range(0, len(dropped), batch):
-        specs = ", ".join(f"PARTITION ({part_col}='{v}')" for v in dropped[start:start + batch])
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    drop_partitions(spark, table, part_col, dropped, batch)
     return dropped
 
 
@@ -204,13 +224,7 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
     merged = kept.unionByName(updates.select(*target.columns))
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     merged.write.partitionBy(part_col).parquet(staging)
-    setting = "spark.sql.sources.partitionOverwriteMode"
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, "dynamic")
-    try:
-        spark.read.parquet(staging).select(*target.columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(setting, earlier)
+    overwrite_partitions(spark.read.parquet(staging), table)
     return spark.table(table)
 
 
