@@ -123,6 +123,20 @@ def test_day_range_reads_only_matching_partitions(spark):
     assert "PushedFilters: [IsNotNull(VendorID), EqualTo(VendorID,1)]" in plan
 
 
+def test_day_partitions_are_written_once_until_the_trips_change(spark, tmp_path):
+    trips = spark.read.parquet(f"{sf_dir('0.001')}/yellow_trips.parquet")
+    trips.where("VendorID = 1").write.parquet(f"{tmp_path}/yellow_trips.parquet")
+    first, again = (spark.table(layout.partitioned_yellow(spark, str(tmp_path))) for _ in range(2))
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles())
+    assert first.count() == trips.where("VendorID = 1").count()
+    plan = _plan(layout.distinct_vendors(spark, layout.partitioned_yellow(spark, str(tmp_path)), "2020-06-01", "2020-06-30"))
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan
+    trips.where("VendorID = 2").write.mode("append").parquet(f"{tmp_path}/yellow_trips.parquet")
+    changed = spark.table(layout.partitioned_yellow(spark, str(tmp_path)))
+    assert changed.count() == trips.where("VendorID IN (1, 2)").count()
+    assert not set(changed.inputFiles()) & set(first.inputFiles())
+
+
 def test_fact_broadcasts_zones_and_stays_in_the_jvm(spark):
     plan = _plan(warehouse.run_monthly_zone_revenue(spark, sf_dir("0.001")))
     assert "BroadcastHashJoin" in plan

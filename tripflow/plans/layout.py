@@ -20,6 +20,7 @@ from tripflow.operators.joins import not_in
 from tripflow.plans.warehouse import stage_yellow
 from tripflow.session import configure, run_dir
 from tripflow.sources.catalog import (
+    clustered,
     clustered_table,
     delete_where,
     describe_tables,
@@ -28,14 +29,18 @@ from tripflow.sources.catalog import (
     external_table,
     partition_key,
     partition_stats,
+    register_partitioned,
     scan_range,
     upsert,
 )
 from tripflow.sources.lake import file_month, file_year
 from tripflow.sources.tables import ALL_TABLES, load, table_path
+from tripflow.sources.versions import derived
 
 YELLOW_COLUMNS = [f.name for f in schemas.YELLOW.fields]
 PARTITIONED_NAME = "yellow_tripdata_partitioned"
+# Partition column, order inside a partition, and what splits a busy day further.
+DAY_LAYOUT = ("pickup_date", ["VendorID"], ["tpep_pickup_datetime"])
 
 
 def _fresh_database(spark: SparkSession, kind: str) -> str:
@@ -44,6 +49,10 @@ def _fresh_database(spark: SparkSession, kind: str) -> str:
     return name
 
 
+def _with_day(raw: DataFrame) -> DataFrame:
+    return raw.select(*YELLOW_COLUMNS).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+
+
 def build_partitioned_yellow(spark: SparkSession, data_dir: str, database: str) -> str:
     """Register the raw yellow files as an external table, then build the table
     partitioned by pickup day and ordered by vendor within each partition."""
@@ -51,10 +60,21 @@ def build_partitioned_yellow(spark: SparkSession, data_dir: str, database: str)
         spark, f"`{database}`.yellow_tripdata_external", "parquet", [table_path(data_dir, "yellow_trips")]
     )
     name = f"`{database}`.{PARTITIONED_NAME}"
-    clustered_table(
-        raw.select(*YELLOW_COLUMNS).withColumn("pickup_date", F.to_date("tpep_pickup_datetime")),
-        name, "pickup_date", ["VendorID"], tie_break=["tpep_pickup_datetime"],
-    )
+    clustered_table(_with_day(raw), name, *DAY_LAYOUT)
+    return name
+
+
+def partitioned_yellow(spark: SparkSession, data_dir: str) -> str:
+    """The day-partitioned table for reading: its files are written once and serve every job
+    until the raw trips change."""
+    source = table_path(data_dir, "yellow_trips")
+
+    def write(path: str) -> None:
+        clustered(_with_day(spark.read.parquet(source)), *DAY_LAYOUT).write.partitionBy("pickup_date").parquet(path)
+
+    path = derived(spark, "yellow_by_day", source, write)
+    name = f"`{_fresh_database(spark, 'part')}`.{PARTITIONED_NAME}"
+    register_partitioned(spark, name, path)
     return name
 
 
@@ -104,21 +124,21 @@ def run_partitioned_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_distinct_vendors_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct yellow vendors in June 2020, from June's partitions only."""
     configure(spark)
-    table = build_partitioned_yellow(spark, data_dir, _fresh_database(spark, "part"))
+    table = partitioned_yellow(spark, data_dir)
     return distinct_vendors(spark, table, "2020-06-01", "2020-06-30")
 
 
 def run_vendor_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor 1's yellow trips from June 2020 to December 2021."""
     configure(spark)
-    table = build_partitioned_yellow(spark, data_dir, _fresh_database(spark, "part"))
+    table = partitioned_yellow(spark, data_dir)
     return vendor_trips(spark, table, 1, "2020-06-01", "2021-12-31")
 
 
 def run_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day partition of the yellow table, largest first."""
     configure(spark)
-    table = build_partitioned_yellow(spark, data_dir, _fresh_database(spark, "part"))
+    table = partitioned_yellow(spark, data_dir)
     return partition_stats(spark, table, "pickup_date", PARTITIONED_NAME)
 
 

@@ -86,10 +86,9 @@ def time_partition(ts_col: str, grain: str = "day") -> Column:
     return F.date_trunc(grain, F.col(ts_col))
 
 
-def clustered_table(df: DataFrame, name: str, part_col: str, cluster_by: list[str],
-                    tie_break: list[str] | None = None) -> DataFrame:
-    """Write ``df`` partitioned by ``part_col`` with rows ordered by ``cluster_by`` inside
-    each partition; rerun it to recluster.
+def clustered(df: DataFrame, part_col: str, cluster_by: list[str],
+              tie_break: list[str] | None = None) -> DataFrame:
+    """``df`` dealt out for writing by ``part_col``, ordered by ``cluster_by`` inside each partition.
 
     Rows are range-partitioned on the partition column, the clustering columns and a
     tie-break, so one very large partition value is still split over many tasks, and
@@ -97,11 +96,24 @@ def clustered_table(df: DataFrame, name: str, part_col: str, cluster_by: list[st
     min/max statistics for block skipping).
     """
     keys = [part_col, *cluster_by, *(tie_break or [])]
-    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(part_col, *cluster_by)
+    return df.repartitionByRange(*keys).sortWithinPartitions(part_col, *cluster_by)
+
+
+def clustered_table(df: DataFrame, name: str, part_col: str, cluster_by: list[str],
+                    tie_break: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as a table partitioned and ordered by ``clustered``; rerun it to recluster."""
+    laid_out = clustered(df, part_col, cluster_by, tie_break)
     laid_out.write.mode("overwrite").partitionBy(part_col).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
+def register_partitioned(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make a stored folder of partitions a table; dropping the table leaves the folder."""
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    return spark.table(name)
+
+
 def partitioned_table(df: DataFrame, name: str, ts_col: str, grain: str = "day",
                       part_col: str = "pickup_date") -> DataFrame:
     """Partition a table by the day (default), hour, month or year of ``ts_col``."""

@@ -7,6 +7,7 @@ half of one. Earlier results stay for readers that still use them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -50,3 +51,27 @@ def current(spark: SparkSession, name: str) -> str:
     if not pointers:
         raise LookupError(f"nothing is published as {name!r}")
     return f"{shared_root(spark)}/tripflow/named/{name}/{pointers[-1][1]}"
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files below ``path``; their content is not read."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed = where.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(where, True)
+    found = []
+    while listed.hasNext():
+        status = listed.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
+def derived(spark: SparkSession, name: str, source: str, write: Callable[[str], None]) -> str:
+    """The folder of a result derived from the files below ``source``.
+
+    ``write`` runs only if no earlier job stored the result for these very files. Where it
+    comes to do something else, give the result another name.
+    """
+    name = f"{name}/{files_state(spark, source)}"
+    try:
+        return current(spark, name)
+    except LookupError:
+        return publish(spark, name, write)
