@@ -2,6 +2,7 @@
 physical plans the layout promises (partition pruning, pushed filters, broadcast)."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -71,20 +72,27 @@ def test_incremental_ingest_loads_each_file_once(spark):
     assert loaded == [] and out.count() == green.count()
 
 
-def test_upsert_rewrites_touched_partitions_and_is_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
-    db = "upsert_test_db"
-    ensure_database(spark, db, f"{root}/{db}.db")
-    spark.sql(f"DROP TABLE IF EXISTS {db}.t")
-    target = spark.createDataFrame([("a", 1, "2021-01"), ("b", 2, "2021-02")], "id string, v int, m string")
-    target.write.partitionBy("m").saveAsTable(f"{db}.t")
-    jan_dir = f"{root}/{db}.db/t/m=2021-01"
-    before = sorted(os.listdir(jan_dir))
-    updates = spark.createDataFrame([("b", 20, "2021-02"), ("c", 3, "2021-02")], "id string, v int, m string")
-    for _ in range(2):
-        merged = upsert(spark, f"{db}.t", updates, ["id"], "m", f"{root}/staging")
-        assert sorted((r.id, r.v) for r in merged.collect()) == [("a", 1), ("b", 20), ("c", 3)]
-    assert sorted(os.listdir(jan_dir)) == before
+def test_upsert_rewrites_only_buckets_with_changed_rows(spark, tmp_path):
+    ensure_database(spark, "upsert_test_db", f"{tmp_path}/db")
+    columns = "id string, v int, m string, b int"
+    spark.createDataFrame(
+        [("a", 1, "2021-01", 0), ("b", 2, "2021-02", 0), ("d", None, "2021-02", 1), (None, 5, "2021-02", 2)], columns
+    ).write.partitionBy("m", "b").saveAsTable("upsert_test_db.t")
+
+    def files():
+        return {os.path.relpath(f, f"{tmp_path}/db/t") for f in glob.glob(f"{tmp_path}/db/t/m=*/b=*/*.parquet")}
+
+    before = files()
+    # "d" comes as it is stored; "b" changes, "c" is new, and the row without a key is replaced.
+    updates = spark.createDataFrame(
+        [("b", 20, "2021-02", 0), ("c", 3, "2021-03", 0), ("d", None, "2021-02", 1), (None, 6, "2021-02", 2)], columns)
+    merged = upsert(spark, "upsert_test_db.t", updates, ["id"], ["m", "b"])
+    want = [("", 6), ("a", 1), ("b", 20), ("c", 3), ("d", None)]
+    assert sorted((r.id or "", r.v) for r in merged.collect()) == want
+    after = files()
+    assert {os.path.dirname(f) for f in before & after} == {"m=2021-01/b=0", "m=2021-02/b=1"}
+    again = upsert(spark, "upsert_test_db.t", updates, ["id"], ["m", "b"])
+    assert sorted((r.id or "", r.v) for r in again.collect()) == want and files() == after
 
 
 def test_expired_partitions_leave_storage(spark):

@@ -177,17 +177,17 @@ def run_upsert_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     yellow = load(spark, data_dir, "yellow_trips")
     june = 2021 * 12 + 6
-    target = stage_yellow(yellow.filter(_file_month_index() <= june))
-    updates = stage_yellow(yellow.filter(_file_month_index() >= june))
-    month = F.date_format("pickup_datetime", "yyyy-MM")
-    database = _fresh_database(spark, "staged")
-    table = f"`{database}`.stg_yellow_tripdata"
-    target.withColumn("pickup_month", month).write.partitionBy("pickup_month").saveAsTable(table)
-    merged = upsert(
-        spark, table, updates.withColumn("pickup_month", month), ["tripid"], "pickup_month",
-        run_dir(spark, "staging"),
+    parts = {
+        "pickup_month": F.date_format("pickup_datetime", "yyyy-MM"),
+        "trip_bucket": partition_key("hash", "tripid", buckets=4),
+    }
+    target, updates = (
+        stage_yellow(yellow.filter(files)).withColumns(parts)
+        for files in (_file_month_index() <= june, _file_month_index() >= june)
     )
-    return merged.drop("pickup_month")
+    table = f"`{_fresh_database(spark, 'staged')}`.stg_yellow_tripdata"
+    target.hint("rebalance", *map(F.col, parts)).write.partitionBy(*parts).saveAsTable(table)
+    return upsert(spark, table, updates, ["tripid"], list(parts)).drop(*parts)
 
 
 def run_describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.sources.files import cut_lineage
 
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
@@ -221,22 +222,37 @@ def delete_where(spark: SparkSession, table: str, predicate: Column, staging_roo
 
 
 def upsert(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
-           part_col: str, staging_root: str) -> DataFrame:
+           part_cols: list[str]) -> DataFrame:
     """Merge ``updates`` into a partitioned table: rows whose keys appear in the updates are
-    replaced whole, new keys are added, and only the partitions the updates touch are
-    rewritten (dynamic partition overwrite). Merging the same updates again changes nothing.
+    replaced whole, and new keys are added.
 
-    A key must always map to the same partition value.
+    Updates that the table holds already are set aside first. Only partitions with a changed
+    or new row are rewritten, so merging the same updates again leaves every file in place.
+    With a hash bucket of the key as second partition column, a few late rows rewrite a few
+    buckets of their partition instead of all of it.
+
+    Table and updates hold one row per key, and a key must always map to the same partition.
+    A null key equals another null key.
     """
     target = spark.table(table)
-    touched = updates.select(part_col).distinct()
-    kept = target.join(touched, part_col, "left_semi").join(
-        updates.select(*keys), keys, "left_anti"
-    )
-    merged = kept.unionByName(updates.select(*target.columns))
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.partitionBy(part_col).parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), table)
+    part = F.concat_ws("/", *part_cols)
+
+    def stored_with(rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """The partitions that rows belong to, and what the table holds there; no others are read."""
+        parts = [r[0] for r in rows.select(part).distinct().collect()]
+        return parts, target.where(part.isin(parts))
+
+    def without(rows: DataFrame, other: DataFrame, columns: list[str]) -> DataFrame:
+        other = other.select(*(F.col(c).alias(f"other_{c}") for c in columns))
+        same = [rows[c].eqNullSafe(other[f"other_{c}"]) for c in columns]
+        return rows.join(other, same, "left_anti")
+
+    given = cut_lineage(updates.select(*target.columns), "updates")
+    changed = cut_lineage(without(given, stored_with(given)[1], target.columns), "updates")
+    parts, stored = stored_with(changed)
+    if parts:
+        merged = cut_lineage(without(stored, changed, keys).unionByName(changed), "merged")
+        overwrite_partitions(merged.hint("rebalance", *(F.col(c) for c in part_cols)), table)
     return spark.table(table)
 
 
