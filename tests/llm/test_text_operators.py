@@ -93,9 +93,11 @@ def test_simhash_groups_match_all_pairs(spark, texts):
     assert sorted(r.doc_id for r in kept) == sorted(set(root.values()))
 
 
-@pytest.mark.parametrize("crowd", [3, 20_000])
-def test_repeats_match_brute_force(spark, texts, crowd, monkeypatch):
+@pytest.mark.parametrize("crowd,range_bytes", [(3, 32 << 20), (20_000, 32 << 20), (3, 1000), (20_000, 1000)])
+def test_repeats_match_brute_force(spark, texts, crowd, range_bytes, monkeypatch):
     monkeypatch.setattr(suffix_runs, "CROWD", crowd)
+    monkeypatch.setattr(suffix_runs, "RANGE_BYTES", range_bytes)
+    monkeypatch.setattr(suffix_runs, "MOST_BORDERS", 3)
     size = suffix_runs.LENGTH
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[i : i + size] for t in data for i in range(len(t) - size + 1))
@@ -391,3 +393,10 @@ def test_operators_accept_tables_without_rows(spark):
         order_minhash.edit_sensitivity(docs), language.predict(docs, language.build_filter(docs.withColumn("lang", F.lit("a")))),
     ):
         assert out.collect() == []
+
+
+def test_rows_that_repeat_id_and_text_lose_it(spark):
+    long, short = "Ein langer Satz ohne Ende. " * 9, "kurz"
+    docs = spark.createDataFrame([(1, long), (1, long), (2, short), (2, short)], "doc_id int, text string")
+    out = suffix_runs.repeat_report(docs).collect()
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in out) == [(1, len(long), len(long))] * 2 + [(2, 4, 0)] * 2

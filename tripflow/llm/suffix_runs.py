@@ -33,6 +33,9 @@ CONTEXT = 50
 CROWD = 20_000
 # Text bytes for each range of the exchange.
 RANGE_BYTES = 32 << 20
+# Ranges with borders of their own. Where more are needed, each is divided by a hash of the
+# context, so the borders and their sample stay this small however long the texts are.
+MOST_BORDERS = 1024
 # Text bytes looked at together.
 _GROUP_BYTES = 8 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -203,8 +206,8 @@ _RUN = ("part int, shared binary, sizes binary, tails binary, items binary, left
         "doc_ids array<{id}>, keys array<int>")
 
 
-def _make_runs(borders, kind: pa.DataType):
-    """Sorted runs of the suffixes at repeated anchors, one for each range."""
+def _make_runs(borders, pieces: int, kind: pa.DataType):
+    """Sorted runs of the suffixes at repeated anchors, one for each piece of each range."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         limits = borders.value
@@ -236,12 +239,12 @@ def _make_runs(borders, kind: pa.DataType):
                     for k in range(low, high + 1):
                         string = around[high - k : high - k + LENGTH]
                         items.append((b"\1" + string, b"", row, at - k, 0, 0))
-                yield from _runs(sorted(items), done, limits, batch, kind)
+                yield from _runs(sorted(items), done, limits, pieces, batch, kind)
 
     return make
 
 
-def _runs(items: list[tuple], done: list[tuple], limits: list[bytes], batch: pa.RecordBatch, kind):
+def _runs(items: list[tuple], done: list[tuple], limits: list[bytes], pieces: int, batch: pa.RecordBatch, kind):
     """Cut sorted items at the range borders; settled spans ride along as items without text."""
     by_part: dict[int, list] = {}
     last = None
@@ -253,7 +256,8 @@ def _runs(items: list[tuple], done: list[tuple], limits: list[bytes], batch: pa.
             continue
         last = item
         key = string[: CONTEXT + 1] if string[0] == 0 else string
-        by_part.setdefault(bisect_right(limits, key), []).append(item)
+        piece = xxhash.xxh3_64_intdigest(key) % pieces
+        by_part.setdefault(bisect_right(limits, key) * pieces + piece, []).append(item)
     for part, own in by_part.items():
         table = np.array([(row, at, low, high, len(left)) for _, left, row, at, low, high in own], _ITEM)
         yield _run_row(part, front_code([i[0] for i in own]), table, b"".join(i[1] for i in own), batch, kind)
@@ -262,7 +266,7 @@ def _runs(items: list[tuple], done: list[tuple], limits: list[bytes], batch: pa.
         table = np.zeros(2 * len(merged), _ITEM)
         table["row"] = np.repeat(merged[:, 0], 2)
         table["at"] = merged[:, 1:].ravel()
-        part = int(merged[:, 1].sum() % (len(limits) + 1))
+        part = int(merged[:, 1].sum() % ((len(limits) + 1) * pieces))
         yield _run_row(part, (b"", b"", b""), table, b"", batch, kind)
 
 
@@ -371,7 +375,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     arrow = pa.string() if kind == "string" else pa.int64() if kind == "bigint" else pa.int32()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = int(size // RANGE_BYTES) + 1
+    needed = int(size // RANGE_BYTES) + 1
+    ranges = min(needed, MOST_BORDERS)
     # About 50 anchors for each border; 2 / (LENGTH - CONTEXT + 2) of the places are anchors.
     rate = max(1, int(size / ((LENGTH - CONTEXT) / 2) / (50 * ranges)))
     texts = docs.select("doc_id", "key", "text")
@@ -391,7 +396,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     held = places.withColumnsRenamed({"doc_id": "held_id", "key": "held_key"})
     rows = docs.join(held, docs["doc_id"].eqNullSafe(held["held_id"]) & (docs["key"] == held["held_key"]))
     runs = rows.select(*docs.columns, "plain", "crowded").mapInArrow(
-        _make_runs(Shared(spark, borders), arrow), _RUN.format(id=kind)
+        _make_runs(Shared(spark, borders), -(-needed // ranges), arrow), _RUN.format(id=kind)
     )
     spans = runs.groupBy("part").applyInArrow(
         _merge_range(arrow), f"doc_id {kind}, key int, start bigint, end bigint"
@@ -430,8 +435,8 @@ def _pairs(spans: pa.Scalar) -> list[tuple[int, int]]:
 def repeat_report(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``, what removing all repeated strings leaves of its text's bytes.
 
-    A null text is empty. A repeated row is another document with the same text only in
-    count: rows with the same doc_id and text are one document.
+    A null text is empty. Each row is a document of its own, so rows that repeat a doc_id and
+    its text lose all of it, as any two documents with the same long text do.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
