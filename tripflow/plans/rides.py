@@ -26,7 +26,7 @@ from tripflow.functions.time import TIME_FORMAT, duration, format_time
 from tripflow.operators.sequences import keep_spaced, sessionize
 from tripflow.session import configure, run_dir
 from tripflow.sources.files import cut_lineage
-from tripflow.sources.tables import load
+from tripflow.sources.tables import load, table_path
 from tripflow.sources.topics import (
     TopicStore,
     last_per_key,
@@ -64,8 +64,8 @@ YELLOW_FIELDS = [
 
 
 def message_store(data_dir: str) -> TopicStore:
-    """The ride topics as landed in a data folder."""
-    return TopicStore(path=data_dir, glob="ride_messages.parquet")
+    """The ride topics as landed in a data folder, in one file or a folder of files."""
+    return TopicStore(path=table_path(data_dir, "ride_messages"), glob="*")
 
 
 def rides(spark: SparkSession, data_dir: str, stream: bool) -> DataFrame:
