@@ -51,6 +51,7 @@ def folders(tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     rides.run_enrich_rides_with_zones,
+    rides.run_live_distinct_vendors,
 ], ids=lambda job: job.__name__)
 def test_job_reads_every_file_of_the_topics(spark, folders, job):
     one, several = (normalize(job(spark, folder).collect()) for folder in folders)
