@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import normalize
-from tripflow.plans import rides
+from tripflow.plans import live, rides
 
 START = dt.datetime(2021, 3, 1, 10, tzinfo=dt.timezone.utc)
 COLUMNS = pa.schema([
@@ -52,6 +52,7 @@ def folders(tmp_path_factory):
 @pytest.mark.parametrize("job", [
     rides.run_enrich_rides_with_zones,
     rides.run_live_distinct_vendors,
+    live.run_late_ride_window_counts,
 ], ids=lambda job: job.__name__)
 def test_job_reads_every_file_of_the_topics(spark, folders, job):
     one, several = (normalize(job(spark, folder).collect()) for folder in folders)
