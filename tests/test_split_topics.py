@@ -53,6 +53,7 @@ def folders(tmp_path_factory):
     rides.run_enrich_rides_with_zones,
     rides.run_live_distinct_vendors,
     live.run_late_ride_window_counts,
+    rides.run_ride_count_changelog,
 ], ids=lambda job: job.__name__)
 def test_job_reads_every_file_of_the_topics(spark, folders, job):
     one, several = (normalize(job(spark, folder).collect()) for folder in folders)
