@@ -54,6 +54,7 @@ def folders(tmp_path_factory):
     rides.run_live_distinct_vendors,
     live.run_late_ride_window_counts,
     rides.run_ride_count_changelog,
+    rides.run_read_stream_state,
 ], ids=lambda job: job.__name__)
 def test_job_reads_every_file_of_the_topics(spark, folders, job):
     one, several = (normalize(job(spark, folder).collect()) for folder in folders)
