@@ -55,6 +55,7 @@ def folders(tmp_path_factory):
     live.run_late_ride_window_counts,
     rides.run_ride_count_changelog,
     rides.run_read_stream_state,
+    rides.run_rides_pickups_outer_join,
 ], ids=lambda job: job.__name__)
 def test_job_reads_every_file_of_the_topics(spark, folders, job):
     one, several = (normalize(job(spark, folder).collect()) for folder in folders)
