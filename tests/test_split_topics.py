@@ -58,6 +58,7 @@ def folders(tmp_path_factory):
     rides.run_rides_pickups_outer_join,
     rides.run_stream_to_table,
     live.run_streamed_zone_revenue,
+    rides.run_taxi_supply_gaps,
 ], ids=lambda job: job.__name__)
 def test_job_reads_every_file_of_the_topics(spark, folders, job):
     one, several = (normalize(job(spark, folder).collect()) for folder in folders)
