@@ -59,6 +59,7 @@ def folders(tmp_path_factory):
     rides.run_stream_to_table,
     live.run_streamed_zone_revenue,
     rides.run_taxi_supply_gaps,
+    live.run_waiting_cabs_by_borough,
 ], ids=lambda job: job.__name__)
 def test_job_reads_every_file_of_the_topics(spark, folders, job):
     one, several = (normalize(job(spark, folder).collect()) for folder in folders)
