@@ -64,8 +64,8 @@ YELLOW_FIELDS = [
 
 
 def message_store(data_dir: str) -> TopicStore:
-    """The ride topics as landed in a data folder, in one file or a folder of files."""
-    return TopicStore(path=table_path(data_dir, "ride_messages"), glob="*")
+    """The ride topics as landed in a data folder or its subfolders, as files or folders of files."""
+    return TopicStore(path=table_path(data_dir, "{,*/,*/*/}ride_messages"), glob="*")
 
 
 def rides(spark: SparkSession, data_dir: str, stream: bool) -> DataFrame:
