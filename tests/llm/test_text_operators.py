@@ -14,10 +14,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tripflow.llm import (
     crf,
@@ -173,6 +174,41 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, texts, tmp_path):
     assert batch.column("input_ids").type.list_size == batch.column("mask").type.list_size == 64
 
 
+def test_words_are_encoded_together_as_each_text_alone():
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json") as file:
+        tokenizer = Tokenizer.from_str(file.read())
+    rng = random.Random(6)
+    signs = [*" \n\t a,é'1#\x1c\x85\xa0\u2003\u2014\u3000漢あ", "<|endoftext|>", " word"]
+    texts = [*ODD, "a\n ", "b", *("".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(3000))]
+    for normalizer in (None, normalizers.NFD()):
+        if normalizer:
+            tokenizer.normalizer = normalizer
+        encoder = token_files.WordEncoder(tokenizer.to_str())
+        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        for _ in range(2):  # the second time from memory
+            found = encoder.encode(pa.array(texts))
+            assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found] == expected
+
+
+def test_many_distinct_words_take_few_calls_of_the_tokenizer():
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json") as file:
+        encoder = token_files.WordEncoder(file.read())
+    plain, sent = encoder.tokenizer, []
+
+    class Counting:
+        normalizer = None
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"w{i}" for i in range(6400))
+    for _ in range(2):
+        list(encoder.encode(pa.array([text])))
+    assert "".join(sent) == text and len(sent) == 100
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(3)
     stems = {"aa": ["the", "ing", "tion"], "bb": ["sch", "ung", "eit"], "cc": ["eau", "oux", "ent"]}

@@ -11,17 +11,17 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripflow.llm.sharing import Shared
-from tripflow.llm.word_cache import WordCache, blank_words
 from tripflow.session import run_dir
 from tripflow.sources.files import cut_lineage
 from tripflow.sources.tables import load
@@ -29,28 +29,108 @@ from tripflow.sources.tables import load
 SEQUENCE = 2048
 BATCH_SEQUENCES = 256
 END_ID = 0
-# Distinct words whose ids one worker remembers, about 30 MB.
-REMEMBERED = 150_000
-# Documents encoded together.
-_GROUP = 1000
+# Distinct words whose ids one worker remembers, about 40 MB.
+REMEMBERED = 1_000_000
+# Longer words are encoded anew each time, so the memory for words is bounded in bytes too.
+LONGEST = 64
+# Distinct words that go to the tokenizer as one text.
+_JOINED = 64
+_BLANK = 0x20
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The pieces of ``data`` between byte ``offsets`` as an Arrow array, without copying."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(offsets from zero, bytes) of a large binary array."""
+    if not len(values):
+        return np.zeros(1, np.int64), np.empty(0, np.uint8)
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    return offsets - offsets[0], data[offsets[0] : offsets[-1]]
+
+
+def _word_opens(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a visible character follows the blank at each place ``at`` of UTF-8 text.
+
+    Byte-level tokenizers always open a new word at such a blank. The few other characters
+    that share their first two bytes with a wide space do not count as visible.
+    """
+    first, second = (data[np.minimum(at + n, len(data) - 1)] for n in (1, 2))
+    space = (first <= _BLANK) | (first == 0xC2) & ((second == 0x85) | (second == 0xA0))
+    space |= (first == 0xE1) & (second == 0x9A) | (first == 0xE2) & ((second == 0x80) | (second == 0x81))
+    space |= (first == 0xE3) & (second == 0x80)
+    return (data[at] == _BLANK) & (at + 1 < len(data)) & ~space
 
 
 class WordEncoder:
-    """Encodes text word by word with a byte-level BPE, so repeated words are encoded once."""
+    """Encodes text word by word with a byte-level BPE, so repeated words are encoded once.
+
+    The first REMEMBERED distinct words stay known, which are nearly all the frequent ones.
+    Inside a broadcast value they last as long as the Python worker, over all tasks it runs.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        wide = self.tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
-        self.dtype = np.dtype("<u4" if wide else "<u2")
-        self.cache = WordCache(self._encode, REMEMBERED)
-
-    def _encode(self, words: list[str]) -> Iterator[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return (np.array(e.ids, self.dtype).tobytes() for e in encoded)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes of ``dtype``."""
-        return self.cache([blank_words(text) for text in texts])
+        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.dtype = np.dtype("<u4" if max(vocab.values(), default=0) >= 1 << 16 else "<u2")
+        # Each character of a token stands for a byte, except in added tokens.
+        self.n_bytes = np.zeros(max(vocab.values(), default=0) + 1, np.int64)
+        for token, i in vocab.items():
+            self.n_bytes[i] = len(token)
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.n_bytes[i] = len(token.content.encode())
+        self.words = self.codes = pa.array([], pa.large_binary())
+
+    def _encode(self, words: pa.Array, joined: int = _JOINED) -> pa.Array:
+        """The ids of each word, as bytes of ``dtype``; up to ``joined`` words make one text."""
+        if not len(words):
+            return words
+        ends, data = _bytes_of(words)
+        opens = np.arange(len(words)) % joined == 0
+        # Any other word could merge with the one before it.
+        follows = np.diff(ends) > 1
+        follows[follows] = _word_opens(data, ends[:-1][follows])
+        texts = _cut(data, np.append(ends[:-1][opens | ~follows], ends[-1])).cast(pa.large_string()).to_pylist()
+        found = [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(found)
+        if joined == 1:
+            return _cut(ids, np.cumsum([0, *map(len, found)]) * self.dtype.itemsize)
+        reached = np.cumsum(np.append(0, self.n_bytes[ids]))
+        if self.tokenizer.normalizer or reached[-1] != len(data):  # ids do not tell which bytes they stand for
+            return self._encode(words, 1)
+        return _cut(ids, (np.searchsorted(reached, ends, side="right") - 1) * self.dtype.itemsize)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, as bytes of ``dtype``; null is empty."""
+        ends, data = _bytes_of(texts.cast(pa.large_string()).fill_null("").cast(pa.large_binary()))
+        blanks = np.flatnonzero(data == _BLANK)
+        opens = np.zeros(len(data) + 1, bool)
+        opens[blanks[_word_opens(data, blanks)]] = True
+        opens[ends[1:] - 1] = False  # what follows there is another text
+        opens[ends] = True
+        cuts = np.flatnonzero(opens)
+        words = _cut(data, cuts).dictionary_encode()
+        distinct = words.dictionary
+
+        known = pc.index_in(distinct, value_set=self.words)
+        new = distinct.filter(known.is_null())
+        codes = pa.concat_arrays([self.codes, self._encode(new)])
+        places = np.array(known.fill_null(0))
+        places[np.array(known.is_null())] = np.arange(len(self.codes), len(codes))
+        out, ids = _bytes_of(codes.take(pa.array(places[words.indices.to_numpy()])))
+
+        room = REMEMBERED - len(self.words)
+        if room > 0:
+            short = pc.less_equal(pc.binary_length(new), LONGEST)
+            self.words = pa.concat_arrays([self.words, new.filter(short)[:room]])
+            self.codes = pa.concat_arrays([self.codes, codes[len(self.codes) :].filter(short)[:room]])
+        bounds = out[np.searchsorted(cuts, ends)].tolist()
+        return (ids[start:end].tobytes() for start, end in pairwise(bounds))
 
 
 def schema_of(dtype: np.dtype, sequence: int) -> pa.Schema:
@@ -113,11 +193,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, sequence: in
         def encoded():
             nonlocal part
             for batch in batches:
-                for at in range(0, batch.num_rows, _GROUP):
-                    group = batch.slice(at, _GROUP)
-                    part = group.column("part")[0].as_py()
-                    texts = [text or "" for text in group.column("text").to_pylist()]
-                    for doc_id, ids in zip(group.column("doc_id").to_pylist(), encoder.encode(texts)):
+                if batch.num_rows:
+                    part = batch.column("part")[0].as_py()
+                    for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                         yield doc_id, ids + end
 
         packed = pack(encoded(), encoder.dtype, sequence)
