@@ -100,15 +100,18 @@ class TagReader:
 
 
 class Element:
-    """An open element, how it is marked as clutter, and how much text it holds.
+    """An element, how it is marked as clutter, and how much text it holds.
 
     A ``loose`` mark comes from a part of a name or a form; either can be around a whole page.
+    ``linked`` and ``hidden`` also hold for all elements inside: part of a link, part of clutter.
     """
 
-    __slots__ = ("name", "clutter", "loose", "around", "size")
+    __slots__ = ("name", "clutter", "loose", "around", "parent", "linked", "hidden", "size")
 
-    def __init__(self, name: str, clutter: bool, loose: bool, around: list[Element]):
-        self.name, self.clutter, self.loose, self.around, self.size = name, clutter, loose, around, 0
+    def __init__(self, name: str, clutter: bool, loose: bool, around: list[Element], parent: Element | None):
+        self.name, self.clutter, self.loose, self.around, self.parent = name, clutter, loose, around, parent
+        self.linked = name == "a" or (parent is not None and parent.linked)
+        self.hidden, self.size = False, 0
 
 
 class Block:
@@ -127,8 +130,9 @@ def blocks_of(html: str) -> list[Block]:
     article is left, neither is a loosely marked element that holds most of the page.
     """
     blocks: list[Block] = []
-    parents: list[list[Element]] = []
-    articles: list[Element] = []
+    page = Element("", False, False, [], None)
+    parents: list[Element] = []
+    elements: list[Element] = []  # each after the one around it
     stack: list[Element] = []
     held: list[str] = []
     linked = 0
@@ -137,10 +141,11 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(held))).strip()
         if text:
-            blocks.append(Block(text, [e.name for e in stack], False, linked))
-            parents.append(stack.copy())
-            for element in stack:
-                element.size += len(text)
+            parent = stack[-1] if stack else page
+            same = parents and parents[-1] is parent
+            blocks.append(Block(text, blocks[-1].tags if same else [e.name for e in stack], False, linked))
+            parents.append(parent)
+            parent.size += len(text)
         held.clear()
         linked = 0
 
@@ -160,7 +165,7 @@ def blocks_of(html: str) -> list[Block]:
         piece = html[at : tag[0] if tag else len(html)]
         if piece:
             held.append(piece)
-            if any(e.name == "a" for e in stack):
+            if stack and stack[-1].linked:
                 linked += len(piece)
         if not tag:
             break
@@ -184,7 +189,8 @@ def blocks_of(html: str) -> list[Block]:
             continue
         if name in ENDS_PARAGRAPH:
             close({"p"}, ENDS_PARAGRAPH - {"p"})
-        close(CLOSES.get(name, set()), {"ul", "ol", "dl", "table"})
+        if name in CLOSES:
+            close(CLOSES[name], {"ul", "ol", "dl", "table"})
         if name not in VOID and not empty and len(stack) < MAX_DEPTH:
             names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
             root = name in ("html", "body") or name in ARTICLE
@@ -193,21 +199,28 @@ def blocks_of(html: str) -> list[Block]:
             inside = any(e.name in ARTICLE for e in stack)
             usual = name in CLUTTER_TAGS and not (name == "header" and inside)
             loose = not whole and (name == "form" or not usual)
-            stack.append(Element(name, usual or part, loose, stack.copy() if name in ARTICLE else []))
-            if name in ARTICLE:
-                articles.append(stack[-1])
+            around = stack.copy() if name in ARTICLE else []
+            stack.append(Element(name, usual or part, loose, around, stack[-1] if stack else page))
+            elements.append(stack[-1])
     flush()
+    for element in reversed(elements):
+        element.parent.size += element.size
+    articles = [e for e in elements if e.name in ARTICLE]
     largest = max((e.size for e in articles), default=0)
     for article in articles:
         if 2 * article.size > largest:
             for element in article.around:
                 element.clutter = False
-    for block, around in zip(blocks, parents):
-        block.clutter = any(e.clutter for e in around)
+    for element in elements:
+        element.hidden = element.parent.hidden or element.clutter
+    for block, parent in zip(blocks, parents):
+        block.clutter = parent.hidden
     if all(b.clutter or ARTICLE.isdisjoint(b.tags) for b in blocks):
         most = sum(len(b.text) for b in blocks) / 2
-        for block, around in zip(blocks, parents):
-            block.clutter = any(e.clutter and not (e.loose and e.size > most) for e in around)
+        for element in elements:
+            element.hidden = element.parent.hidden or (element.clutter and not (element.loose and element.size > most))
+        for block, parent in zip(blocks, parents):
+            block.clutter = parent.hidden
     return blocks
 
 
