@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.functions.messages import decode_delimited, encode_delimited, parse_ride
-from tripflow.plans.rides import match_dropoffs
+from tripflow.plans.rides import match_dropoffs, run_match_dropoffs_to_pickups
 from tripflow.sources.topics import TopicStore, read_topic
 from tripflow.streaming.sinks import run_until_done, stream_to_table
 from tripflow.streaming.transforms import branch, count_changelog, sliding_count, tumbling_count
@@ -77,6 +77,31 @@ def test_ride_joins_a_pickup_at_its_dropoff_location(spark):
     assert [(r.VendorID, r.PULocationID, r.pickupTime) for r in out] == [("1", 75, dt.datetime(2021, 3, 1, 10, 10, 59))]
 
 
+def test_matches_parse_bodies_early_and_come_back_typed(spark):
+    folder = tempfile.mkdtemp(prefix="matches-", dir="/tmp")
+    pickup = lambda time, place=75: json.dumps({"PULocationID": place, "tpep_pickup_datetime": time})
+    # Made-up bodies: sent twice, without a vendor, not an object, cut short, empty, with a time that is none.
+    ride_bodies = [_ride(75), _ride(75), _ride(75, vendor=None), f"[{_ride(75)}]", _ride(75)[:-1], "7", None, _ride(75, dropoff="soon")]
+    pickup_bodies = [pickup("2021-03-01 10:05:00"), pickup("1500-01-01 00:00:00", None), f"[{pickup('2021-03-01 10:05:00')}]",
+                     '"x"', None, pickup("2021-02-30 10:00:00")]
+    topics = {"rides": ride_bodies, "rides_pickuplocation": pickup_bodies}
+    rows = [(topic, 0, o, "75", body, T0) for topic, bodies in topics.items() for o, body in enumerate(bodies)]
+    rows += [("rides", 1, 0, None, _ride(75), T0), ("rides_pickuplocation", 1, 0, None, pickup("2021-03-01 10:05:00"), T0)]
+    _write_messages(spark, folder, "ride_messages.parquet", rows)
+
+    matches = run_match_dropoffs_to_pickups(spark, folder)
+    dropoff, pickups = T0, [(75, dt.datetime(2021, 3, 1, 10, 5)), (None, dt.datetime(1500, 1, 1))]
+    assert sorted(map(str, map(tuple, matches.collect()))) == sorted(
+        str((vendor, place, time, dropoff)) for vendor in ("1", "1", None) for place, time in pickups
+    )
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "json" not in plan(matches).lower()
+    store = TopicStore(path=folder)
+    joined = plan(match_dropoffs(*(read_topic(spark, store, topic) for topic in topics)))
+    # Once to keep the bodies with a time, once for their fields, for each topic.
+    assert joined.count("parseJson") == 4 and "schemaOfVariant" not in joined
+
+
 def test_full_timed_join_gives_each_unmatched_row_once_in_streams_and_batches(spark):
     from tripflow.streaming.transforms import interval_join
 

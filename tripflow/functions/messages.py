Parse fewer message bodies in match_dropoffs_to_pickups

Symptom: match_dropoffs_to_pickups spent most of its CPU on JSON, not on the timed join.
Evidence: The plan parsed each ride body three times (for its type, its time and its fields) and built its whole schema as text; the result was then read from the published JSON with four more parses a row.
Fix: Messages are kept by their time, which only a JSON object has, so the type check is not needed; matches are still published as JSON, with their typed columns beside it, and the result reads those columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1513 -> 1032 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.17 GB, longest task 74 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 28635 -> 12814 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 13.70 -> 2.77 GB, longest task 232 -> 123 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1861 -> 840 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.17 GB, longest task 63 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,8 @@ the JSON type of a field (number or text) can be checked.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -179,9 +181,9 @@ def encode_delimited(df: DataFrame, value_cols: list[str], key_col: str | None =
 
 
 def encode_json(df: DataFrame, cols: list[str], key: str | Column | None = None,
-                json_key: bool = False) -> DataFrame:
+                json_key: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """JSON ``value`` of the columns (NULL written as null, times as ``yyyy-MM-dd
-    HH:mm:ss``) with a plain or JSON ``key``."""
+    HH:mm:ss``) with a plain or JSON ``key``. ``carry`` names columns that stay beside them."""
     options = {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT}
     value = F.to_json(F.struct(*cols), options)
     out = [value.alias("value")]
@@ -191,7 +193,7 @@ def encode_json(df: DataFrame, cols: list[str], key: str | Column | None = None,
             name = key if isinstance(key, str) else "key"
             k = F.to_json(F.struct(k.alias(name)))
         out.insert(0, k.cast("string").alias("key"))
-    return df.select(*out)
+    return df.select(*out, *carry)
 
 
 def convert_version(df: DataFrame, target: T.StructType, renames: dict[str, str] | None = None,

@@ -22,7 +22,7 @@ from tripflow.functions.messages import (
     parse_snake_ride,
     text,
 )
-from tripflow.functions.time import TIME_FORMAT, duration, format_time
+from tripflow.functions.time import duration, format_time
 from tripflow.operators.sequences import keep_spaced, sessionize
 from tripflow.session import configure, run_dir
 from tripflow.sources.files import cut_lineage
@@ -239,11 +239,13 @@ def match_dropoffs(ride_msgs: DataFrame, pickup_msgs: DataFrame, within_seconds:
     """Match each ride to pickups at its dropoff location (equal keys) whose message times
     differ by at most ``within_seconds``, keeping pairs where the pickup follows the
     dropoff by at most ``max_gap_minutes`` whole minutes."""
-    r = parse_ride(ride_msgs).filter(F.col("is_ride")).select(
+    # Only a JSON object has these times, and a message without its time matches nothing, so one
+    # condition stands for both; checking the body's type too would parse every message once more.
+    r = parse_ride(ride_msgs).filter(F.col("tpep_dropoff_datetime").isNotNull()).select(
         text("key").alias("r_key"), F.col("timestamp").alias("r_time"),
         F.col("vendor_id").alias("VendorID"), F.col("tpep_dropoff_datetime").alias("lastDropoffTime"),
     )
-    p = parse_pickup(pickup_msgs).filter(F.col("is_pickup")).select(
+    p = parse_pickup(pickup_msgs).filter(F.col("tpep_pickup_datetime").isNotNull()).select(
         text("key").alias("p_key"), F.col("timestamp").alias("p_time"),
         "PULocationID", F.col("tpep_pickup_datetime").alias("pickupTime"),
     )
@@ -266,15 +268,10 @@ def run_match_dropoffs_to_pickups(spark: SparkSession, data_dir: str) -> DataFra
         # A message may still match 20 minutes after its time, and 5 more are granted.
         grace="25 minutes",
     )
-    out = encode_json(matches, ["VendorID", "PULocationID", "pickupTime", "lastDropoffTime"], key="PULocationID")
+    columns = ["VendorID", "PULocationID", "pickupTime", "lastDropoffTime"]
+    out = encode_json(matches, columns, key="PULocationID", carry=columns)
     run_until_done(publish_stream(out, topics, "vendor_info", f"{ckpt}/join"))
-    back = read_published(spark, topics, "vendor_info")
-    return back.select(
-        F.get_json_object(text("value"), "$.VendorID").alias("VendorID"),
-        F.get_json_object(text("value"), "$.PULocationID").cast("bigint").alias("PULocationID"),
-        F.to_timestamp(F.get_json_object(text("value"), "$.pickupTime"), TIME_FORMAT).alias("pickupTime"),
-        F.to_timestamp(F.get_json_object(text("value"), "$.lastDropoffTime"), TIME_FORMAT).alias("lastDropoffTime"),
-    )
+    return read_published(spark, topics, "vendor_info").select(*columns)
 
 
 def rides_with_pickups(spark: SparkSession, store: TopicStore, how: str) -> DataFrame:
