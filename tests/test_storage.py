@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import sf_dir
 from tripflow import schemas
 from tripflow.plans import layout, warehouse
+from tripflow.sources import catalog
 from tripflow.sources.catalog import ensure_database, expire_partitions, upsert
 from tripflow.sources.files import file_format, write_csv
 from tripflow.sources.jdbc import read_jdbc, write_jdbc
@@ -95,6 +96,27 @@ def test_upsert_rewrites_only_buckets_with_changed_rows(spark, tmp_path):
     assert sorted((r.id or "", r.v) for r in again.collect()) == want and files() == after
 
 
+def test_upsert_stores_only_the_updates_besides_the_table(spark, tmp_path, monkeypatch):
+    stored = []
+    cut = catalog.cut_lineage
+    monkeypatch.setattr(catalog, "cut_lineage", lambda df, job: stored.append(df) or cut(df, job))
+    ensure_database(spark, "upsert_once_db", f"{tmp_path}/db")
+    columns = "id string, v double, w string, m int"
+    spark.createDataFrame(
+        [("a", 0.0, None, 1), ("a", 1.0, "x", 1), ("b", float("nan"), None, 1), (None, None, None, 2), ("e", 1.0, "x", 2)], columns
+    ).write.partitionBy("m").saveAsTable("upsert_once_db.t")
+    # "a" stands twice in the table and one of its rows comes again; "b" and the row without a key
+    # come as they are stored; "e" comes twice, changed in one column each.
+    updates = [("a", -0.0, None, 1), ("b", float("nan"), None, 1), (None, None, None, 2), ("e", 2.0, "x", 2), ("e", 1.0, None, 2)]
+    merged = catalog.upsert(spark, "upsert_once_db.t", spark.createDataFrame(updates, columns), ["id"], ["m"])
+    assert sorted(map(str, map(tuple, merged.collect()))) == sorted(map(str, [
+        ("a", 0.0, None, 1), ("a", 1.0, "x", 1), ("b", float("nan"), None, 1), (None, None, None, 2), ("e", 2.0, "x", 2), ("e", 1.0, None, 2),
+    ]))
+    assert len(stored) == 2
+    none = catalog.upsert(spark, "upsert_once_db.t", spark.createDataFrame([], columns), ["id"], ["m"])
+    assert none.count() == 6
+
+
 def test_expired_partitions_leave_storage(spark):
     root = tempfile.mkdtemp(prefix="expire-", dir="/tmp")
     db = "expire_test_db"

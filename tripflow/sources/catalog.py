@@ -180,7 +180,7 @@ def drop_partitions(spark: SparkSession, table: str, part_col: str, values: list
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace the partitions that ``df`` has rows for; all others keep their files.
 
-    ``df`` must not read the table itself.
+    ``df`` may read the table: its files are replaced only once all new ones are written.
     """
     spark = df.sparkSession
     setting = "spark.sql.sources.partitionOverwriteMode"
@@ -242,16 +242,20 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
         parts = [r[0] for r in rows.select(part).distinct().collect()]
         return parts, target.where(part.isin(parts))
 
-    def without(rows: DataFrame, other: DataFrame, columns: list[str]) -> DataFrame:
-        other = other.select(*(F.col(c).alias(f"other_{c}") for c in columns))
-        same = [rows[c].eqNullSafe(other[f"other_{c}"]) for c in columns]
+    def without(rows: DataFrame, other: DataFrame, rest: list[str]) -> DataFrame:
+        """Rows that ``other`` has no row for with the same keys and the same ``rest``."""
+        other = other.select(*(F.col(c).alias(f"other_{c}") for c in [*keys, *rest]))
+        same = [rows[c].eqNullSafe(other[f"other_{c}"]) for c in keys]
+        if rest:  # compared as one value: a join on each of many columns costs far more
+            same.append(F.struct(*(rows[c] for c in rest)).eqNullSafe(F.struct(*(other[f"other_{c}"] for c in rest))))
         return rows.join(other, same, "left_anti")
 
     given = cut_lineage(updates.select(*target.columns), "updates")
-    changed = cut_lineage(without(given, stored_with(given)[1], target.columns), "updates")
+    others = [c for c in target.columns if c not in keys]
+    changed = cut_lineage(without(given, stored_with(given)[1], others), "updates")
     parts, stored = stored_with(changed)
     if parts:
-        merged = cut_lineage(without(stored, changed, keys).unionByName(changed), "merged")
+        merged = without(stored, changed, []).unionByName(changed)
         overwrite_partitions(merged.hint("rebalance", *(F.col(c) for c in part_cols)), table)
     return spark.table(table)
 
