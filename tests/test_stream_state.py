@@ -77,6 +77,25 @@ def test_unmatched_rows_come_once_when_their_window_closes(spark):
     assert join.result(spark).count() == 5
 
 
+def test_messages_without_a_partner_are_found_without_forming_pairs(spark):
+    minute, within = 60, 1200
+    # Seconds of messages per key: at both ends of the bound, across and inside stretches, many at once, sent twice.
+    rows = [("75", s) for s in (0, 1199, 1200, 40 * minute, 40 * minute, 100 * minute, 6001)] + [("8", 0), (None, 0), ("", 5)]
+    others = [("75", s) for s in (2400, 3600, 3601, 3700, 3700, 4799, 4801, -1201)] + [("9", 0), (None, 0), ("", 1205)]
+
+    def frame(messages):
+        data = [(0, i, key, T0 + dt.timedelta(seconds=s)) for i, (key, s) in enumerate(messages)]
+        return spark.createDataFrame(data, "partition int, offset bigint, key string, time timestamp")
+
+    join = TimedJoin("unused", "unused", within)
+    for own, other in ((rows, others), (others, rows), (rows, [])):
+        alone = join._unpaired(frame(own), frame(other))
+        want = [i for i, (k, s) in enumerate(own) if not any(k is not None and k == l and abs(s - t) <= within for l, t in other)]
+        assert sorted(r.offset for r in alone.collect()) == want
+        assert 0 < len(want)
+        assert "LeftOuter" not in alone._jdf.queryExecution().analyzed().toString()
+
+
 def ride(pickup="2021-03-01 09:30:00", location=7, amount=1.25, dropoff="2021-03-01 09:50:00"):
     return json.dumps({"VendorID": "1", "PULocationID": location, "total_amount": amount,
                        "tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": dropoff})

Form pairs only once in taxi_supply_gaps

Symptom: taxi_supply_gaps used most of its CPU on joining and reading the same messages again, more so for busy locations.
Evidence: To find messages without a partner, the job formed all pairs twice more in left outer joins and dropped them; every task left a small file in each hour, which made 156 tasks a scan, and the result sorted every pair twice and scanned all stored messages for the open ones.
Fix: Whether a message has a partner is decided by an anti join with the first and last message of each key and stretch of time; messages are dealt out by the hour before they are stored, paired ids go to the final join once, and only the last hours are read for open messages. rides_pickups_outer_join shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 795 -> 466 s, shuffle 0.27 -> 0.15 GB, spill 0.04 -> 0.00 GB, read 0.41 -> 0.49 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 973 -> 135 MB; at 6 GB of input CPU 8645 -> 4122 s, shuffle 2.72 -> 0.82 GB, spill 0.86 -> 0.00 GB, read 7.45 -> 7.28 GB, longest task 255 -> 235 s, peak JVM execution memory of a task 1175 -> 336 MB; with hot keys, at 1 GB of input CPU 776 -> 489 s, shuffle 0.27 -> 0.15 GB, spill 0.03 -> 0.00 GB, read 0.41 -> 0.49 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 973 -> 135 MB.

@@ -44,16 +44,30 @@ class TimedJoin:
     def _stored(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(f"{_STORED}, hour bigint, batch_id bigint").parquet(f"{self.path}/messages")
 
-    def _join(self, left: DataFrame, right: DataFrame, names: tuple[str, str], how: str) -> DataFrame:
+    def _pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         a, b = (
-            rows.select(*(F.col(c).alias(f"{name}_{c}") for c in _COLUMNS)) for rows, name in zip((left, right), names)
+            rows.select(*(F.col(c).alias(f"{name}_{c}") for c in _COLUMNS))
+            for rows, name in ((left, "left"), (right, "right"))
         )
-        return interval_join(a, b, f"{names[0]}_key", f"{names[1]}_key", f"{names[0]}_time", f"{names[1]}_time",
-                             self.within_seconds, how=how)
+        return interval_join(a, b, "left_key", "right_key", "left_time", "right_time", self.within_seconds)
 
     def _unpaired(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        alone = self._join(rows, others, ("left", "right"), "left").where(F.col("right_offset").isNull())
-        return alone.select(*(F.col(f"left_{c}").alias(c) for c in _COLUMNS))
+        """Rows without a partner among the others.
+
+        In a stretch of time no longer than the bound, the first or the last message of a key is
+        the nearest to any row outside, and all are near a row inside. So these two stand for
+        all of a stretch, however many messages a busy key has there.
+        """
+        stretches = others.groupBy("key", F.floor(F.unix_seconds("time") / self.within_seconds)).agg(
+            F.array_distinct(F.array(F.min("time"), F.max("time"))).alias("ends")
+        )
+        ends = stretches.select(F.col("key").alias("other_key"), F.explode("ends").alias("other_time"))
+        return interval_join(rows.select(*_COLUMNS), ends, "key", "other_key", "time", "other_time",
+                             self.within_seconds, how="left_anti")
+
+    def _open_since(self, clock: int) -> int:
+        """The first hour with messages whose window is still open at ``clock``."""
+        return (clock - self.within_seconds * 1_000_000) // (_HOUR * 1_000_000)
 
     def start(self, left: DataFrame, right: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Join two streams; the results are read with ``result``."""
@@ -67,9 +81,11 @@ class TimedJoin:
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         hour = F.floor(F.unix_seconds("time") / _HOUR)
-        batch.select("*", hour.alias("hour"), F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(f"{self.path}/messages")
+        dated = batch.select("*", hour.alias("hour"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        # Dealt out by the hour, or each task would leave a small file in every hour.
+        dated.hint("rebalance", F.col("hour")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("hour", "batch_id").parquet(f"{self.path}/messages")
         stored = self._stored(spark).where(F.col("batch_id") <= batch_id)
         # As many rows as the batch touches hours.
         hours = stored.where(F.col("batch_id") == batch_id).groupBy("hour").agg(
@@ -89,10 +105,9 @@ class TimedJoin:
         def side(rows: DataFrame, name: str) -> DataFrame:
             return rows.where(F.col("side") == name)
 
-        names = ("left", "right")
-        pairs = self._join(side(new, "left"), side(near, "right"), names, "inner").unionByName(
-            self._join(side(old, "left"), side(new, "right"), names, "inner")
-        )
+        pairs = self._pairs(side(new, "left"), side(near, "right"))
+        if batch_id > 0:
+            pairs = pairs.unionByName(self._pairs(side(old, "left"), side(new, "right")))
         pairs.write.mode("overwrite").parquet(f"{self.path}/pairs/batch_id={batch_id}")
 
         # Windows that closed since the batch before, and new messages that came after theirs had.
@@ -100,7 +115,7 @@ class TimedJoin:
         closes = F.unix_micros("time") + span
         closing, others = stored.where(closes < F.lit(clock)), stored
         if before is not None:
-            since = (before - span) // (_HOUR * 1_000_000)
+            since = self._open_since(before)
             recent = (F.col("hour") >= since) | F.col("hour").isin([r.hour for r in hours])
             closing = closing.where(recent & ((closes >= before) | (F.col("batch_id") == batch_id)))
             others = stored.where(nearby | (F.col("hour") >= since - reach))
@@ -125,13 +140,17 @@ class TimedJoin:
         alone = self.unmatched(spark).drop("batch_id")
         if ended:
             clock = self._clock.latest(spark, self.checkpoint).first()
-            still_open = F.unix_micros("time") + self.within_seconds * 1_000_000 >= F.lit(clock.clock if clock else None)
-            alone = alone.union(self._stored(spark).where(still_open).select(*alone.columns))
+            if clock and clock.clock is not None:
+                still_open = F.unix_micros("time") + self.within_seconds * 1_000_000 >= clock.clock
+                recent = self._stored(spark).where(F.col("hour") >= self._open_since(clock.clock))
+                alone = alone.union(recent.where(still_open).select(*alone.columns))
         out = pairs
         for own, other in (("left", "right"), ("right", "left"))[: 2 if how == "full" else 1]:
             rows = alone.where(F.col("side") == own).select(
                 *(F.col(c).alias(f"{own}_{c}") for c in _COLUMNS),
                 *(F.lit(None).cast(pairs.schema[f"{other}_{c}"].dataType).alias(f"{other}_{c}") for c in _COLUMNS),
             )
-            out = out.unionByName(rows.join(pairs, [f"{own}_partition", f"{own}_offset"], "left_anti"))
+            ids = [f"{own}_partition", f"{own}_offset"]
+            # A message with many partners goes to the join once.
+            out = out.unionByName(rows.join(pairs.select(*ids).distinct(), ids, "left_anti"))
         return out

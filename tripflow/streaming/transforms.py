@@ -118,10 +118,11 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     all of its rows. Works on batch and streaming frames (with ``*_grace`` watermarks
     bounding join state). ``how`` is ``inner``, ``left`` or ``full``; an unmatched row
     appears once, with NULL in the other side's columns, in a stream after its window has
-    closed. Column names of the two sides must differ.
+    closed. For batch frames, ``left_anti`` gives the left rows without a match and forms no
+    pairs. Column names of the two sides must differ.
     """
-    if how not in ("inner", "left", "full"):
-        raise ValueError("how must be 'inner', 'left' or 'full'")
+    if how not in ("inner", "left", "full", "left_anti"):
+        raise ValueError("how must be 'inner', 'left', 'full' or 'left_anti'")
     if left_grace is not None:
         left = left.withWatermark(left_time, left_grace)
     if right_grace is not None:
@@ -136,7 +137,7 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
         & (rb[right_time] >= lb[left_time] - bound)
         & (rb[right_time] <= lb[left_time] + bound)
     )
-    joined = lb.join(rb, cond, "inner" if how == "inner" else "left").drop("_bucket", "_near_bucket")
+    joined = lb.join(rb, cond, "left" if how == "full" else how).drop("_bucket", "_near_bucket")
     if how != "full":
         return joined
     # Right rows stand in three buckets each, so those without a match come from the join
